@@ -393,6 +393,9 @@ _HIST_SQL = _NEAREST_WORDS_SQL + """
 hist AS (SELECT image_id, sum(n) AS n_keypoints, map_from_entries(list((word_id, n))) AS counts FROM wc GROUP BY image_id)
 """
 
+# Word counts of every image present in ``keypoints`` (archived or not).
+WORD_COUNTS_BY_IMAGE_SQL = _HIST_SQL + "SELECT image_id, n_keypoints, counts FROM hist"
+
 WORD_HISTOGRAMS_SQL = _HIST_SQL + """
 SELECT a.image_id, coalesce(h.n_keypoints, 0)::BIGINT AS n_keypoints,
        coalesce(h.counts, MAP {}::MAP(INTEGER, BIGINT)) AS counts

@@ -351,6 +351,8 @@ SELECT (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n
 FROM pred
 """
 
+HOLDOUT_PREDICTIONS_SQL = _nb_sql(_ALL_TRAIN, _HOLDOUT) + "SELECT file, line_no, label, prediction FROM pred"
+
 CLASSIFY_UNLABELED_VECTORS_SQL = _nb_sql(
     _ALL_TRAIN,
     f"SELECT file, line_no, NULL::DOUBLE AS label, features FROM ({_VECTORS})",
