@@ -8,13 +8,18 @@ remove repeats, so file bytes are not shuffled.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visbag.functions.paths import is_hidden_name, segment_after
+from visbag.operators import histograms as H
+from visbag.operators import keypoints as K
+from visbag.operators.clustering import fit_vocabulary as fit_vocab
 from visbag.operators.labels import suggest_class, with_label
 from visbag.session import new_work_dir
 from visbag.sources import images as I
+from visbag.sources.lines import labeled_text, write_lines
 from visbag.sources.tables import read_table
 
 LATE_SECONDS = 86_400
@@ -263,3 +268,49 @@ SELECT batch, count(*) AS n_files, count(*) FILTER (WHERE landed_at IS NULL) AS
        max(delay) AS max_delay_seconds
 FROM d GROUP BY batch
 """
+
+
+# ---------------------------------------------------------------------------
+# Keypoints and labelled histograms of landed images
+
+
+def extract_keypoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scale-invariant keypoints with 128-value descriptors of every
+    decodable landed image (one row per keypoint, keyed by path)."""
+    grey = I.grey_pixels(_files(spark, tables_dir)).repartition(
+        max(1, spark.sparkContext.defaultParallelism), "path"
+    )
+    return K.extract_keypoints(grey)
+
+
+def featurize_images(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 200) -> DataFrame:
+    """Landed image files to labelled 200-word histograms.
+
+    Decode, grey, keypoints (written once to a table), a vocabulary fitted
+    on all their descriptors, nearest words, counts per image (zeros for
+    images without keypoints), labels from the folder names, and the rows
+    written as labelled text lines.
+    """
+    out = out_dir or new_work_dir(spark, "featurize_images")
+    extract_keypoints(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/keypoints")
+    kp = spark.read.parquet(f"{out}/keypoints")
+    vocab = fit_vocab(kp.select("descriptor"), k=k)
+    vocab.to_frame(spark).write.mode("overwrite").parquet(f"{out}/vocabulary")
+    ids = np.arange(len(vocab.centroids), dtype=np.int32)
+    words = H.assign_words(kp.withColumnRenamed("path", "image_id"), ids, vocab.centroids)
+    hist = H.image_histograms(words)
+    images = (
+        I.decode_images(_files(spark, tables_dir), ["path"]).where("decodable").select("path").distinct()
+    )
+    dense = H.dense_histograms(
+        H.histograms_for_images(images.withColumnRenamed("path", "image_id"), hist), k
+    ).withColumnRenamed("image_id", "path")
+    classes = read_table(spark, tables_dir, "class_names")
+    rows = with_label(I.with_path_parts(dense), "folder", classes).select("path", "label", "file_name", "features")
+    rows.write.mode("overwrite").parquet(f"{out}/histograms")
+    rows = spark.read.parquet(f"{out}/histograms")
+    lines = labeled_text(
+        rows.select(F.lit("images").alias("file"), F.col("path").alias("line_no"), "label", "file_name", "features")
+    )
+    write_lines(lines, f"{out}/lines")
+    return rows
