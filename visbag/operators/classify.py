@@ -57,11 +57,11 @@ def class_statistics(rows: DataFrame, dim: int = 200, by: str | None = None) ->
         .agg(F.count(F.lit(1)).alias("n"), Summarizer.sum(F.col("_v")).alias("_s"))
         .select(*keys, "n", vector_to_array("_s").alias("s"))
     )
-    n_groups = stats.count()
-    if n_groups > MAX_CLASSES:
-        raise ValueError(f"{n_groups} label groups exceed the limit of {MAX_CLASSES}")
+    table = stats.limit(MAX_CLASSES + 1).collect()
+    if len(table) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} label groups")
     out: dict = {}
-    for r in sorted(stats.collect(), key=lambda r: ((r[by] if by else 0), r["label"])):
+    for r in sorted(table, key=lambda r: ((r[by] if by else 0), r["label"])):
         out.setdefault(r[by] if by else None, []).append(r)
     result = {}
     for key, table in out.items():

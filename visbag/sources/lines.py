@@ -27,8 +27,12 @@ DEFAULT_DIM = 200
 _EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 # A plain decimal number, optionally signed, with an optional exponent.
 _NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# A count token: the same without a minus sign.
-_COUNT = r"^[+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# A count: the same without a minus sign, written so that a string can match
+# it in only one way, with possessive quantifiers, so the field pattern below
+# runs in linear time even on a long bad line.
+_COUNT = r"[+]?(?:[0-9]++(?:[.][0-9]*+)?+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?+"
+# A field of counts separated by any number of spaces.
+_COUNTS = rf"^ *+(?:{_COUNT}(?: ++{_COUNT})*+)? *+$"
 
 _INF = float("inf")
 
@@ -38,19 +42,35 @@ def trimmed(value: Column) -> Column:
 
 
 def _tokens(text: Column) -> Column:
-    return F.filter(F.split(text, " ", -1), lambda t: t != "")
+    """Space-separated tokens, empty ones dropped."""
+    inner = F.regexp_replace(text, "^ +| +$", "")
+    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, " +", -1))
 
 
-def _counts_ok(tokens: Column) -> Column:
-    """Every token is a finite non-negative number."""
-    return F.forall(
-        tokens,
-        lambda t: t.rlike(_COUNT) & (t.try_cast("double") < F.lit(_INF)),
-    )
+def _counts_ok(text: Column, values: Column) -> Column:
+    """Every token of ``text`` is a finite non-negative number.
+
+    One regular expression over the whole field and a maximum over the cast
+    values (which catches exponents that overflow), with no per-element
+    lambda, so the check stays inside generated code.
+    """
+    finite = F.coalesce(F.array_max(values) < F.lit(_INF), F.lit(True))
+    return text.rlike(_COUNTS) & finite
 
 
 def _to_doubles(tokens: Column) -> Column:
-    return F.transform(tokens, lambda t: t.try_cast("double"))
+    return tokens.try_cast("array<double>")
+
+
+def _evaluated_once(df: DataFrame, cols: list) -> DataFrame:
+    """Project ``cols`` through a one-element ``inline``.
+
+    Filters on the parse result (good rows, bad rows) would otherwise be
+    pushed below the projection with the whole parse expression inlined into
+    each conditional branch, where common subexpressions are not shared;
+    behind the generator each line is parsed exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
 
 
 def parse_labeled_lines(lines: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
@@ -61,59 +81,69 @@ def parse_labeled_lines(lines: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     first of ``blank``, ``fields``, ``label``, ``token``, ``width`` that
     applies, null for a good line.
     """
-    t = trimmed(F.col("value"))
-    fields = F.split(t, ",", -1)
+    staged = lines.select("*", trimmed(F.col("value")).alias("_t"))
+    staged = staged.select("*", F.split(F.col("_t"), ",", -1).alias("_fields"))
+    fields = F.col("_fields")
     n_fields = F.size(fields)
-    label_text = F.get(fields, 0)
-    counts_text = F.get(fields, n_fields - 1)
+    staged = staged.select("*", F.get(fields, 0).alias("_label_text"))
+    label_text = F.col("_label_text")
     label_num = label_text.try_cast("double")
     label_ok = (
         label_text.rlike(_NUMBER)
         & (F.abs(label_num) < F.lit(_INF))
         & (label_num == F.floor(label_num))
     )
-    staged = lines.select(
-        "*",
-        t.alias("_t"),
+    staged = staged.select(
+        *[F.col(c) for c in lines.columns],
+        "_t",
         n_fields.alias("_n"),
         label_ok.alias("_label_ok"),
         label_num.alias("_label"),
         F.when(n_fields == 3, F.get(fields, 1)).alias("_name"),
-        _tokens(counts_text).alias("_tokens"),
+        F.coalesce(F.get(fields, n_fields - 1), F.lit("")).alias("_counts"),
     )
+    staged = staged.withColumn("_tokens", _tokens(F.col("_counts")))
+    staged = staged.withColumn("_values", _to_doubles(F.col("_tokens")))
     reason = (
         F.when(F.col("_t") == "", "blank")
         .when(~F.col("_n").isin(2, 3), "fields")
         .when(~F.col("_label_ok"), "label")
-        .when(~_counts_ok(F.col("_tokens")), "token")
+        .when(~_counts_ok(F.col("_counts"), F.col("_values")), "token")
         .when(F.size("_tokens") != dim, "width")
     )
     staged = staged.withColumn("reason", reason)
     good = F.col("reason").isNull()
-    return staged.select(
-        *[c for c in lines.columns],
-        F.when(good, F.col("_label")).alias("label"),
-        F.when(good, F.col("_name")).alias("file_name"),
-        F.when(good, _to_doubles(F.col("_tokens"))).alias("features"),
-        "reason",
+    return _evaluated_once(
+        staged,
+        [
+            *[F.col(c) for c in lines.columns],
+            F.when(good, F.col("_label")).alias("label"),
+            F.when(good, F.col("_name")).alias("file_name"),
+            F.when(good, F.col("_values")).alias("features"),
+            F.col("reason"),
+        ],
     )
 
 
 def parse_vector_lines(lines: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """Parse unlabelled lines: ``features`` for good lines and a ``reason``
     (``blank``, ``token`` or ``width``) for bad ones."""
-    tokens = _tokens(trimmed(F.col("value")))
-    staged = lines.select("*", tokens.alias("_tokens"))
+    staged = lines.select("*", trimmed(F.col("value")).alias("_counts"))
+    staged = staged.withColumn("_tokens", _tokens(F.col("_counts")))
+    staged = staged.withColumn("_values", _to_doubles(F.col("_tokens")))
     reason = (
         F.when(F.size("_tokens") == 0, "blank")
-        .when(~_counts_ok(F.col("_tokens")), "token")
+        .when(~_counts_ok(F.col("_counts"), F.col("_values")), "token")
         .when(F.size("_tokens") != dim, "width")
     )
     staged = staged.withColumn("reason", reason)
-    return staged.select(
-        *[c for c in lines.columns],
-        F.when(F.col("reason").isNull(), _to_doubles(F.col("_tokens"))).alias("features"),
-        "reason",
+    return _evaluated_once(
+        staged,
+        [
+            *[F.col(c) for c in lines.columns],
+            F.when(F.col("reason").isNull(), F.col("_values")).alias("features"),
+            F.col("reason"),
+        ],
     )
 
 
