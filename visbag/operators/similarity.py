@@ -13,9 +13,9 @@ of width ``w`` turns a distance search into an equi-join on cell numbers:
   bucket from Spark ML's ``BucketedRandomProjectionLSH`` and OR-ed over
   several hash tables. Candidates are a small fraction of the exact join's;
   every returned pair carries its exact distance.
-* ``nearest_k``: exact k-nearest neighbours by an expanding ring of cells.
-  A query whose k-th distance is within the radius its ring guarantees is
-  final; the rest search a ring twice as wide in the next round.
+* ``nearest_k``: exact k-nearest neighbours in two rounds: neighbouring
+  cells give each query an upper bound on its k-th distance, then the query
+  searches every cell within that bound.
 
 Cells that hold a large share of the rows are split: rows of a hot cell on
 one side are spread over ``salts`` sub-keys and the other side is
@@ -149,58 +149,64 @@ def nearest_k(
     Output: the query's id columns, ``rank`` (1 = nearest), ``neighbor_<id>``
     for each id column, and ``distance``. A query gets every candidate when
     fewer than ``k`` exist.
+
+    Two rounds, each an equi-join on cell numbers:
+
+    1. each query meets the candidates of its own and the two adjacent
+       cells; the k-th smallest distance found, ``R``, bounds the true k-th
+       distance from above (a query that found fewer than k gets no bound);
+    2. each query meets every cell within ``R`` of its projection (all
+       cells when it has no bound). A candidate outside those cells is
+       farther than ``R`` along the projection alone, so the k nearest of
+       round 2 are exact, ties included.
     """
     spark = queries.sparkSession
     w = float(cell_width)
+    cells = F.floor(_projection(features, dim) / F.lit(w)).cast("long")
     cand = candidates.select(
         *[F.col(c).alias(f"neighbor_{c}") for c in id_cols],
         F.col(features).alias("_cf"),
-        F.floor(_projection(features, dim) / F.lit(w)).cast("long").alias("_cell"),
+        cells.alias("_cell"),
     )
     bounds = cand.agg(F.min("_cell").alias("lo"), F.max("_cell").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    pending = queries.select(
-        *id_cols,
-        F.col(features).alias("_qf"),
-        F.floor(_projection(features, dim) / F.lit(w)).cast("long").alias("_qcell"),
-    )
     if bounds["n"] == 0:
         return spark.createDataFrame([], _nearest_schema(queries, id_cols))
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    results = []
-    ring = 1
-    while True:
-        covers_all = F.lit(ring) >= F.greatest(F.col("_qcell") - F.lit(lo), F.lit(hi) - F.col("_qcell"))
-        start = F.greatest(F.col("_qcell") - F.lit(ring), F.lit(lo))
-        stop = F.least(F.col("_qcell") + F.lit(ring), F.lit(hi))
-        cells = F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<bigint>"))
-        probes = pending.select("*", F.explode(cells).alias("_cell"))
+    qs = queries.select(
+        *id_cols,
+        F.col(features).alias("_qf"),
+        _projection(features, dim).alias("_qp"),
+        cells.alias("_qcell"),
+    )
+    order_cols = ["distance", *[f"neighbor_{c}" for c in id_cols]]
+
+    def search(probes: DataFrame) -> DataFrame:
         joined = probes.join(cand, "_cell")
         scored = joined.select(
             *id_cols,
             *[f"neighbor_{c}" for c in id_cols],
             F.sqrt(squared_distance(F.col("_qf"), F.col("_cf"))).alias("distance"),
-            covers_all.alias("_all"),
         )
-        order = Window.partitionBy(*id_cols).orderBy("distance", *[f"neighbor_{c}" for c in id_cols])
-        # Written to the checkpoint folder: each round is computed once.
-        top = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).checkpoint()
-        per_query = top.groupBy(*id_cols).agg(
-            F.max("distance").alias("_kth"), F.count(F.lit(1)).alias("_found"), F.first("_all").alias("_all")
-        )
-        guaranteed = F.lit(ring * w)
-        done_q = per_query.where(
-            F.col("_all") | ((F.col("_found") >= k) & (F.col("_kth") <= guaranteed))
-        ).select(*id_cols)
-        done_rows = top.join(done_q, id_cols, "left_semi")
-        results.append(done_rows.select(*id_cols, "rank", *[f"neighbor_{c}" for c in id_cols], "distance"))
-        pending = pending.join(done_q, id_cols, "left_anti").checkpoint()
-        if pending.limit(1).count() == 0:
-            break
-        ring *= 2
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        order = Window.partitionBy(*id_cols).orderBy(*order_cols)
+        return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    def cell_range(start, stop):
+        start = F.greatest(start, F.lit(lo))
+        stop = F.least(stop, F.lit(hi))
+        return F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<bigint>"))
+
+    near = qs.select("*", F.explode(cell_range(F.col("_qcell") - 1, F.col("_qcell") + 1)).alias("_cell"))
+    first = search(near)
+    radius = first.groupBy(*id_cols).agg(
+        F.when(F.count(F.lit(1)) >= k, F.max("distance")).alias("_r")
+    )
+    bounded = qs.join(radius, id_cols, "left")
+    reach_lo = F.when(F.col("_r").isNull(), F.lit(lo)).otherwise(F.floor((F.col("_qp") - F.col("_r")) / F.lit(w)))
+    reach_hi = F.when(F.col("_r").isNull(), F.lit(hi)).otherwise(F.floor((F.col("_qp") + F.col("_r")) / F.lit(w)))
+    probes = bounded.select(
+        *id_cols, "_qf", F.explode(cell_range(reach_lo.cast("long"), reach_hi.cast("long"))).alias("_cell")
+    )
+    return search(probes).select(*id_cols, "rank", *[f"neighbor_{c}" for c in id_cols], "distance")
 
 
 def _nearest_schema(queries: DataFrame, id_cols: list[str]) -> str:
