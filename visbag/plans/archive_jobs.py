@@ -62,7 +62,7 @@ def assign_visual_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.distinct_words(_words(spark, tables_dir))
 
 
-def approx_assign_visual_words(spark: SparkSession, tables_dir: str, rank: int = 32, shortlist: int = 12) -> DataFrame:
+def approx_assign_visual_words(spark: SparkSession, tables_dir: str, rank: int = 48, shortlist: int = 24) -> DataFrame:
     """Approximate word assignment: candidate words are shortlisted by
     distance in the codebook's leading principal directions, and the exactly
     nearest of the shortlist is kept (with its exact distance)."""
