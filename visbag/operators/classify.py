@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 from visbag.session import ship_package
 
 from visbag.operators.nearest import check_broadcast_size, list_column_to_matrix
+from visbag.operators.partitioning import spread
 
 DEFAULT_SMOOTHING = 115.0
 # Upper bound on the number of distinct labels a model may hold.
@@ -178,7 +179,7 @@ def predict_naive_bayes_models(
             yield pa.RecordBatch.from_arrays(arrays, names=keep + [out_field.name])
 
     ship_package(rows.sparkSession)
-    return rows.select(*cols).mapInArrow(run, schema)
+    return spread(rows.select(*cols)).mapInArrow(run, schema)
 
 
 def fit_naive_bayes(train: DataFrame, smoothing: float = DEFAULT_SMOOTHING, dim: int = 200) -> NaiveBayesModel:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from visbag.operators import sift
+from visbag.operators.partitioning import spread
 from visbag.session import ship_package
 
 KEYPOINT_FIELDS = [
@@ -82,4 +83,4 @@ def extract_keypoints(images: DataFrame, key: str = "path") -> DataFrame:
                 )
 
     ship_package(images.sparkSession)
-    return images.select(key, "width", "height", "pixels").mapInArrow(run, schema)
+    return spread(images.select(key, "width", "height", "pixels")).mapInArrow(run, schema)

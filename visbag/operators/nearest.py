@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from visbag.operators.partitioning import spread
 from visbag.session import ship_package
 
 # A broadcast model above this size is refused rather than sent to every task.
@@ -152,4 +153,4 @@ def assign_nearest(
             yield pa.RecordBatch.from_arrays(arrays, names=keep + [id_name, distance_name])
 
     ship_package(df.sparkSession)
-    return df.select(*dict.fromkeys(keep + [vector_col])).mapInArrow(run, schema)
+    return spread(df.select(*dict.fromkeys(keep + [vector_col]))).mapInArrow(run, schema)

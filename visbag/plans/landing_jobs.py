@@ -277,10 +277,7 @@ FROM d GROUP BY batch
 def extract_keypoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scale-invariant keypoints with 128-value descriptors of every
     decodable landed image (one row per keypoint, keyed by path)."""
-    grey = I.grey_pixels(_files(spark, tables_dir)).repartition(
-        max(1, spark.sparkContext.defaultParallelism), "path"
-    )
-    return K.extract_keypoints(grey)
+    return K.extract_keypoints(I.grey_pixels(_files(spark, tables_dir)))
 
 
 def featurize_images(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 200) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visbag.functions.paths import file_name_of, folder_of
+from visbag.operators.partitioning import spread
 from visbag.session import ship_package
 from visbag.sources import codec
 
@@ -102,7 +103,7 @@ def decode_images(files: DataFrame, keep: list[str] | None = None, with_pixels:
 
     ship_package(files.sparkSession)
     cols = list(dict.fromkeys(keep + ["content"]))
-    return files.select(*cols).mapInArrow(run, schema)
+    return spread(files.select(*cols)).mapInArrow(run, schema)
 
 
 def file_format(content: F.Column, length: F.Column) -> F.Column:
