@@ -77,3 +77,19 @@ def save_load_logistic_model(spark: SparkSession, tables_dir: str, out_dir: str
     before = model.predict(test, ["file", "line_no", "features"]).withColumnRenamed("prediction", "prediction_before")
     after = reloaded.predict(before.drop("probability"), ["file", "line_no", "prediction_before"])
     return after.select("file", "line_no", "prediction_before", F.col("prediction").alias("prediction_after"))
+
+
+def logistic_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows of the logistic model counted by (label, prediction)."""
+    return M.confusion_counts(predict_logistic(spark, tables_dir))
+
+
+def logistic_overall_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Micro-averaged precision, recall and F1 of the logistic model's test predictions."""
+    return M.overall_metrics(predict_logistic(spark, tables_dir))
+
+
+def logistic_weighted_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support-weighted precision, recall, F1 and false-positive rate of the
+    logistic model's test predictions."""
+    return M.weighted_metrics(predict_logistic(spark, tables_dir))
