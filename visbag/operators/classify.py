@@ -244,9 +244,9 @@ def fit_logistic(
     """
     from pyspark.ml.classification import LogisticRegression
 
-    labels = sorted(r["label"] for r in train.select("label").distinct().collect())
+    labels = sorted(r["label"] for r in train.select("label").distinct().limit(MAX_CLASSES + 1).collect())
     if len(labels) > MAX_CLASSES:
-        raise ValueError(f"{len(labels)} distinct labels exceed the limit of {MAX_CLASSES}")
+        raise ValueError(f"more than {MAX_CLASSES} distinct labels")
     if num_classes is not None and len(labels) > num_classes:
         raise ValueError(f"training holds {len(labels)} labels, more than num_classes={num_classes}")
     index = F.array_position(F.array(*[F.lit(float(l)) for l in labels]), F.col("label").cast("double")) - 1

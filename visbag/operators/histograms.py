@@ -5,11 +5,11 @@ twice as identical rows). Word assignment is map-side and deterministic, so
 the repeats are removed *after* assignment, on narrow rows of ids, words and
 distances, instead of shuffling the 128-value descriptors.
 
-The histogram is built after one hash repartition by ``image_id``: that
-partitioning already satisfies the de-duplication by ``(image_id,
-keypoint_id)``, the count by ``(image_id, word_id)`` and the per-image map,
-so the three aggregations run in one stage without further exchanges. An
-image holds at most a few thousand keypoints, so no partition key is hot.
+The histogram is three aggregations over narrow rows, each with bounded
+groups even when one image holds a large share of all keypoints: pairs are
+de-duplicated by ``(image_id, keypoint_id)``, words are counted by
+``(image_id, word_id)`` with map-side partial counts, and only then are an
+image's (at most vocabulary-size) word counts gathered into its map.
 """
 
 from __future__ import annotations
@@ -60,9 +60,8 @@ def distinct_words(assigned: DataFrame) -> DataFrame:
 def image_histograms(assigned: DataFrame) -> DataFrame:
     """``(image_id, n_keypoints, counts)`` for every image with keypoints;
     ``counts`` maps each word with at least one keypoint to its count."""
-    per_image = assigned.select("image_id", "keypoint_id", "word_id").repartition("image_id")
     words = (
-        per_image.dropDuplicates(["image_id", "keypoint_id"])
+        distinct_words(assigned.select("image_id", "keypoint_id", "word_id"))
         .groupBy("image_id", "word_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -181,7 +181,8 @@ def nearest_k(
     order_cols = ["distance", *[f"neighbor_{c}" for c in id_cols]]
 
     def search(probes: DataFrame) -> DataFrame:
-        joined = probes.join(cand, "_cell")
+        left, right = salted_keys(probes, cand, "_cell")
+        joined = left.join(right, ["_cell", "_salt"])
         scored = joined.select(
             *id_cols,
             *[f"neighbor_{c}" for c in id_cols],

@@ -41,12 +41,13 @@ def _words(spark: SparkSession, tables_dir: str, keep=("image_id", "keypoint_id"
 
 
 def _per_image_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(image_id, m)``: distinct keypoints per image with keypoints."""
-    return (
-        _keypoints(spark, tables_dir)
-        .groupBy("image_id")
-        .agg(F.count_distinct("keypoint_id").cast("bigint").alias("m"))
-    )
+    """``(image_id, m)``: distinct keypoints per image with keypoints.
+
+    Pairs are made distinct first and then counted per image, so an image
+    with very many keypoints is counted with partial aggregation rather than
+    gathered into one task's distinct set."""
+    pairs = _keypoints(spark, tables_dir).select("image_id", "keypoint_id").distinct()
+    return pairs.groupBy("image_id").agg(F.count(F.lit(1)).cast("bigint").alias("m"))
 
 
 def _image_m(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,12 +96,14 @@ def cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vocabulary_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keypoints and images per codebook word, unused words included."""
     words = assign_visual_words(spark, tables_dir)
-    usage = words.groupBy("word_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_keypoints"),
-        F.count_distinct("image_id").cast("bigint").alias("n_images"),
+    keypoints = words.groupBy("word_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_keypoints"))
+    # Distinct (word, image) pairs first, then a partial count per word: a
+    # word used by most images is not gathered into one distinct set.
+    images = (
+        words.select("word_id", "image_id").distinct().groupBy("word_id").agg(F.count(F.lit(1)).alias("n_images"))
     )
     book = read_table(spark, tables_dir, "codebook").select("word_id")
-    return book.join(usage, "word_id", "left").select(
+    return book.join(keypoints, "word_id", "left").join(images, "word_id", "left").select(
         "word_id",
         F.coalesce("n_keypoints", F.lit(0)).cast("bigint").alias("n_keypoints"),
         F.coalesce("n_images", F.lit(0)).cast("bigint").alias("n_images"),
