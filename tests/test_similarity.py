@@ -61,8 +61,9 @@ def test_approx_pairs_are_exact_and_recall_most(spark):
     assert len(set(keys)) >= 0.9 * len(want)
 
 
-@pytest.mark.parametrize("n_candidates", [3, 80])
-def test_nearest_k_matches_brute_force(spark, n_candidates):
+@pytest.mark.parametrize("n_candidates,hot_rows", [(3, 1_000_000), (80, 1_000_000), (80, 4)])
+def test_nearest_k_matches_brute_force(spark, n_candidates, hot_rows, monkeypatch):
+    monkeypatch.setattr(S, "HOT_CELL_ROWS", hot_rows)
     x = _data(seed=3)
     cand, qry = x[:n_candidates], x[80:]
     got = S.nearest_k(_frame(spark, qry, "q"), _frame(spark, cand, "c"), 5, ["file", "line_no"], dim=x.shape[1])

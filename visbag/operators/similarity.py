@@ -43,24 +43,34 @@ def _norm(features: str) -> F.Column:
     return F.sqrt(array_sum(F.transform(F.col(features), lambda v: v * v)))
 
 
-def salted_keys(left: DataFrame, right: DataFrame, key: str, hot_rows: int = HOT_CELL_ROWS):
-    """Add ``_salt`` to both sides of an equi-join on ``key``.
-
-    Keys with more than ``hot_rows`` rows on the left are hot: their left
-    rows get a salt in ``0 .. s-1`` (from a hash of the row) and their right
-    rows are replicated once per salt, with ``s = ceil(rows / hot_rows)``.
-    Other keys get salt 0 on both sides. Only the hot keys and their salt
-    counts reach the driver; there are at most ``rows / hot_rows`` of them.
-    """
-    counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
-    hot = {r[key]: math.ceil(r["_n"] / hot_rows) for r in counts.collect()}
-    if not hot:
-        return left.withColumn("_salt", F.lit(0)), right.withColumn("_salt", F.lit(0))
-    salts = F.create_map(*[x for k, s in hot.items() for x in (F.lit(k), F.lit(s))])
-    n_salt = F.coalesce(F.element_at(salts, F.col(key)), F.lit(1))
-    left = left.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), n_salt).cast("int"))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salt - 1)))
-    return left, right
+def hot_key_salts(df: DataFrame, key: str, hot_rows: int | None = None) -> dict:
+    """Keys of ``df`` with more than ``hot_rows`` rows, each with its number
+    of salts ``ceil(rows / hot_rows)``. At most ``rows / hot_rows`` keys can
+    qualify, so the result is small enough for the driver."""
+    hot_rows = HOT_CELL_ROWS if hot_rows is None else hot_rows
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
+    return {r[key]: math.ceil(r["_n"] / hot_rows) for r in counts.collect()}
+
+
+def apply_salts(split: DataFrame, fanned: DataFrame, key: str, salts: dict):
+    """Add ``_salt``: rows of ``split`` get one salt of their key (from a row
+    hash), rows of ``fanned`` are replicated to every salt of their key.
+    Keys without salts get salt 0 on both sides."""
+    if not salts:
+        return split.withColumn("_salt", F.lit(0)), fanned.withColumn("_salt", F.lit(0))
+    table = F.create_map(*[x for k, n in salts.items() for x in (F.lit(k), F.lit(n))])
+    n_salt = F.coalesce(F.element_at(table, F.col(key)), F.lit(1))
+    split = split.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in split.columns]), n_salt).cast("int"))
+    fanned = fanned.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salt - 1)))
+    return split, fanned
+
+
+def salted_keys(left: DataFrame, right: DataFrame, key: str, hot_rows: int | None = None):
+    """Add ``_salt`` to both sides of an equi-join on ``key``: keys with more
+    than ``hot_rows`` rows on the left are split over several salts (left rows
+    spread by a hash, right rows replicated to each), so a hot key becomes
+    several tasks."""
+    return apply_salts(left, right, key, hot_key_salts(left, key, hot_rows))
 
 
 def pairs_within(rows: DataFrame, max_distance: float, id_cols: list[str], features: str = "features", dim: int = 200) -> DataFrame:
@@ -180,9 +190,13 @@ def nearest_k(
     )
     order_cols = ["distance", *[f"neighbor_{c}" for c in id_cols]]
 
+    # Hot cells are found on the candidate table: their candidates are split
+    # over salts and each probe of such a cell is sent to every salt.
+    salts = hot_key_salts(cand, "_cell")
+
     def search(probes: DataFrame) -> DataFrame:
-        left, right = salted_keys(probes, cand, "_cell")
-        joined = left.join(right, ["_cell", "_salt"])
+        split, fanned = apply_salts(cand, probes, "_cell", salts)
+        joined = fanned.join(split, ["_cell", "_salt"])
         scored = joined.select(
             *id_cols,
             *[f"neighbor_{c}" for c in id_cols],
