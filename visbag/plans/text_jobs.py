@@ -22,20 +22,22 @@ CLUSTERING_CLASSES = ["portrait", "kettle", "lantern"]
 
 def labeled_rows(spark: SparkSession, tables_dir: str, prefix: str | None = None, quarantine: bool = True) -> DataFrame:
     """Good labelled rows of ``labeled_lines`` (optionally of files with
-    ``prefix``); bad lines are written to a fresh quarantine folder."""
+    ``prefix``). The lines are parsed once into a fresh folder whose
+    ``good=false`` part is the quarantine of bad lines with their reason."""
     lines = read_table(spark, tables_dir, "labeled_lines")
     if prefix is not None:
         lines = lines_with_prefix(lines, prefix)
-    path = f"{new_work_dir(spark, 'labeled_quarantine')}/bad_lines" if quarantine else None
+    path = f"{new_work_dir(spark, 'labeled_lines')}/parsed" if quarantine else None
     return L.read_labeled_vectors(lines, quarantine_path=path)
 
 
 def vector_rows(spark: SparkSession, tables_dir: str, prefix: str | None = None, quarantine: bool = True) -> DataFrame:
-    """Good unlabelled rows of ``vector_lines``; bad lines are quarantined."""
+    """Good unlabelled rows of ``vector_lines``, parsed once into a fresh
+    folder whose ``good=false`` part quarantines the bad lines."""
     lines = read_table(spark, tables_dir, "vector_lines")
     if prefix is not None:
         lines = lines_with_prefix(lines, prefix)
-    path = f"{new_work_dir(spark, 'vector_quarantine')}/bad_lines" if quarantine else None
+    path = f"{new_work_dir(spark, 'vector_lines')}/parsed" if quarantine else None
     return L.read_vectors(lines, quarantine_path=path)
 
 

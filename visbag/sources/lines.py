@@ -154,26 +154,48 @@ def split_good_bad(parsed: DataFrame, keep: list[str]) -> tuple[DataFrame, DataF
     return good, bad
 
 
+def parse_once(parsed: DataFrame, keep: list[str], path: str) -> tuple[DataFrame, DataFrame]:
+    """Write a parse result once, as one table partitioned by ``good``, and
+    return its good rows (``keep`` columns) and its quarantine (file,
+    line_no, reason, value) read back from there.
+
+    Later steps (a fit, a scoring pass, a report) read the parsed rows with
+    partition pruning instead of parsing the text again, and the written
+    table cuts the lineage.
+    """
+    staged = parsed.select(
+        *keep, "reason", F.when(F.col("reason").isNull(), F.lit(None)).otherwise(F.col("value")).alias("value"),
+        F.col("reason").isNull().alias("good"),
+    )
+    staged.write.mode("overwrite").partitionBy("good").parquet(path)
+    # The schema is given so that a parse with no rows at all reads back empty.
+    table = parsed.sparkSession.read.schema(staged.schema).parquet(path)
+    good = table.where(F.col("good")).select(*keep)
+    bad = table.where(~F.col("good")).select("file", "line_no", "reason", "value")
+    return good, bad
+
+
 def read_labeled_vectors(lines: DataFrame, dim: int = DEFAULT_DIM, quarantine_path: str | None = None) -> DataFrame:
     """Good labelled rows ``(file, line_no, label, file_name, features)``.
 
-    When ``quarantine_path`` is given, the bad lines are written there as
-    Parquet (file, line_no, reason, value) before the good rows are returned.
+    With ``quarantine_path``, the parse is written there once (bad lines with
+    their reason in the ``good=false`` part) and the good rows are read back.
     """
+    keep = ["file", "line_no", "label", "file_name", "features"]
     parsed = parse_labeled_lines(lines, dim)
-    good, bad = split_good_bad(parsed, ["file", "line_no", "label", "file_name", "features"])
-    if quarantine_path is not None:
-        bad.write.mode("overwrite").parquet(quarantine_path)
-    return good
+    if quarantine_path is None:
+        return split_good_bad(parsed, keep)[0]
+    return parse_once(parsed, keep, quarantine_path)[0]
 
 
 def read_vectors(lines: DataFrame, dim: int = DEFAULT_DIM, quarantine_path: str | None = None) -> DataFrame:
-    """Good unlabelled rows ``(file, line_no, features)``; bad lines optionally quarantined."""
+    """Good unlabelled rows ``(file, line_no, features)``; with
+    ``quarantine_path`` the parse is written once as for labelled lines."""
+    keep = ["file", "line_no", "features"]
     parsed = parse_vector_lines(lines, dim)
-    good, bad = split_good_bad(parsed, ["file", "line_no", "features"])
-    if quarantine_path is not None:
-        bad.write.mode("overwrite").parquet(quarantine_path)
-    return good
+    if quarantine_path is None:
+        return split_good_bad(parsed, keep)[0]
+    return parse_once(parsed, keep, quarantine_path)[0]
 
 
 def labeled_line_errors(lines: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
