@@ -102,3 +102,15 @@ def test_ingest_quarantines_and_reruns_without_duplicates(spark, scratch):
     assert table["bad.png"]["status"] == "undecodable" and table["bad.png"]["label"] == -1
     assert table["bad.png"]["width"] is None
     assert spark.read.parquet(f"{scratch}/images").count() == 2
+
+
+def test_read_images_error_modes(spark):
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    items = [("file:/l/b/ant/ok.png", png_bytes(_formula(1, 3))), ("file:/l/b/ant/bad.png", b"junk")]
+    files = _files(spark, items)
+    assert I.read_images(files, "keep").count() == 2
+    assert [r["path"] for r in I.read_images(files, "drop").collect()] == ["file:/l/b/ant/ok.png"]
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        I.read_images(files, "fail").collect()

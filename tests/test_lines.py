@@ -105,3 +105,29 @@ def test_writer_keeps_lines_per_file(spark, scratch):
     L.write_lines(rows, f"{scratch}/out")
     back = spark.read.text(f"{scratch}/out").select(F.col("value"), F.col("file"))
     assert sorted(r["value"] for r in back.collect()) == sorted(f"{i} 1 2" for i in range(1, 6))
+
+
+def test_text_folder_readers_number_lines_and_handle_errors(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    folder = f"{scratch}/text"
+    import os
+
+    os.makedirs(f"{folder}/a")
+    with open(f"{folder}/a/train-1.txt", "w") as fh:
+        fh.write("0,x.png,1 2 3\n\n2,4 5 6 \r\n1,y.png,1 2\n")
+    with open(f"{folder}/a/vec.txt", "w") as fh:
+        fh.write("1 2 3\n4 5 6")
+    lines = {(r["file"].rsplit("/", 1)[1], r["line_no"]): r["value"] for r in L.read_text_lines(spark, folder).collect()}
+    assert lines[("train-1.txt", 3)] == "2,4 5 6 \r" and lines[("vec.txt", 2)] == "4 5 6"
+    assert ("train-1.txt", 5) not in lines
+    kept = L.read_labeled_text(spark, f"{folder}/a/train-1.txt", dim=3, on_error="keep").collect()
+    assert sorted((r["line_no"], r["reason"]) for r in kept) == [(1, None), (2, "blank"), (3, None), (4, "width")]
+    dropped = L.read_labeled_text(spark, f"{folder}/a/train-1.txt", dim=3, on_error="drop", quarantine_path=f"{scratch}/q")
+    assert sorted(r["line_no"] for r in dropped.collect()) == [1, 3]
+    assert spark.read.parquet(f"{scratch}/q").where("not good").count() == 2
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        L.read_labeled_text(spark, f"{folder}/a/train-1.txt", dim=3, on_error="fail").collect()
+    assert [r["features"] for r in L.read_vector_text(spark, f"{folder}/a/vec.txt", dim=3, on_error="fail").orderBy("line_no").collect()] == [[1.0, 2.0, 3.0], [4.0, 5.0, 6.0]]

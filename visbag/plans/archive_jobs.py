@@ -21,7 +21,7 @@ from visbag.operators.joins import broadcast_if_small
 from visbag.operators.labels import with_label
 from visbag.operators.split import assign_split
 from visbag.session import new_work_dir
-from visbag.sources.lines import labeled_text, write_lines
+from visbag.sources.lines import labeled_text, output_part, write_lines
 from visbag.sources.tables import read_table
 
 VOCABULARY_SIZE = 200
@@ -269,7 +269,11 @@ def featurize_archive_images(spark: SparkSession, tables_dir: str, out_dir: str
     if not _complete(spark, text_path):
         lines = labeled_text(
             rows.select(
-                F.lit("archive").alias("file"), F.col("image_id").alias("line_no"), "label", "file_name", "features"
+                output_part(F.col("image_id"), spark).alias("file"),
+                F.col("image_id").alias("line_no"),
+                "label",
+                "file_name",
+                "features",
             )
         )
         write_lines(lines, text_path)

@@ -19,7 +19,7 @@ from visbag.operators.clustering import fit_vocabulary as fit_vocab
 from visbag.operators.labels import suggest_class, with_label
 from visbag.session import new_work_dir
 from visbag.sources import images as I
-from visbag.sources.lines import labeled_text, write_lines
+from visbag.sources.lines import labeled_text, output_part, write_lines
 from visbag.sources.tables import read_table
 
 LATE_SECONDS = 86_400
@@ -307,7 +307,9 @@ def featurize_images(spark: SparkSession, tables_dir: str, out_dir: str | None =
     rows.write.mode("overwrite").parquet(f"{out}/histograms")
     rows = spark.read.parquet(f"{out}/histograms")
     lines = labeled_text(
-        rows.select(F.lit("images").alias("file"), F.col("path").alias("line_no"), "label", "file_name", "features")
+        rows.select(
+            output_part(F.col("path"), spark).alias("file"), F.col("path").alias("line_no"), "label", "file_name", "features"
+        )
     )
     write_lines(lines, f"{out}/lines")
     return rows

@@ -60,11 +60,31 @@ _META = [
 ]
 
 
+def read_images(files: DataFrame, on_error: str = "keep", with_pixels: bool = False) -> DataFrame:
+    """Decoded files, one row per input row. ``on_error``: 'keep' (an
+    undecodable file stays with ``decodable`` false), 'drop' (it is left
+    out) or 'fail' (the job stops at the first one)."""
+    decoded = decode_images(files, ["path"], with_pixels)
+    if on_error == "keep":
+        return decoded
+    if on_error == "drop":
+        return decoded.where("decodable")
+    if on_error == "fail":
+        check = F.when(~F.col("decodable"), F.raise_error(F.concat(F.lit("cannot decode "), F.col("path"))))
+        # A filter is always evaluated (a dropped column would be pruned).
+        return decoded.where(check.isNull())
+    raise ValueError("on_error must be 'fail', 'drop' or 'keep'")
+
+
 def decode_images(files: DataFrame, keep: list[str] | None = None, with_pixels: bool = False) -> DataFrame:
     """Decode ``content`` of every row: ``keep`` columns (default ``path``)
     plus ``decodable``, ``width``, ``height``, ``n_channels`` and, with
     ``with_pixels``, ``pixels``: the grey band as ``array<float>``, row by
-    row from the top. Sizes and pixels are null for undecodable rows."""
+    row from the top. Sizes and pixels are null for undecodable rows.
+
+    Each Arrow batch holds ``spark.sql.execution.arrow.maxRecordsPerBatch``
+    files' bytes; keep it small (``visbag.session`` uses 1024) when files
+    are large."""
     keep = keep or ["path"]
     fields = [files.schema[c] for c in keep] + list(_META)
     if with_pixels:

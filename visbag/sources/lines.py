@@ -198,6 +198,55 @@ def read_vectors(lines: DataFrame, dim: int = DEFAULT_DIM, quarantine_path: str
     return parse_once(parsed, keep, quarantine_path)[0]
 
 
+def read_text_lines(spark, path: str) -> DataFrame:
+    """Text files below ``path`` as ``(file, line_no, value)`` with 1-based
+    line numbers. Each file is read whole and split at line breaks, so the
+    numbering does not depend on how files are split into tasks; a file
+    must fit in one task's memory."""
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    files = files.select(F.input_file_name().alias("file"), "value")
+    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    return files.select("file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "text")).select(
+        "file", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("text").alias("value")
+    )
+
+
+def _apply_on_error(parsed: DataFrame, keep: list[str], on_error: str, quarantine_path: str | None) -> DataFrame:
+    if on_error == "keep":
+        return parsed.select(*keep, "reason")
+    if on_error == "fail":
+        check = F.when(
+            F.col("reason").isNotNull(),
+            F.raise_error(F.concat(F.lit("bad line "), F.col("file"), F.lit(":"), F.col("line_no").cast("string"), F.lit(": "), F.col("reason"))),
+        )
+        # A filter is always evaluated (a dropped column would be pruned).
+        return parsed.where(check.isNull()).select(*keep)
+    if on_error == "drop":
+        if quarantine_path is None:
+            return split_good_bad(parsed, keep)[0]
+        return parse_once(parsed, keep, quarantine_path)[0]
+    raise ValueError("on_error must be 'fail', 'drop' or 'keep'")
+
+
+def read_labeled_text(
+    spark, path: str, dim: int = DEFAULT_DIM, on_error: str = "drop", quarantine_path: str | None = None
+) -> DataFrame:
+    """Labelled histogram text files below ``path``. ``on_error``: 'drop'
+    (bad lines go to ``quarantine_path`` when given), 'keep' (every line,
+    with a ``reason`` column) or 'fail' (the job stops at the first bad line)."""
+    parsed = parse_labeled_lines(read_text_lines(spark, path), dim)
+    return _apply_on_error(parsed, ["file", "line_no", "label", "file_name", "features"], on_error, quarantine_path)
+
+
+def read_vector_text(
+    spark, path: str, dim: int = DEFAULT_DIM, on_error: str = "drop", quarantine_path: str | None = None
+) -> DataFrame:
+    """Unlabelled histogram text files below ``path``, with ``on_error`` as
+    for ``read_labeled_text``."""
+    parsed = parse_vector_lines(read_text_lines(spark, path), dim)
+    return _apply_on_error(parsed, ["file", "line_no", "features"], on_error, quarantine_path)
+
+
 def labeled_line_errors(lines: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """Every labelled line that fails parsing, with the first rule it breaks."""
     return parse_labeled_lines(lines, dim).where(F.col("reason").isNotNull()).select(
@@ -228,6 +277,14 @@ def vector_text(rows: DataFrame) -> DataFrame:
     return rows.select("file", "line_no", join_numbers(F.col("features")).alias("value"))
 
 
+def output_part(key: Column, spark, parts: int | None = None) -> Column:
+    """Name of the output file a row goes to: ``part-<n>.txt`` from a hash of
+    ``key``, with ``parts`` files (default: the shuffle partition count), so
+    that writing new lines is spread over many tasks."""
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return F.format_string("part-%05d.txt", F.pmod(F.xxhash64(key), F.lit(n)))
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write ``value`` lines as a text folder, one sub-folder per source file.
 
