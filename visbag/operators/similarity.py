@@ -33,6 +33,8 @@ from visbag.functions.vectors import array_sum, squared_distance
 
 # Rows per cell above which a cell is split into salted sub-keys.
 HOT_CELL_ROWS = 200_000
+# Principal components whose projections bound distances from below.
+BOUND_COMPONENTS = 8
 
 
 def _projection(features: str, dim: int) -> F.Column:
@@ -43,6 +45,43 @@ def _norm(features: str) -> F.Column:
     return F.sqrt(array_sum(F.transform(F.col(features), lambda v: v * v)))
 
 
+def fit_pc_basis(rows: DataFrame, features: str, dim: int, components: int = BOUND_COMPONENTS):
+    """Spark ML ``PCA`` on an array column of width ``dim`` (the fit
+    aggregates a dim x dim Gramian); returns the fitted model."""
+    from pyspark.ml.feature import PCA
+    from pyspark.ml.functions import array_to_vector
+
+    k = max(1, min(components, dim))
+    return PCA(k=k, inputCol="_v", outputCol="_pcv").fit(rows.select(array_to_vector(F.col(features)).alias("_v")))
+
+
+def project_pc(model, rows: DataFrame, features: str, out: str = "_pc") -> DataFrame:
+    """Add ``out``: the row projected on the model's principal components.
+
+    The components are orthonormal, so the distance between two projections
+    never exceeds the distance between the rows; it serves as an exact,
+    cheap lower bound before the full distance is computed."""
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    vecs = rows.withColumn("_v", array_to_vector(F.col(features)))
+    return model.transform(vecs).withColumn(out, vector_to_array("_pcv")).drop("_v", "_pcv")
+
+
+def with_pc_projection(rows: DataFrame, features: str, dim: int, components: int = BOUND_COMPONENTS) -> DataFrame:
+    """``project_pc`` with components fitted on ``rows`` themselves."""
+    return project_pc(fit_pc_basis(rows, features, dim, components), rows, features)
+
+
+def projected_gap(a: str, b: str, components: int) -> F.Column:
+    """Squared distance between two projection arrays, written out per
+    component so that it stays in generated code."""
+    terms = [(F.get(F.col(a), i) - F.get(F.col(b), i)) * (F.get(F.col(a), i) - F.get(F.col(b), i)) for i in range(components)]
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return total
+
+
 def hot_key_salts(df: DataFrame, key: str, hot_rows: int | None = None) -> dict:
     """Keys of ``df`` with more than ``hot_rows`` rows, each with its number
     of salts ``ceil(rows / hot_rows)``. At most ``rows / hot_rows`` keys can
@@ -79,22 +118,34 @@ def pairs_within(rows: DataFrame, max_distance: float, id_cols: list[str], featu
     Output: ``left_<id>``, ``right_<id>`` for each id column and ``distance``.
     """
     r = float(max_distance)
-    base = rows.select(
+    m = min(BOUND_COMPONENTS, dim)
+    base = with_pc_projection(rows.select(*id_cols, features), features, dim, m).select(
         *id_cols,
         features,
+        "_pc",
         F.floor(_projection(features, dim) / F.lit(r)).alias("_cell"),
         _norm(features).alias("_norm"),
     )
-    left = base.select(*[F.col(c).alias(f"left_{c}") for c in id_cols], F.col(features).alias("_lf"), "_cell", F.col("_norm").alias("_ln"))
+    left = base.select(
+        *[F.col(c).alias(f"left_{c}") for c in id_cols],
+        F.col(features).alias("_lf"),
+        "_cell",
+        F.col("_norm").alias("_ln"),
+        F.col("_pc").alias("_lp"),
+    )
     right = base.select(
         *[F.col(c).alias(f"right_{c}") for c in id_cols],
         F.col(features).alias("_rf"),
         F.explode(F.array(F.col("_cell") - 1, F.col("_cell"), F.col("_cell") + 1)).alias("_cell"),
         F.col("_norm").alias("_rn"),
+        F.col("_pc").alias("_rp"),
     )
     left, right = salted_keys(left, right, "_cell")
     joined = left.join(right, ["_cell", "_salt"])
-    near = joined.where(F.abs(F.col("_ln") - F.col("_rn")) <= F.lit(r))
+    near = joined.where(
+        (F.abs(F.col("_ln") - F.col("_rn")) <= F.lit(r))
+        & (projected_gap("_lp", "_rp", m) <= F.lit(r * r * (1 + 1e-9) + 1e-9))
+    )
     dist = F.sqrt(squared_distance(F.col("_lf"), F.col("_rf")))
     return (
         near.select(*[f"left_{c}" for c in id_cols], *[f"right_{c}" for c in id_cols], dist.alias("distance"))
@@ -173,18 +224,22 @@ def nearest_k(
     spark = queries.sparkSession
     w = float(cell_width)
     cells = F.floor(_projection(features, dim) / F.lit(w)).cast("long")
-    cand = candidates.select(
+    m = min(BOUND_COMPONENTS, dim)
+    basis = fit_pc_basis(candidates, features, dim, m)
+    cand = project_pc(basis, candidates, features, "_cp").select(
         *[F.col(c).alias(f"neighbor_{c}") for c in id_cols],
         F.col(features).alias("_cf"),
+        "_cp",
         cells.alias("_cell"),
     )
     bounds = cand.agg(F.min("_cell").alias("lo"), F.max("_cell").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if bounds["n"] == 0:
         return spark.createDataFrame([], _nearest_schema(queries, id_cols))
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    qs = queries.select(
+    qs = project_pc(basis, queries.select(*id_cols, features), features, "_qpc").select(
         *id_cols,
         F.col(features).alias("_qf"),
+        "_qpc",
         _projection(features, dim).alias("_qp"),
         cells.alias("_qcell"),
     )
@@ -194,9 +249,14 @@ def nearest_k(
     # over salts and each probe of such a cell is sent to every salt.
     salts = hot_key_salts(cand, "_cell")
 
-    def search(probes: DataFrame) -> DataFrame:
+    def search(probes: DataFrame, radius: F.Column | None = None) -> DataFrame:
         split, fanned = apply_salts(cand, probes, "_cell", salts)
         joined = fanned.join(split, ["_cell", "_salt"])
+        if radius is not None:
+            # Candidates whose projected distance already exceeds the query's
+            # bound cannot be among its k nearest.
+            bound = F.col("_r") * F.col("_r") * F.lit(1 + 1e-9) + F.lit(1e-9)
+            joined = joined.where(F.col("_r").isNull() | (projected_gap("_qpc", "_cp", m) <= bound))
         scored = joined.select(
             *id_cols,
             *[f"neighbor_{c}" for c in id_cols],
@@ -219,9 +279,9 @@ def nearest_k(
     reach_lo = F.when(F.col("_r").isNull(), F.lit(lo)).otherwise(F.floor((F.col("_qp") - F.col("_r")) / F.lit(w)))
     reach_hi = F.when(F.col("_r").isNull(), F.lit(hi)).otherwise(F.floor((F.col("_qp") + F.col("_r")) / F.lit(w)))
     probes = bounded.select(
-        *id_cols, "_qf", F.explode(cell_range(reach_lo.cast("long"), reach_hi.cast("long"))).alias("_cell")
+        *id_cols, "_qf", "_qpc", "_r", F.explode(cell_range(reach_lo.cast("long"), reach_hi.cast("long"))).alias("_cell")
     )
-    return search(probes).select(*id_cols, "rank", *[f"neighbor_{c}" for c in id_cols], "distance")
+    return search(probes, F.col("_r")).select(*id_cols, "rank", *[f"neighbor_{c}" for c in id_cols], "distance")
 
 
 def _nearest_schema(queries: DataFrame, id_cols: list[str]) -> str:
