@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from visbag.plans import archive_jobs as A

@@ -17,7 +17,6 @@ from visbag.functions.paths import file_name_of
 from visbag.operators import histograms as H
 from visbag.operators.classify import fit_naive_bayes as fit_nb
 from visbag.operators.clustering import fit_vocabulary as fit_vocab
-from visbag.operators.joins import broadcast_if_small
 from visbag.operators.labels import with_label
 from visbag.operators.split import assign_split
 from visbag.session import new_work_dir
