@@ -114,3 +114,14 @@ def test_read_images_error_modes(spark):
     assert [r["path"] for r in I.read_images(files, "drop").collect()] == ["file:/l/b/ant/ok.png"]
     with pytest.raises((PySparkException, Py4JJavaError)):
         I.read_images(files, "fail").collect()
+
+
+def test_dictionary_derived_from_folder_names(spark):
+    from visbag.operators.labels import dictionary_from_names, encode_labels
+
+    folders = spark.createDataFrame([("cat",), ("ant",), ("Bee",), ("ant",)], "folder string")
+    got = {r["folder"]: r["label"] for r in encode_labels(folders).collect()}
+    assert got == {"ant": 0, "Bee": 1, "cat": 2}
+    dictionary = dictionary_from_names(folders.withColumnRenamed("folder", "class_name"))
+    others = spark.createDataFrame([("bee",), ("dog",)], "folder string")
+    assert {r["label"] for r in encode_labels(others, classes=dictionary).collect()} == {-1}

@@ -23,6 +23,15 @@ def with_label(df: DataFrame, folder_col: str, classes: DataFrame, out: str = "l
     return joined.withColumn(out, F.coalesce(F.col("_pos"), F.lit(UNKNOWN))).drop("_cn", "_pos")
 
 
+def encode_labels(df: DataFrame, folder_col: str = "folder", classes: DataFrame | None = None, out: str = "label") -> DataFrame:
+    """Add the dictionary label of ``folder_col``. Without ``classes`` the
+    dictionary is derived from the distinct folder names themselves, in
+    case-insensitive alphabetical order."""
+    if classes is None:
+        classes = dictionary_from_names(df.select(F.col(folder_col).alias("class_name")))
+    return with_label(df, folder_col, classes, out)
+
+
 def dictionary_from_names(names: DataFrame, name_col: str = "class_name") -> DataFrame:
     """Number distinct class names by ``(lower(name), name)`` from 0, the
     case-insensitive alphabetical order of a class dictionary.

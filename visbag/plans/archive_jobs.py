@@ -329,6 +329,32 @@ def featurize_archive_sampled_vocabulary(spark: SparkSession, tables_dir: str, o
     return spark.read.parquet(f"{out}/histograms")
 
 
+def archive_naive_bayes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive Bayes (smoothing 115) on the archive's labelled histograms built
+    with the published codebook: images of known classes split 60/40 by a
+    seeded hash of the image id; ``(n_train, n_test, n_correct, accuracy)``."""
+    rows = archive_features(spark, tables_dir).where(F.col("label") >= 0)
+    tagged = assign_split(
+        rows.select("image_id", F.col("label").cast("double").alias("label"), "features"),
+        "12345",
+        key=F.col("image_id").cast("string"),
+    )
+    model = fit_nb(tagged.where(F.col("split") == "train"), 115.0, VOCABULARY_SIZE)
+    test = tagged.where(F.col("split") == "test")
+    pred = (
+        model.predict(test, ["label"])
+        if len(model.labels)
+        else test.select("label", F.lit(None).cast("double").alias("prediction"))
+    )
+    correct = F.coalesce(F.sum((F.col("prediction") == F.col("label")).cast("int")), F.lit(0))
+    return pred.agg(F.count(F.lit(1)).alias("n_test"), correct.alias("n_correct")).select(
+        F.lit(int(model.n_rows.sum())).cast("bigint").alias("n_train"),
+        F.col("n_test").cast("bigint"),
+        F.col("n_correct").cast("bigint"),
+        F.try_divide(F.col("n_correct").cast("double"), F.col("n_test")).alias("accuracy"),
+    )
+
+
 VOCABULARY_SIZES = [50, 100, 200, 400]
 
 

@@ -280,21 +280,32 @@ def extract_keypoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.extract_keypoints(I.grey_pixels(_files(spark, tables_dir)))
 
 
-def featurize_images(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 200) -> DataFrame:
-    """Landed image files to labelled 200-word histograms.
+def featurize_images(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    k: int = 200,
+    vocabulary: DataFrame | None = None,
+) -> DataFrame:
+    """Landed image files to labelled ``k``-word histograms.
 
     Decode, grey, keypoints (written once to a table), a vocabulary fitted
-    on all their descriptors, nearest words, counts per image (zeros for
+    on all their descriptors (or the given ``vocabulary`` table of
+    ``word_id, centroid``), nearest words, counts per image (zeros for
     images without keypoints), labels from the folder names, and the rows
     written as labelled text lines.
     """
     out = out_dir or new_work_dir(spark, "featurize_images")
     extract_keypoints(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/keypoints")
     kp = spark.read.parquet(f"{out}/keypoints")
-    vocab = fit_vocab(kp.select("descriptor"), k=k)
-    vocab.to_frame(spark).write.mode("overwrite").parquet(f"{out}/vocabulary")
-    ids = np.arange(len(vocab.centroids), dtype=np.int32)
-    words = H.assign_words(kp.withColumnRenamed("path", "image_id"), ids, vocab.centroids)
+    if vocabulary is None:
+        vocab = fit_vocab(kp.select("descriptor"), k=k)
+        vocab.to_frame(spark).write.mode("overwrite").parquet(f"{out}/vocabulary")
+        ids, cents = np.arange(len(vocab.centroids), dtype=np.int32), vocab.centroids
+    else:
+        ids, cents = H.collect_codebook(vocabulary)
+    k = len(ids)
+    words = H.assign_words(kp.withColumnRenamed("path", "image_id"), ids, cents)
     hist = H.image_histograms(words)
     images = (
         I.decode_images(_files(spark, tables_dir), ["path"]).where("decodable").select("path").distinct()
