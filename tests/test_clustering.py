@@ -96,3 +96,16 @@ def test_shortlist_assignment_is_close(spark):
     assert hits >= 0.95 * 400
     assert all(got[i][1] <= 1.2 * d[i].min() + 1e-9 for i in range(400))
     assert all(got[i][1] == pytest.approx(d[i, got[i][0]]) for i in range(400))
+
+
+def test_multi_codebook_assignment_matches_single(spark):
+    from visbag.operators.nearest import assign_nearest_multi
+
+    rng = np.random.default_rng(9)
+    books = [rng.normal(0, 5, size=(k, 6)) for k in (3, 7, 11)]
+    x = rng.normal(0, 5, size=(200, 6))
+    df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], SCHEMA)
+    multi = {r["id"]: r["words"] for r in assign_nearest_multi(df, "features", books, ["id"]).collect()}
+    for j, b in enumerate(books):
+        single = {r["id"]: r["c"] for r in assign_nearest(df, "features", b, np.arange(len(b)), ["id"], "c", "d").collect()}
+        assert all(multi[i][j] == single[i] for i in single)

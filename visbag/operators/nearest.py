@@ -154,3 +154,41 @@ def assign_nearest(
 
     ship_package(df.sparkSession)
     return spread(df.select(*dict.fromkeys(keep + [vector_col]))).mapInArrow(run, schema)
+
+
+def assign_nearest_multi(
+    df: DataFrame,
+    vector_col: str,
+    codebooks: list[np.ndarray],
+    keep: list[str],
+    out: str = "words",
+) -> DataFrame:
+    """Nearest centroid index in each of several centroid tables, in one pass.
+
+    Adds ``out``: an ``array<int>`` with one index per table, in order (null
+    for rows whose vector is invalid). Reading the vectors once serves every
+    table, which matters when the vectors are the big side.
+    """
+    books = [np.ascontiguousarray(c, dtype=np.float64) for c in codebooks]
+    for b in books:
+        check_broadcast_size(b, "centroid table")
+    dim = books[0].shape[1]
+    norms = [(b * b).sum(axis=1) for b in books]
+    fields = [df.schema[c] for c in keep]
+    schema = T.StructType(fields + [T.StructField(out, T.ArrayType(T.IntegerType(), False), True)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            x, valid = list_column_to_matrix(batch.column(vector_col), dim)
+            idx = np.zeros((n, len(books)), dtype=np.int32)
+            for s in range(0, n, _CHUNK_ROWS):
+                e = min(n, s + _CHUNK_ROWS)
+                for j, (b, nb) in enumerate(zip(books, norms)):
+                    idx[s:e, j] = nearest_rows(x[s:e], b, nb)[0]
+            offsets = pa.array(np.arange(0, n * len(books) + 1, len(books), dtype=np.int32))
+            words = pa.ListArray.from_arrays(offsets, pa.array(idx.reshape(-1), pa.int32()), mask=pa.array(~valid))
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + [words], names=keep + [out])
+
+    ship_package(df.sparkSession)
+    return spread(df.select(*dict.fromkeys(keep + [vector_col]))).mapInArrow(run, schema)

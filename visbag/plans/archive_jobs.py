@@ -18,6 +18,7 @@ from visbag.operators import histograms as H
 from visbag.operators.classify import fit_naive_bayes as fit_nb
 from visbag.operators.clustering import fit_vocabulary as fit_vocab
 from visbag.operators.labels import with_label
+from visbag.operators.nearest import assign_nearest_multi
 from visbag.operators.split import assign_split
 from visbag.session import new_work_dir
 from visbag.sources.lines import labeled_text, output_part, write_lines
@@ -362,20 +363,26 @@ def vocabulary_size_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes accuracy on archive histograms built with vocabularies of
     50, 100, 200 and 400 words.
 
-    Each vocabulary is fitted on the one-in-ten image sample of keypoints;
-    histograms of all archived images are split 60/40 by a hash of the image
-    id, with unknown folders (label -1) left out.
+    Each vocabulary is fitted on the one-in-ten image sample of keypoints.
+    All keypoints are then read once: one map-side pass finds each
+    keypoint's word in every vocabulary, and the narrow result is written
+    once for the four histogram builds. Histograms of archived images of
+    known classes are split 60/40 by a hash of the image id.
     """
     kp = _keypoints(spark, tables_dir)
     sample = distinct_descriptors(sample_images(kp))
+    vocabs = [fit_vocab(sample, k=k) for k in VOCABULARY_SIZES]
+    out = new_work_dir(spark, "vocabulary_size_sweep")
+    words = assign_nearest_multi(kp, "descriptor", [v.centroids for v in vocabs], ["image_id", "keypoint_id"])
+    H.distinct_words(words).write.parquet(f"{out}/words")
+    words = spark.read.parquet(f"{out}/words")
     images = read_table(spark, tables_dir, "archive_images")
     classes = read_table(spark, tables_dir, "class_names")
     labels = with_label(images.select("image_id", "class_folder"), "class_folder", classes).select("image_id", "label")
     results = []
-    for k in VOCABULARY_SIZES:
-        vocab = fit_vocab(sample, k=k)
+    for i, (k, vocab) in enumerate(zip(VOCABULARY_SIZES, vocabs)):
         dim = len(vocab.centroids)
-        hist = H.image_histograms(H.assign_words(kp, np.arange(dim, dtype=np.int32), vocab.centroids))
+        hist = H.image_histograms(words.select("image_id", "keypoint_id", F.col("words")[i].alias("word_id")))
         rows = (
             H.dense_histograms(H.histograms_for_images(images, hist), dim)
             .join(labels, "image_id")
