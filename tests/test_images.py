@@ -125,3 +125,27 @@ def test_dictionary_derived_from_folder_names(spark):
     dictionary = dictionary_from_names(folders.withColumnRenamed("folder", "class_name"))
     others = spark.createDataFrame([("bee",), ("dog",)], "folder string")
     assert {r["label"] for r in encode_labels(others, classes=dictionary).collect()} == {-1}
+
+
+def test_palette_png_decodes_to_colour(spark):
+    import struct
+    import zlib
+
+    def chunk(kind, data):
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data) & 0xFFFFFFFF)
+
+    palette = bytes([10, 20, 30, 200, 100, 50])
+    raw = b"\x00\x00\x01" + b"\x00\x01\x00"
+    png = (
+        b"\x89PNG\r\n\x1a\n"
+        + chunk(b"IHDR", struct.pack(">IIBBBBB", 2, 2, 8, 3, 0, 0, 0))
+        + chunk(b"PLTE", palette)
+        + chunk(b"IDAT", zlib.compress(raw))
+        + chunk(b"IEND", b"")
+    )
+    got = I.grey_pixels(_files(spark, [("file:/l/b/ant/p.png", png)])).first()
+    grey0 = (0.299 * 10 + 0.587 * 20 + 0.114 * 30) / 255
+    grey1 = (0.299 * 200 + 0.587 * 100 + 0.114 * 50) / 255
+    assert got["pixels"] == pytest.approx([grey0, grey1, grey1, grey0], abs=1e-6)
+    meta = I.decode_images(_files(spark, [("file:/l/b/ant/p.png", png)])).first()
+    assert meta["n_channels"] == 3

@@ -17,10 +17,11 @@ import numpy as np
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
-# PNG colour types: channels per pixel for 8-bit samples.
-_PNG_CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
-# Channels reported for each PNG colour type (grey with alpha reads as grey).
-_PNG_REPORTED = {0: 1, 2: 3, 4: 1, 6: 4}
+# PNG colour types: samples per pixel at 8 bits (3 is a palette index).
+_PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# Channels reported for each PNG colour type (grey with alpha reads as grey,
+# a palette image as colour).
+_PNG_REPORTED = {0: 1, 2: 3, 3: 3, 4: 1, 6: 4}
 
 
 class DecodeError(ValueError):
@@ -84,6 +85,7 @@ def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> np.ndarray:
 def decode_png(content: bytes, with_pixels: bool = True):
     pos = 8
     header = None
+    palette = None
     idat = []
     ended = False
     while pos + 8 <= len(content):
@@ -98,6 +100,8 @@ def decode_png(content: bytes, with_pixels: bool = True):
             raise DecodeError("bad chunk checksum")
         if kind == b"IHDR":
             header = struct.unpack(">IIBBBBB", data)
+        elif kind == b"PLTE":
+            palette = np.frombuffer(data, dtype=np.uint8).reshape(-1, 3)
         elif kind == b"IDAT":
             idat.append(data)
         elif kind == b"IEND":
@@ -113,14 +117,21 @@ def decode_png(content: bytes, with_pixels: bool = True):
         raw = zlib.decompress(b"".join(idat))
     except zlib.error as exc:
         raise DecodeError("corrupt pixel stream") from exc
+    if colour == 3 and palette is None:
+        raise DecodeError("palette image without a palette")
     bpp = _PNG_CHANNELS[colour]
     pixels = None
     if with_pixels:
         flat = _unfilter(raw, width, height, bpp).reshape(height, width, bpp)
+        if colour == 3:
+            index = flat[:, :, 0]
+            if index.max(initial=0) >= len(palette):
+                raise DecodeError("palette index out of range")
+            flat = palette[index]
         pixels = flat
     elif len(raw) != height * (width * bpp + 1):
         raise DecodeError("pixel data has the wrong size")
-    return width, height, _PNG_REPORTED[colour], "rgb" if colour in (2, 6) else "grey", pixels
+    return width, height, _PNG_REPORTED[colour], "rgb" if colour in (2, 3, 6) else "grey", pixels
 
 
 def decode_bmp(content: bytes, with_pixels: bool = True):
