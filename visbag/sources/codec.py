@@ -121,16 +121,22 @@ def decode_png(content: bytes, with_pixels: bool = True):
         raise DecodeError("palette image without a palette")
     bpp = _PNG_CHANNELS[colour]
     pixels = None
-    if with_pixels:
+    # Palette images are always expanded, so that an index outside the
+    # palette makes the file undecodable whether or not pixels are wanted.
+    if with_pixels or colour == 3:
         flat = _unfilter(raw, width, height, bpp).reshape(height, width, bpp)
         if colour == 3:
             index = flat[:, :, 0]
             if index.max(initial=0) >= len(palette):
                 raise DecodeError("palette index out of range")
             flat = palette[index]
-        pixels = flat
-    elif len(raw) != height * (width * bpp + 1):
-        raise DecodeError("pixel data has the wrong size")
+        pixels = flat if with_pixels else None
+    else:
+        stride = width * bpp + 1
+        if len(raw) != height * stride:
+            raise DecodeError("pixel data has the wrong size")
+        if max(raw[::stride], default=0) > 4:
+            raise DecodeError("unknown filter type")
     return width, height, _PNG_REPORTED[colour], "rgb" if colour in (2, 3, 6) else "grey", pixels
 
 
