@@ -288,11 +288,13 @@ def output_part(key: Column, spark, parts: int | None = None) -> Column:
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write ``value`` lines as a text folder, one sub-folder per source file.
 
-    Lines are written sorted by ``line_no`` within each file, so that reading
-    a sub-folder back restores the original order.
+    Rows are range-partitioned on ``(file, line_no)`` and sorted within each
+    partition, so every part file holds consecutive lines in order and a
+    very large source file is written by several tasks, not one.
     """
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.repartition("file")
+        lines.repartitionByRange(n, "file", "line_no")
         .sortWithinPartitions("file", "line_no")
         .select("file", "value")
         .write.mode("overwrite")
