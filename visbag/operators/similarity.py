@@ -169,25 +169,33 @@ def approx_pairs_within(
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
     r = float(max_distance)
-    vecs = rows.select(*id_cols, features, array_to_vector(features).alias("_v"))
+    m = min(BOUND_COMPONENTS, dim)
+    projected = with_pc_projection(rows.select(*id_cols, features), features, dim, m)
+    vecs = projected.select(*id_cols, features, "_pc", array_to_vector(features).alias("_v"))
     lsh = BucketedRandomProjectionLSH(
         inputCol="_v", outputCol="_h", bucketLength=bucket_length, numHashTables=tables, seed=seed
     ).fit(vecs)
     hashed = lsh.transform(vecs).select(
         *id_cols,
         features,
+        "_pc",
         F.floor(_projection(features, dim) / F.lit(r)).alias("_cell"),
         F.posexplode(F.transform("_h", lambda h: vector_to_array(h)[0])).alias("_t", "_b"),
     )
     key = ["_t", "_cell", "_b"]
-    left = hashed.select(*[F.col(c).alias(f"left_{c}") for c in id_cols], F.col(features).alias("_lf"), *key)
-    right = hashed.select(*[F.col(c).alias(f"right_{c}") for c in id_cols], F.col(features).alias("_rf"), *key)
+    left = hashed.select(
+        *[F.col(c).alias(f"left_{c}") for c in id_cols], F.col(features).alias("_lf"), F.col("_pc").alias("_lp"), *key
+    )
+    right = hashed.select(
+        *[F.col(c).alias(f"right_{c}") for c in id_cols], F.col(features).alias("_rf"), F.col("_pc").alias("_rp"), *key
+    )
     left = left.withColumn("_k", F.struct(*key))
     right = right.withColumn("_k", F.struct(*key))
     left, right = salted_keys(left.drop(*key), right.drop(*key), "_k")
     joined = left.join(right, ["_k", "_salt"])
     order = F.struct(*[F.col(f"left_{c}") for c in id_cols]) < F.struct(*[F.col(f"right_{c}") for c in id_cols])
-    cand = joined.where(order).select(
+    close = projected_gap("_lp", "_rp", m) <= F.lit(r * r * (1 + 1e-9) + 1e-9)
+    cand = joined.where(order & close).select(
         *[f"left_{c}" for c in id_cols], *[f"right_{c}" for c in id_cols], "_lf", "_rf"
     )
     ids = [f"left_{c}" for c in id_cols] + [f"right_{c}" for c in id_cols]
