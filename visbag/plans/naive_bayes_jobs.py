@@ -24,7 +24,7 @@ from visbag.operators.split import split_counts as count_sides
 from visbag.plans.text_jobs import READ_LABELED_VECTORS_SQL as _ROWS
 from visbag.plans.text_jobs import READ_VECTORS_SQL as _VECTORS
 from visbag.plans.text_jobs import labeled_rows, vector_rows
-from visbag.sources.tables import LABELED_HOLDOUT_PREFIX, LABELED_TRAIN_PREFIX
+from visbag.sources.tables import LABELED_HOLDOUT_PREFIX, LABELED_TRAIN_PREFIX, lines_with_prefix
 
 KEY = ["file", "line_no", "label"]
 
@@ -113,18 +113,22 @@ def naive_bayes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(spark, model, pred)
 
 
+def _train_and_holdout(spark: SparkSession, tables_dir: str):
+    """Rows of the training files and of the holdout files, from one parse."""
+    rows = labeled_rows(spark, tables_dir)
+    return lines_with_prefix(rows, LABELED_TRAIN_PREFIX), lines_with_prefix(rows, LABELED_HOLDOUT_PREFIX)
+
+
 def holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on all training files, score the holdout files, report accuracy."""
-    train = labeled_rows(spark, tables_dir, LABELED_TRAIN_PREFIX)
-    test = labeled_rows(spark, tables_dir, LABELED_HOLDOUT_PREFIX)
+    train, test = _train_and_holdout(spark, tables_dir)
     model = fit_model(train, DEFAULT_SMOOTHING)
     return _report(spark, model, model.predict(test, KEY))
 
 
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of the holdout rows by the model of all training files."""
-    train = labeled_rows(spark, tables_dir, LABELED_TRAIN_PREFIX)
-    test = labeled_rows(spark, tables_dir, LABELED_HOLDOUT_PREFIX)
+    train, test = _train_and_holdout(spark, tables_dir)
     return fit_model(train, DEFAULT_SMOOTHING).predict(test, KEY)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from visbag.operators import similarity as S
 from visbag.plans.text_jobs import READ_VECTORS_SQL as _VECTORS
 from visbag.plans.text_jobs import vector_rows
-from visbag.sources.tables import VECTOR_TEST_PREFIX, VECTOR_TRAIN_PREFIX
+from visbag.sources.tables import VECTOR_TEST_PREFIX, VECTOR_TRAIN_PREFIX, lines_with_prefix
 
 MAX_DISTANCE = 10.0
 TOP_K = 5
@@ -41,8 +41,9 @@ def approx_similar_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_images_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest training histograms of every held-out histogram."""
-    queries = vector_rows(spark, tables_dir, VECTOR_TEST_PREFIX)
-    candidates = vector_rows(spark, tables_dir, VECTOR_TRAIN_PREFIX)
+    rows = vector_rows(spark, tables_dir)
+    queries = lines_with_prefix(rows, VECTOR_TEST_PREFIX)
+    candidates = lines_with_prefix(rows, VECTOR_TRAIN_PREFIX)
     top = S.nearest_k(queries, candidates, TOP_K, ID)
     return top.select(
         "file",
