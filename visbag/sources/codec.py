@@ -25,7 +25,7 @@ _PNG_REPORTED = {0: 1, 2: 3, 3: 3, 4: 1, 6: 4}
 
 
 class DecodeError(ValueError):
-    pass
+    """The bytes are not a complete image in a supported format."""
 
 
 def sniff_format(content: bytes | None, length: int | None = None) -> str:
@@ -83,6 +83,8 @@ def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> np.ndarray:
 
 
 def decode_png(content: bytes, with_pixels: bool = True):
+    """Decode an 8-bit, non-interlaced PNG (grey, grey with alpha, palette,
+    RGB or RGBA) after checking every chunk's CRC."""
     pos = 8
     header = None
     palette = None
@@ -141,6 +143,7 @@ def decode_png(content: bytes, with_pixels: bool = True):
 
 
 def decode_bmp(content: bytes, with_pixels: bool = True):
+    """Decode an uncompressed 24-bit BMP, bottom-up or top-down."""
     if len(content) < 54:
         raise DecodeError("truncated BMP header")
     offset = struct.unpack("<I", content[10:14])[0]

@@ -38,6 +38,7 @@ _INF = float("inf")
 
 
 def trimmed(value: Column) -> Column:
+    """``value`` without leading and trailing spaces, tabs and line breaks."""
     return F.regexp_replace(value, _EDGE_SPACE, "")
 
 
