@@ -223,16 +223,23 @@ def keypoint_issues(keypoints: DataFrame, images: DataFrame) -> DataFrame:
 def validate_keypoints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Issues of stored keypoints (repeats, unknown images, bad descriptors,
     positions and scales). Pairs free of issues other than repetition are
-    written once each to a clean table; the others to a quarantine table."""
+    written once each to a clean table; the others to a quarantine table.
+
+    The per-pair check (one shuffle of the keypoint rows) is written once and
+    both tables and the returned issues are read from it.
+    """
     out = out_dir or new_work_dir(spark, "validate_keypoints")
     checked = keypoint_issues(_keypoints(spark, tables_dir), read_table(spark, tables_dir, "archive_images"))
     other = F.filter("issues", lambda i: i != "repeated")
-    flat = checked.select("image_id", "keypoint_id", "n_rows", "issues", other.alias("_other"), "kp.*")
+    checked.select("image_id", "keypoint_id", "n_rows", "issues", other.alias("_other"), "kp.*").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/pairs")
+    flat = spark.read.parquet(f"{out}/pairs")
     flat.where(F.size("_other") == 0).drop("issues", "_other", "n_rows").write.mode("overwrite").parquet(
         f"{out}/clean"
     )
     flat.where(F.size("_other") > 0).drop("_other").write.mode("overwrite").parquet(f"{out}/quarantine")
-    return checked.select("image_id", "keypoint_id", F.explode("issues").alias("issue"), "n_rows")
+    return flat.select("image_id", "keypoint_id", F.explode("issues").alias("issue"), "n_rows")
 
 
 # ---------------------------------------------------------------------------
