@@ -65,13 +65,21 @@ def unknown_class_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-empty files whose bytes equal another path's, grouped by SHA-256,
-    with the smallest path of each group marked as keeper."""
-    hashed = (
+    with the smallest path of each group marked as keeper.
+
+    File bytes are read and hashed once; the narrow ``(path, length,
+    hash)`` table is written and both the group counts and the per-path rows
+    are read from it.
+    """
+    out = new_work_dir(spark, "duplicate_image_files")
+    (
         _files(spark, tables_dir)
         .where(F.col("length") > 0)
         .select("path", "length", F.sha2("content", 256).alias("content_sha256"))
         .dropDuplicates(["path"])
+        .write.parquet(f"{out}/hashes")
     )
+    hashed = spark.read.parquet(f"{out}/hashes")
     groups = (
         hashed.groupBy("content_sha256", "length")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_paths"), F.min("path").alias("_keeper"))
