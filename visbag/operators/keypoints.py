@@ -29,20 +29,39 @@ KEYPOINT_FIELDS = [
 ]
 
 
-def extract_keypoints(images: DataFrame, key: str = "path") -> DataFrame:
+def extract_keypoints(images: DataFrame, key: str = "path", keep_empty: bool = False) -> DataFrame:
     """Keypoints of every image row ``(key, width, height, pixels)``, where
     ``pixels`` is the grey band row by row from the top.
 
     Output: ``key``, ``keypoint_id`` (0-based, in (y, x, scale, orientation)
     order), ``x``, ``y``, ``scale``, ``orientation`` and ``descriptor``
-    (128 values in 0..255).
+    (128 values in 0..255). With ``keep_empty``, an image without keypoints
+    still gives one row, with null keypoint fields, so that one pass lists
+    every image as well.
     """
-    schema = T.StructType([images.schema[key]] + KEYPOINT_FIELDS)
+    fields = KEYPOINT_FIELDS
+    if keep_empty:
+        fields = [T.StructField(f.name, f.dataType, True) for f in KEYPOINT_FIELDS]
+    schema = T.StructType([images.schema[key]] + fields)
+    def arrow_schema_for(key_type: pa.DataType) -> pa.Schema:
+        return pa.schema(
+            [
+                pa.field(key, key_type),
+                pa.field("keypoint_id", pa.int32(), keep_empty),
+                pa.field("x", pa.float32(), keep_empty),
+                pa.field("y", pa.float32(), keep_empty),
+                pa.field("scale", pa.float32(), keep_empty),
+                pa.field("orientation", pa.float32(), keep_empty),
+                pa.field("descriptor", pa.list_(pa.field("element", pa.int16(), False)), keep_empty),
+            ]
+        )
+
     desc_len = sift.DESC_WIDTH * sift.DESC_WIDTH * sift.DESC_BINS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(key)
+            arrow_schema = arrow_schema_for(keys.type)
             widths = batch.column("width").to_numpy(zero_copy_only=False)
             heights = batch.column("height").to_numpy(zero_copy_only=False)
             pixels = batch.column("pixels")
@@ -57,6 +76,12 @@ def extract_keypoints(images: DataFrame, key: str = "path") -> DataFrame:
                 x, y, s, o, d = sift.detect(grey.reshape(h, w))
                 n = len(x)
                 if n == 0:
+                    if keep_empty:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([keys[i].as_py()], type=keys.type)]
+                            + [pa.nulls(1, type=f.type) for f in list(arrow_schema)[1:]],
+                            schema=arrow_schema,
+                        )
                     continue
                 offsets = pa.array(np.arange(0, n * desc_len + 1, desc_len, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
@@ -67,19 +92,11 @@ def extract_keypoints(images: DataFrame, key: str = "path") -> DataFrame:
                         pa.array(y, pa.float32()),
                         pa.array(s, pa.float32()),
                         pa.array(o, pa.float32()),
-                        pa.ListArray.from_arrays(offsets, pa.array(d.reshape(-1).astype(np.int16))),
+                        pa.ListArray.from_arrays(offsets, pa.array(d.reshape(-1).astype(np.int16))).cast(
+                            arrow_schema.field("descriptor").type
+                        ),
                     ],
-                    schema=pa.schema(
-                        [
-                            pa.field(key, keys.type),
-                            pa.field("keypoint_id", pa.int32(), False),
-                            pa.field("x", pa.float32(), False),
-                            pa.field("y", pa.float32(), False),
-                            pa.field("scale", pa.float32(), False),
-                            pa.field("orientation", pa.float32(), False),
-                            pa.field("descriptor", pa.list_(pa.field("element", pa.int16(), False)), False),
-                        ]
-                    ),
+                    schema=arrow_schema,
                 )
 
     ship_package(images.sparkSession)

@@ -304,8 +304,12 @@ def featurize_images(
     written as labelled text lines.
     """
     out = out_dir or new_work_dir(spark, "featurize_images")
-    extract_keypoints(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/keypoints")
-    kp = spark.read.parquet(f"{out}/keypoints")
+    # One decode and extraction pass; images without keypoints keep a row.
+    K.extract_keypoints(I.grey_pixels(_files(spark, tables_dir)), keep_empty=True).write.mode("overwrite").parquet(
+        f"{out}/keypoints"
+    )
+    extracted = spark.read.parquet(f"{out}/keypoints")
+    kp = extracted.where(F.col("keypoint_id").isNotNull())
     if vocabulary is None:
         vocab = fit_vocab(kp.select("descriptor"), k=k)
         vocab.to_frame(spark).write.mode("overwrite").parquet(f"{out}/vocabulary")
@@ -315,9 +319,7 @@ def featurize_images(
     k = len(ids)
     words = H.assign_words(kp.withColumnRenamed("path", "image_id"), ids, cents)
     hist = H.image_histograms(words)
-    images = (
-        I.decode_images(_files(spark, tables_dir), ["path"]).where("decodable").select("path").distinct()
-    )
+    images = extracted.select("path").distinct()
     dense = H.dense_histograms(
         H.histograms_for_images(images.withColumnRenamed("path", "image_id"), hist), k
     ).withColumnRenamed("image_id", "path")
