@@ -340,8 +340,13 @@ def featurize_archive_sampled_vocabulary(spark: SparkSession, tables_dir: str, o
 def archive_naive_bayes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes (smoothing 115) on the archive's labelled histograms built
     with the published codebook: images of known classes split 60/40 by a
-    seeded hash of the image id; ``(n_train, n_test, n_correct, accuracy)``."""
-    rows = archive_features(spark, tables_dir).where(F.col("label") >= 0)
+    seeded hash of the image id; ``(n_train, n_test, n_correct, accuracy)``.
+
+    The labelled histograms (one word-assignment pass over the keypoints)
+    are written once and read by both the fit and the scoring."""
+    out = new_work_dir(spark, "archive_naive_bayes_report")
+    archive_features(spark, tables_dir).where(F.col("label") >= 0).write.parquet(f"{out}/histograms")
+    rows = spark.read.parquet(f"{out}/histograms")
     tagged = assign_split(
         rows.select("image_id", F.col("label").cast("double").alias("label"), "features"),
         "12345",
