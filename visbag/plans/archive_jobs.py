@@ -96,14 +96,15 @@ def cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vocabulary_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keypoints and images per codebook word, unused words included."""
     words = assign_visual_words(spark, tables_dir)
-    keypoints = words.groupBy("word_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_keypoints"))
-    # Distinct (word, image) pairs first, then a partial count per word: a
-    # word used by most images is not gathered into one distinct set.
-    images = (
-        words.select("word_id", "image_id").distinct().groupBy("word_id").agg(F.count(F.lit(1)).alias("n_images"))
+    # Keypoints per (word, image) first, with map-side partial counts; then
+    # per word the keypoints are the sum and the images the number of rows,
+    # so one pass serves both and no word gathers a distinct set of images.
+    per_image = words.groupBy("word_id", "image_id").agg(F.count(F.lit(1)).alias("n"))
+    usage = per_image.groupBy("word_id").agg(
+        F.sum("n").cast("bigint").alias("n_keypoints"), F.count(F.lit(1)).cast("bigint").alias("n_images")
     )
     book = read_table(spark, tables_dir, "codebook").select("word_id")
-    return book.join(keypoints, "word_id", "left").join(images, "word_id", "left").select(
+    return book.join(usage, "word_id", "left").select(
         "word_id",
         F.coalesce("n_keypoints", F.lit(0)).cast("bigint").alias("n_keypoints"),
         F.coalesce("n_images", F.lit(0)).cast("bigint").alias("n_images"),
