@@ -84,12 +84,20 @@ def dense_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.dense_histograms(word_histograms(spark, tables_dir), VOCABULARY_SIZE)
 
 
+# Exact fixed-point type for sums of squared distances: 26 integer digits
+# and 12 decimals, so the total does not depend on the order of addition.
+EXACT_SUM = "decimal(38,12)"
+
+
 def cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct keypoints and the sum of their squared distances to the nearest codebook word."""
+    """Distinct keypoints and the sum of their squared distances to the
+    nearest codebook word. The sum is taken in fixed point, so it is the
+    same however the keypoints are partitioned."""
     words = assign_visual_words(spark, tables_dir)
+    squared = (F.col("distance") * F.col("distance")).cast(EXACT_SUM)
     return words.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_keypoints"),
-        F.coalesce(F.sum(F.col("distance") * F.col("distance")), F.lit(0.0)).alias("wssse"),
+        F.coalesce(F.sum(squared).cast("double"), F.lit(0.0)).alias("wssse"),
     )
 
 
@@ -464,7 +472,9 @@ GROUP BY a.image_id
 """
 
 CLUSTER_COST_SQL = _NEAREST_WORDS_SQL + """
-SELECT count(*) AS n_keypoints, coalesce(sum(distance * distance), 0.0) AS wssse FROM words
+SELECT count(*) AS n_keypoints,
+       coalesce(CAST(sum(CAST(distance * distance AS DECIMAL(38, 12))) AS DOUBLE), 0.0) AS wssse
+FROM words
 """
 
 VOCABULARY_USAGE_SQL = _NEAREST_WORDS_SQL + """
