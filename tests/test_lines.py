@@ -131,3 +131,21 @@ def test_text_folder_readers_number_lines_and_handle_errors(spark, scratch):
     with pytest.raises((PySparkException, Py4JJavaError)):
         L.read_labeled_text(spark, f"{folder}/a/train-1.txt", dim=3, on_error="fail").collect()
     assert [r["features"] for r in L.read_vector_text(spark, f"{folder}/a/vec.txt", dim=3, on_error="fail").orderBy("line_no").collect()] == [[1.0, 2.0, 3.0], [4.0, 5.0, 6.0]]
+
+
+def test_large_source_file_is_split_into_ordered_parts(spark, scratch):
+    import glob
+    import os
+
+    rows = spark.createDataFrame(
+        [("histograms/train-big.txt", i, f"{i} 0 0") for i in range(1, 401)], SCHEMA
+    ).repartition(7)
+    L.write_lines(rows, f"{scratch}/out")
+    parts = sorted(glob.glob(f"{scratch}/out/*/part-*.txt"))
+    assert len(parts) > 1
+    lines = []
+    for part in parts:
+        with open(part) as fh:
+            lines.extend(line.rstrip("\n") for line in fh)
+    assert lines == [f"{i} 0 0" for i in range(1, 401)]
+    assert all(os.path.getsize(p) > 0 for p in parts)
