@@ -31,7 +31,7 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
         for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
             exact_rank = int(np.ceil(q * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
-            assert ranks and min(abs(k - exact_rank) for k in ranks) <= max(0.01 * n, 0) + 0
+            assert ranks and min(abs(k - exact_rank) for k in ranks) <= 0.01 * n
 
 
 def test_approx_distinct_within_five_percent(spark, sf001):
