@@ -76,3 +76,14 @@ def test_nearest_k_matches_brute_force(spark, n_candidates, hot_rows, monkeypatc
         mine = sorted(rows[q])
         assert [c for _, c, _ in mine] == order
         assert [rank for rank, _, _ in mine] == list(range(1, len(order) + 1))
+
+
+def test_pairs_between_two_tables(spark):
+    x = _data(seed=4)
+    left, right = x[:60], x[50:]
+    got = S.pairs_between(_frame(spark, left, "a"), _frame(spark, right, "b"), 6.0, ["file", "line_no"], dim=x.shape[1])
+    pairs = {(r["left_line_no"], r["right_line_no"]): r["distance"] for r in got.collect()}
+    d = _dist(left, right)
+    want = {(i, j): d[i, j] for i in range(len(left)) for j in range(len(right)) if d[i, j] <= 6.0}
+    assert set(pairs) == set(want) and len(want) > 0
+    assert all(pairs[k] == pytest.approx(v) for k, v in want.items())

@@ -6,7 +6,7 @@ all-ones direction (its total count over ``sqrt(dim)``), which is where
 histograms of different images differ most, and cutting that line into cells
 of width ``w`` turns a distance search into an equi-join on cell numbers:
 
-* ``pairs_within``: exact range join. With ``w = r``, two rows within ``r``
+* ``pairs_between`` / ``pairs_within``: exact range join. With ``w = r``, two rows within ``r``
   lie in the same or adjacent cells, so each row meets the rows of three
   cells; the exact distance then filters the candidates.
 * ``approx_pairs_within``: one cell per row, AND-ed with a random-projection
@@ -112,28 +112,41 @@ def salted_keys(left: DataFrame, right: DataFrame, key: str, hot_rows: int | Non
     return apply_salts(left, right, key, hot_key_salts(left, key, hot_rows))
 
 
-def pairs_within(rows: DataFrame, max_distance: float, id_cols: list[str], features: str = "features", dim: int = 200) -> DataFrame:
-    """Every ordered pair (a, b), a = b included, with ``||a - b|| <= max_distance``.
+def pairs_between(
+    left_rows: DataFrame,
+    right_rows: DataFrame,
+    max_distance: float,
+    id_cols: list[str],
+    features: str = "features",
+    dim: int = 200,
+) -> DataFrame:
+    """Every pair (a from ``left_rows``, b from ``right_rows``) with
+    ``||a - b|| <= max_distance``.
 
     Output: ``left_<id>``, ``right_<id>`` for each id column and ``distance``.
+    Principal components are fitted on the left rows and applied to both.
     """
     r = float(max_distance)
     m = min(BOUND_COMPONENTS, dim)
-    base = with_pc_projection(rows.select(*id_cols, features), features, dim, m).select(
-        *id_cols,
-        features,
-        "_pc",
-        F.floor(_projection(features, dim) / F.lit(r)).alias("_cell"),
-        _norm(features).alias("_norm"),
-    )
-    left = base.select(
+    basis = fit_pc_basis(left_rows.select(features), features, dim, m)
+
+    def prepared(rows: DataFrame) -> DataFrame:
+        return project_pc(basis, rows.select(*id_cols, features), features).select(
+            *id_cols,
+            features,
+            "_pc",
+            F.floor(_projection(features, dim) / F.lit(r)).alias("_cell"),
+            _norm(features).alias("_norm"),
+        )
+
+    left = prepared(left_rows).select(
         *[F.col(c).alias(f"left_{c}") for c in id_cols],
         F.col(features).alias("_lf"),
         "_cell",
         F.col("_norm").alias("_ln"),
         F.col("_pc").alias("_lp"),
     )
-    right = base.select(
+    right = prepared(right_rows).select(
         *[F.col(c).alias(f"right_{c}") for c in id_cols],
         F.col(features).alias("_rf"),
         F.explode(F.array(F.col("_cell") - 1, F.col("_cell"), F.col("_cell") + 1)).alias("_cell"),
@@ -153,6 +166,12 @@ def pairs_within(rows: DataFrame, max_distance: float, id_cols: list[str], featu
     )
 
 
+def pairs_within(rows: DataFrame, max_distance: float, id_cols: list[str], features: str = "features", dim: int = 200) -> DataFrame:
+    """Every ordered pair (a, b) of ``rows``, a = b included, with
+    ``||a - b|| <= max_distance``: ``pairs_between`` of the rows with themselves."""
+    return pairs_between(rows, rows, max_distance, id_cols, features, dim)
+
+
 def approx_pairs_within(
     rows: DataFrame,
     max_distance: float,
