@@ -55,3 +55,30 @@ def test_textures_are_told_apart(spark, scratch):
     pred = model.predict(tagged.where("split = 'test'"), ["label"])
     acc = pred.select(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     assert acc > 0.6
+
+
+def test_featurize_with_a_given_vocabulary(spark, scratch):
+    t = datetime.datetime(2026, 2, 1)
+    rows = []
+    for kind, folder in enumerate(["stripes", "checks"]):
+        for i in range(3):
+            content = bytearray(png_bytes(_texture(kind, 7 * kind + i)))
+            rows.append((f"file:/land/landing/b0/{folder}/img_{i}.png", t, t, len(content), content))
+    flat = bytearray(png_bytes(np.full((40, 40), 128, np.uint8)))
+    rows.append(("file:/land/landing/b0/checks/flat.png", t, t, len(flat), flat))
+    spark.createDataFrame(rows, FILES).write.parquet(f"{scratch}/tables/image_files.parquet")
+    spark.createDataFrame([("checks", 0), ("stripes", 1)], "class_name string, position int").write.parquet(
+        f"{scratch}/tables/class_names.parquet"
+    )
+    rng = np.random.default_rng(0)
+    vocab = spark.createDataFrame(
+        [(w, [float(v) for v in rng.uniform(0, 60, 128)]) for w in range(3)], "word_id int, centroid array<double>"
+    )
+    hist = {"/".join(r["path"].rsplit("/", 2)[1:]): r for r in landing_jobs.featurize_images(
+        spark, f"{scratch}/tables", f"{scratch}/out", vocabulary=vocab
+    ).collect()}
+    assert len(hist) == 7 and all(len(r["features"]) == 3 for r in hist.values())
+    assert hist["checks/flat.png"]["features"] == [0.0, 0.0, 0.0]
+    kp = spark.read.parquet(f"{scratch}/out/keypoints").where("keypoint_id is not null")
+    counts = {"/".join(r["path"].rsplit("/", 2)[1:]): r["count"] for r in kp.groupBy("path").count().collect()}
+    assert all(sum(hist[name]["features"]) == n for name, n in counts.items())
