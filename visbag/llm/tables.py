@@ -1,0 +1,74 @@
+"""Work tables, distributed ranking and connected components.
+
+Side tables go below ``spark.checkpoint.dir``, so a lost executor costs a
+re-read and never a recomputation of the steps before.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from visbag.session import new_work_dir
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rank_in_groups(df: DataFrame, groups: list[str], order: list[str], name: str = "rank") -> DataFrame:
+    """Add the 0-based position of each row within its group, for groups of
+    any size.
+
+    Rows are range-partitioned on (groups, order), so a group that holds a
+    third of the table is spread over many tasks; each task numbers its own
+    rows and the small per-task counts give the offsets.
+    """
+    keys = [*groups, *order]
+    placed = saved(
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id()),
+        "rank",
+    ).withColumn("_task", F.shiftright("_row", 33))
+    blocks = placed.groupBy(*groups, "_task").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    b = blocks.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_task").alias("_t"), "_first", "_before")
+    same: Column = placed["_task"] == b["_t"]
+    for i, g in enumerate(groups):
+        same = same & placed[g].eqNullSafe(b[f"_g{i}"])
+    rank = (F.col("_row") - F.col("_first") + F.col("_before")).alias(name)
+    return placed.join(b, same).select(*df.columns, rank)
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` for every node of ``links``; the component is its
+    smallest node.
+
+    Alternating star contraction: every node links its larger neighbours to
+    the smallest node around it, then its smaller ones, until nothing moves.
+    The number of passes grows with the logarithm of the longest path.
+    """
+    edges = saved(links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u <> v").distinct(), "links")
+    before = None
+    while True:
+        both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = large.where("u <> v").distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").select(F.explode(F.array(F.struct(F.col("u").alias("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+        edges = saved(small.select("e.*").where("u <> v").distinct(), "links")
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` of ``folder``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
