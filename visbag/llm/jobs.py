@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visbag.llm import exact_dedup, mixing, near_dedup, sharding
+from visbag.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, sharding
 from visbag.llm.tables import saved, table
 
 
@@ -50,3 +50,19 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, its group of near copies (4-word shingles, 0.85)."""
     like = near_dedup.Likeness(words=4, num=85, den=100)
     return near_dedup.near_copies(table(spark, tables_dir, "documents"), like)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learnt from four fifths of the labelled ones."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    aside = language_id.held_out(5, 0)
+    model = language_id.fit_language_model(docs.where(~aside))
+    named = language_id.identify_languages(docs.drop("lang"), model)
+    return named.select(
+        "doc_id", aside.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_ambiguous").alias("ambiguous")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item."""
+    return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from visbag.operators.partitioning import spread
 from visbag.session import new_work_dir
+from visbag.sources.tables import read_table
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -70,5 +72,6 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Table ``name`` of ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Table ``name`` of ``folder``; a small one stored as a single piece is
+    spread over the cluster."""
+    return spread(read_table(spark, folder, name))
