@@ -4,7 +4,8 @@ Every shingle flips one bit of a document's sketch, so two sketches differ in
 at most as many bits as their shingle sets do. Sets of known sizes that are
 similar enough differ in at most D shingles: with more than D blocks in the
 sketch, one block is equal in both. Documents are joined on equal blocks and
-the pairs are verified on their shingle sets, so no link is lost.
+the pairs are verified, first on compact whole sketches and then on their
+shingle sets, so no link is lost.
 """
 
 from __future__ import annotations
@@ -19,14 +20,19 @@ from pyspark.sql import functions as F
 
 from visbag.llm.bytewise import mix, shingle_sets, text_blocks
 from visbag.llm.tables import connected_components, saved
+from visbag.operators.joins import broadcast_if_small
 from visbag.session import ship_package
 
 BLOCK_BITS = 1024
-SEEDS = 6
+# Sketches in the order of trying: with all shingles or only those that are not
+# frequent, and how many blocks for each shingle in which linked sets may differ.
+TIERS = [(False, 1), (False, 3), (True, 1), (True, 3), (True, 4), (True, 5)]
+# Shingles are frequent by this many of about SAMPLE documents.
+SAMPLE, FREQUENT = 20_000, 8
 # A group of documents that share a block is settled at once when at most this
-# many of them lie outside its largest component; otherwise one document is
-# compared with the others and the rest waits for the next pass.
-FEW = 8
+# many of them lie outside its largest component; otherwise all are compared with
+# one of them and then joined on how they differ from it.
+FEW = 32
 
 
 @dataclass(frozen=True)
@@ -52,170 +58,246 @@ class Likeness:
 _ZOBRIST = mix(np.arange(1, BLOCK_BITS + 1, dtype=np.uint64), 77)
 
 
-def sketch_blocks(doc: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, like: Likeness) -> tuple[np.ndarray, np.ndarray]:
+def sketch_blocks(
+    doc: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, like: Likeness, frequent: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """``(document, key)`` of the sketch blocks of shingle sets.
 
     A set is sketched for its own band and for the one below, where it may be
-    the larger partner. Blocks without a set bit say nothing and are left out;
-    there are spare blocks for them, and a set that has more of them than spare
-    ones is sketched again under another seed (as is any partner that it could
-    only meet in such blocks).
+    the larger partner. Blocks without a set bit say nothing and are left out,
+    so a sketch serves when more than D of its blocks have one: some such block
+    is then equal in any linked set. ``frequent`` shingles (sorted) are left out
+    at first, as blocks made of them alone join documents with nothing else in
+    common. A set whose sketch does not serve gets the next one of ``TIERS``
+    too, as does any partner that it could only meet there.
     """
     edges = like.band_edges(int(sizes.max(initial=1)))
     band = np.searchsorted(edges, sizes, "right") - 1
-    found_doc, found_key = [], []
+    rare = np.ones(len(doc), bool)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, shingle), len(frequent) - 1)
+        rare = frequent[at] != shingle
+    found_doc, found_key = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for lower in (0, 1):
         scheme = band - lower
         differ = np.where((scheme >= 0) & (sizes > 0), like.most_different(edges[np.clip(scheme, 0, None) + 1] - 1), 0)
-        spare = 2 + differ // 20
-        blocks = np.where(differ > 0, differ + 1 + spare, 0)
-        for seed in range(SEEDS):
-            use = blocks[doc] > 0
-            if not use.any():
-                break
-            d, h = doc[use], mix(shingle[use].astype(np.uint64), 10 + seed)
+        open_ = differ > 0
+        for tier, (whole, times) in enumerate(TIERS):
+            blocks = np.where(open_, times * differ + 3 + differ // 20, 0)
+            use = open_[doc] if whole else open_[doc] & rare
+            d, h = doc[use], mix(shingle[use].astype(np.uint64), 10 + tier)
             first = np.cumsum(blocks) - blocks
             at = first[d] + ((h >> np.uint64(20)) % blocks[d].astype(np.uint64)).astype(np.int64)
             bits = np.sort(at * BLOCK_BITS + (h & np.uint64(BLOCK_BITS - 1)).astype(np.int64))
-            at = bits // BLOCK_BITS
-            opens = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-            value = np.bitwise_xor.reduceat(_ZOBRIST[bits % BLOCK_BITS], opens)
-            at = at[opens][value != 0]
-            value = value[value != 0]
-            owner = np.searchsorted(first + blocks, at, "right")
-            place = (at - first[owner]).astype(np.uint64)
-            key = mix(value ^ mix(place + (scheme[owner].astype(np.uint64) << np.uint64(32)), seed))
-            bare = blocks - np.bincount(owner, minlength=len(sizes))
-            found_doc.append(owner)
-            found_key.append(key)
-            again = (blocks > 0) & (bare > spare)
-            if seed == SEEDS - 1 and again.any():  # meet in the empty blocks after all
-                late = np.flatnonzero(again)
-                found_doc.append(late)
-                found_key.append(mix(scheme[late].astype(np.uint64), 99))
-            blocks = np.where(again, blocks, 0)
-    if not found_doc:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    owner, key = np.concatenate(found_doc), np.concatenate(found_key).view(np.int64)
-    order = np.argsort(owner, kind="stable")
-    return owner[order], key[order]
-
-
-def _lists(owner: np.ndarray, values: np.ndarray, rows: int) -> pa.Array:
-    ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=rows))].astype(np.int32)
+            if len(bits):
+                at = bits // BLOCK_BITS
+                opens = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+                value = np.bitwise_xor.reduceat(_ZOBRIST[bits % BLOCK_BITS], opens)
+                at, value = at[opens][value != 0], value[value != 0]
+                owner = np.searchsorted(first + blocks, at, "right")
+                place = (at - first[owner]).astype(np.uint64)
+                found_doc.append(owner)
+                found_key.append(mix(value ^ mix(place + (scheme[owner].astype(np.uint64) << np.uint64(32)), tier)))
+                open_ = open_ & (np.bincount(owner, minlength=len(sizes)) <= differ)
+            if not open_.any():
+                break
+        late = np.flatnonzero(open_)  # none of the sketches served: these meet by their band
+        found_doc.append(late)
+        found_key.append(mix(scheme[late].astype(np.uint64), 99))
+    return np.concatenate(found_doc), np.concatenate(found_key).view(np.int64)
+
+
+def whole_sketches(doc: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, scheme: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(words per document, words)``: one parity bit sketch per set, two bits
+    to a shingle of the largest set that its scheme compares."""
+    words = np.where((sizes > 0) & (scheme >= 0), (2 * edges[np.clip(scheme, 0, None) + 1] + 63) // 64, 0)
+    use = words[doc] > 0
+    first = np.cumsum(words) - words
+    bit = mix(shingle[use].astype(np.uint64), 55) % (words[doc[use]].astype(np.uint64) * np.uint64(64))
+    odd = np.bincount(first[doc[use]] * 64 + bit.astype(np.int64), minlength=int(words.sum()) * 64) & 1
+    return words, np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _lists(counts: np.ndarray, values: np.ndarray) -> pa.Array:
+    ends = np.r_[0, np.cumsum(counts)].astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int64()))
 
 
-def _sketcher(like: Likeness) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _marks(doc: np.ndarray, shingle: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit name of each shingle set, 0 for the empty one."""
+    sums = np.r_[np.uint64(0), np.cumsum(mix(shingle.astype(np.uint64), 1), dtype=np.uint64)]
+    ends = np.cumsum(sizes)
+    return np.where(sizes > 0, mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64), 2), np.uint64(0)).view(np.int64)
+
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _describe(like: Likeness) -> Callable[[Batches], Batches]:
+    """id and text to one row per document: set size, name and whole sketches."""
+
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for row, data, offsets in text_blocks(batch.column(1)):
                 n = len(offsets) - 1
                 doc, shingle = shingle_sets(data, offsets, like.words)
                 sizes = np.bincount(doc, minlength=n)
-                marks = []
-                for salt in (1, 2):
-                    sums = np.r_[np.uint64(0), np.cumsum(mix(shingle.astype(np.uint64), salt), dtype=np.uint64)]
-                    ends = np.cumsum(sizes)
-                    marks.append((sums[ends] - sums[ends - sizes]).view(np.int64))
+                edges = like.band_edges(int(sizes.max(initial=1)))
+                band = np.searchsorted(edges, sizes, "right") - 1
+                sketches = [_lists(*whole_sketches(doc, shingle, sizes, band - lower, edges)) for lower in (0, 1)]
+                columns = [pa.array(sizes, pa.int64()), pa.array(_marks(doc, shingle, sizes)), pa.array(band, pa.int64()), *sketches]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(row, n),
-                        pa.array(sizes, pa.int64()),
-                        pa.array(marks[0]),
-                        pa.array(marks[1]),
-                        _lists(*sketch_blocks(doc, shingle, sizes, like), n),
-                    ],
-                    names=["id", "n_shingles", "mark1", "mark2", "blocks"],
+                    [batch.column(0).slice(row, n), *columns], names=["id", "n_shingles", "mark", "band", "own", "lower"]
                 )
 
     return run
 
 
-def _setter(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequent_shingles(docs: DataFrame, rows: int, like: Likeness) -> np.ndarray:
+    """Shingles of many documents, from a sample of about ``SAMPLE`` of them, so
+    the list stays within a few MB. Which ones it has decides only how fast the
+    join is, not what it finds."""
+    some = docs.where(F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1 << 20)) < SAMPLE * (1 << 20) // max(rows, SAMPLE))
+    sets = some.select(F.lit(0).cast("long").alias("mark"), "text").mapInArrow(_emit_sets(like.words), "mark long, shingles array<long>")
+    counts = sets.select(F.explode("shingles").alias("s")).groupBy("s").count().where(F.col("count") >= FREQUENT)
+    return np.sort(np.array([r[0] for r in counts.select("s").collect()], np.int64))
+
+
+def _emit_blocks(like: Likeness, frequent: np.ndarray) -> Callable[[Batches], Batches]:
+    """text to one row per sketch block: its key and the name of the set."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column(0)):
+                doc, shingle = shingle_sets(data, offsets, like.words)
+                sizes = np.bincount(doc, minlength=len(offsets) - 1)
+                owner, key = sketch_blocks(doc, shingle, sizes, like, frequent)
+                mark = _marks(doc, shingle, sizes)[owner]
+                yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(mark, pa.int64())], names=["key", "mark"])
+
+    return run
+
+
+def _emit_sets(words: int) -> Callable[[Batches], Batches]:
+    """mark and text to mark and shingle set."""
+
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for row, data, offsets in text_blocks(batch.column(1)):
                 n = len(offsets) - 1
+                doc, shingle = shingle_sets(data, offsets, words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, n), _lists(*shingle_sets(data, offsets, words), n)], names=["id", "shingles"]
+                    [batch.column(0).slice(row, n), _lists(np.bincount(doc, minlength=n), shingle)], names=["mark", "shingles"]
                 )
 
     return run
 
 
-def _links(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
-    """The pairs ``(a, b)`` whose shingle sets are similar enough."""
-    a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-    b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-    small, large = F.least(F.size("sa"), F.size("sb")), F.greatest(F.size("sa"), F.size("sb"))
-    both = F.size(F.array_intersect("sa", "sb"))
+def _possible(pairs: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs that their sizes and whole sketches do not rule out: sketches
+    differ in at most as many bits as the sets do in shingles."""
+    sides = [known.select(*[F.col(c).alias(f"{c}_{s}") for c in ("mark", "n_shingles", "band", "own", "lower")]) for s in "ab"]
+    n_a, n_b = F.col("n_shingles_a"), F.col("n_shingles_b")
+    sketch = lambda s, other: F.when(F.col(f"band_{s}") > F.col(f"band_{other}"), F.col(f"lower_{s}")).otherwise(F.col(f"own_{s}"))
+    differ = F.aggregate(F.zip_with(sketch("a", "b"), sketch("b", "a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, n: t + n)
     return (
-        pairs.join(a, "a")
-        .join(b, "b")
-        .where(like.den * small >= like.num * large)
-        .where(like.den * both >= like.num * (F.size("sa") + F.size("sb") - both))
+        pairs.join(sides[0], F.col("a") == F.col("mark_a"))
+        .join(sides[1], F.col("b") == F.col("mark_b"))
+        .where(like.den * F.least(n_a, n_b) >= like.num * F.greatest(n_a, n_b))
+        .where((like.den + like.num) * differ <= (like.den - like.num) * (n_a + n_b))
         .select("a", "b")
     )
 
 
-def _components(docs: DataFrame, reps: DataFrame, like: Likeness) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
+    """The pairs ``(a, b)`` whose shingle sets are similar enough."""
+    a = sets.select(F.col("mark").alias("a"), F.col("shingles").alias("sa"))
+    b = sets.select(F.col("mark").alias("b"), F.col("shingles").alias("sb"))
+    both = F.size(F.array_intersect("sa", "sb"))
+    linked = like.den * both >= like.num * (F.size("sa") + F.size("sb") - both)
+    return pairs.join(a, "a").join(b, "b").where(linked).select("a", "b")
+
+
+def _components(docs: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
     """``(node, component)`` of the distinct sets that have links."""
     spark = docs.sparkSession
-    rows = reps.select("id", F.explode("blocks").alias("key")).repartition("key")
+    frequent = _frequent_shingles(docs, known.count(), like)
+    rows = docs.where("id is not null").select("text").mapInArrow(_emit_blocks(like, frequent), "key long, mark long").repartition("key").distinct()
     # Near copies share most of their blocks; one block stands for all that
     # exactly the same documents share.
-    same = rows.groupBy("key").agg(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("id", F.lit(s))).alias(f"x{s}") for s in (1, 2)])
+    same = rows.groupBy("key").agg(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("mark", F.lit(s))).alias(f"x{s}") for s in (1, 2)])
     one = same.where("n > 1").groupBy("n", "x1", "x2").agg(F.min("key").alias("key")).select("key")
-    members = saved(rows.join(one, "key"), "members")
-    named = members.select("id").distinct()
-    texts = docs.select(F.col("id"), F.col("text")).join(named, "id", "left_semi")
-    sets = saved(texts.mapInArrow(_setter(like.words), "id long, shingles array<long>").dropDuplicates(["id"]), "shingles")
-    links = None
+    members = saved(rows.join(one, "key").join(known.select("mark", "n_shingles"), "mark"), "members")
+    sets = links = None
     components = spark.createDataFrame([], "node long, component long")
     while not members.isEmpty():
-        now = members.join(components, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("c"))
-        now = saved(now, "members")
-        parts = now.groupBy("key", "c").agg(F.count("*").alias("n"), F.min("id").alias("least"))
-        groups = parts.groupBy("key").agg(
-            F.sum("n").alias("all"), F.max(F.struct("n", "c", "least")).alias("top"), F.count("*").alias("parts")
-        )
-        groups = saved(
-            groups.where("parts > 1").select("key", (F.col("all") - F.col("top.n") <= FEW).alias("few"), F.col("top.c").alias("top"), F.col("top.least").alias("pivot")),
-            "groups",
-        )
-        outside = now.join(groups, "key").where("c <> top")
-        late = outside.where("few").select("key", F.col("id").alias("x"), F.col("c").alias("cx"))
-        tried = outside.where("not few").select(F.col("id").alias("x"), F.col("pivot").alias("y"))
-        pairs = now.join(late, "key").where("c <> cx").select("x", F.col("id").alias("y")).union(tried)
+        now = members.join(components, F.col("mark") == F.col("node"), "left")
+        now = saved(now.select("key", "mark", "n_shingles", F.coalesce("component", "mark").alias("c")), "members")
+        parts = now.groupBy("key", "c").agg(F.count("*").alias("n"), F.max(F.struct("n_shingles", "mark", "c")).alias("largest"))
+        groups = parts.groupBy("key").agg(F.sum("n").alias("all"), F.max(F.struct("n", "c")).alias("top"), F.max("largest").alias("pivot"), F.count("*").alias("parts"))
+        few = (F.col("all") - F.col("top.n") <= FEW).alias("few")
+        groups = saved(groups.where("parts > 1").select("key", few, F.col("top.c").alias("top"), F.col("pivot.mark").alias("pivot"), F.col("pivot.c").alias("cp")), "groups")
+        late = now.join(groups.where("few"), "key").where("c <> top").select("key", F.col("mark").alias("x"), F.col("c").alias("cx"))
+        large = now.join(groups.where("not few"), "key")
+        pairs = now.join(late, "key").where("c <> cx").select("x", F.col("mark").alias("y"))
+        pairs = pairs.union(large.where("c <> cp").select("mark", "pivot"))
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        pairs = saved(_possible(pairs, known, like), "pairs")
+        around = saved(large.select("pivot", "mark").distinct(), "members")
+        if sets is None:
+            open_ = pairs.select(F.explode(F.array("a", "b")).alias("mark")).union(around.select("mark")).distinct()
+            wanted = saved(known.join(open_, "mark", "left_semi").select("mark", F.col("rep").alias("id")), "wanted")
+            texts = docs.join(broadcast_if_small(wanted), "id").select("mark", "text")
+            sets = saved(texts.mapInArrow(_emit_sets(like.words), "mark long, shingles array<long>").dropDuplicates(["mark"]), "shingles")
         new = saved(_links(pairs, sets, like), "links")
         links = new if links is None else links.union(new)
         components = connected_components(links)
-        # Those compared with all others of their group leave it.
-        members = now.join(groups.where("not few"), "key").where("id <> pivot").select("key", "id")
+        members = saved(_regroup(around, components, sets, like), "members")
     return components
 
 
+def _regroup(around: DataFrame, components: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
+    """Smaller groups for the members of large ones.
+
+    All were compared with the largest set of their group, the pivot. Take how
+    each differs from it: two members that are linked with each other, but not
+    both with the pivot, differ from it by some of the same shingles. In an
+    order that puts shingles outside the pivot first, they share one of the
+    first D + 1. So members are joined on those and no link is lost. Groups that
+    have become one component are done.
+    """
+    named = around.join(components, F.col("mark") == F.col("node"), "left").select("pivot", "mark", F.coalesce("component", "mark").alias("c"))
+    split = named.groupBy("pivot").agg(F.min("c").alias("first"), F.max("c").alias("last")).where("first <> last").select("pivot")
+    p = sets.select(F.col("mark").alias("pivot"), F.col("shingles").alias("sp"))
+    both = around.join(split, "pivot").join(sets, "mark").join(p, "pivot")
+    most = F.floor((like.den - like.num) * (F.size("shingles") + F.size("sp")) / (like.den + like.num)).cast("int")
+    differ = F.concat(F.array_sort(F.array_except("shingles", "sp")), F.array_sort(F.array_except("sp", "shingles")))
+    element = F.explode(F.slice(differ, 1, most + 1))
+    rows = both.select("pivot", "mark", F.size("shingles").cast("long").alias("n_shingles"), element.alias("e"))
+    return rows.select(F.xxhash64("pivot", "e").alias("key"), "mark", "n_shingles").distinct()
+
+
 def near_copies(docs: DataFrame, like: Likeness = Likeness(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` (distinct) and
     ``component_id``, the smallest id that links lead to.
 
     Documents without words (null, empty, blank) have no shingles and are
-    linked with nothing. Equal sets are compared once. Rows that repeat an id
-    are compared as they are. Ids are integers; a null id has a null component.
-    An empty table gives an empty table.
+    linked with nothing. Equal sets are compared once. Ids are integers and
+    name one text each; a row with a null id is linked with nothing and has a
+    null component. An empty table gives an empty table.
     """
     ship_package(docs.sparkSession)
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = saved(
-        named.mapInArrow(_sketcher(like), "id long, n_shingles long, mark1 long, mark2 long, blocks array<long>"), "sketches"
-    )
-    mark = ["n_shingles", "mark1", "mark2"]
-    equal = saved(sketches.where("n_shingles > 0 and id is not null").groupBy(*mark).agg(F.min("id").alias("rep")), "sets")
-    reps = sketches.join(equal.withColumnRenamed("rep", "id"), [*mark, "id"]).dropDuplicates(mark)
-    found = _components(named, reps, like)
-    least = equal.join(found, F.col("rep") == F.col("node"), "left").select(*mark, F.coalesce("component", "rep").alias("component_id"))
-    return sketches.join(least, mark, "left").select(
+    schema = "id long, n_shingles long, mark long, band long, own array<long>, lower array<long>"
+    described = saved(named.mapInArrow(_describe(like), schema), "sketches")
+    linkable = described.where("n_shingles > 0 and id is not null")
+    reps = linkable.groupBy("mark").agg(F.min("id").alias("rep"))
+    known = linkable.join(reps.withColumnRenamed("mark", "m"), (F.col("mark") == F.col("m")) & (F.col("id") == F.col("rep"))).drop("m", "id")
+    known = saved(known.dropDuplicates(["mark"]), "sets")
+    found = _components(named, known, like)
+    sets = known.select("mark", "rep").join(found, F.col("mark") == F.col("node"), "left").select("mark", "rep", F.coalesce("component", "mark").alias("c"))
+    least = sets.groupBy("c").agg(F.min("rep").alias("component_id"))
+    named_sets = saved(sets.join(least, "c").select("mark", "component_id"), "components")
+    return described.join(named_sets, "mark", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")
     )
