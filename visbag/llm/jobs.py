@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visbag.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, sharding
+from visbag.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, sharding, warc
 from visbag.llm.tables import saved, table
+from visbag.session import new_work_dir
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +67,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item."""
     return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from packaged web archives."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return warc.archive_pages(spark, pages, new_work_dir(spark, "archives")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
