@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visbag.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, sharding, warc
+from visbag.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, quality, sharding, warc
 from visbag.llm.tables import saved, table
 from visbag.session import new_work_dir
 
@@ -75,3 +75,14 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.archive_pages(spark, pages, new_work_dir(spark, "archives")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, learnt from two thirds of the labelled ones."""
+    stats = saved(quality.text_statistics(table(spark, tables_dir, "documents")), "statistics")
+    labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    aside = language_id.held_out(3, 1)
+    model = quality.fit_rules(stats.where(~aside).join(labels, "doc_id"))
+    return stats.select("doc_id", aside.alias("held_out"), model.score(F.col("stats")).alias("score")).withColumn(
+        "predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0)
+    )
