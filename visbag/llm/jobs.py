@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visbag.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, private_data, quality, sharding, warc
+from visbag.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, private_data, quality, repeats, sharding, warc
 from visbag.llm.tables import saved, table
 from visbag.session import new_work_dir
 
@@ -92,3 +92,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document has e-mail and IP addresses, cards and phone numbers."""
     found = private_data.find_private_data(table(spark, tables_dir, "documents"))
     return found.select("doc_id", *[f"n_{k}" for k in private_data.KINDS], F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without repeated strings of 200 bytes."""
+    return repeats.remove_repeats(table(spark, tables_dir, "documents")).drop("kept")
