@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +30,11 @@ BLOCK_BITS = 1024
 TIERS = [(False, 1), (False, 3), (True, 1), (True, 3), (True, 4), (True, 5)]
 # Shingles are frequent by this many of about SAMPLE documents.
 SAMPLE, FREQUENT = 20_000, 8
-# A group of documents that share a block is settled at once when at most this
-# many of them lie outside its largest component; otherwise all are compared with
-# one of them and then joined on how they differ from it.
-FEW = 32
+# Up to this many documents that share a block are compared in pairs at once. In
+# a larger group all are first compared with one of them, which links most near
+# copies, and only those left outside are compared with the others.
+FEW = 16
+TILE = 512
 
 
 @dataclass(frozen=True)
@@ -228,53 +230,63 @@ def _components(docs: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
     same = rows.groupBy("key").agg(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("mark", F.lit(s))).alias(f"x{s}") for s in (1, 2)])
     one = same.where("n > 1").groupBy("n", "x1", "x2").agg(F.min("key").alias("key")).select("key")
     members = saved(rows.join(one, "key").join(known.select("mark", "n_shingles"), "mark"), "members")
-    sets = links = None
-    components = spark.createDataFrame([], "node long, component long")
-    while not members.isEmpty():
-        now = members.join(components, F.col("mark") == F.col("node"), "left")
-        now = saved(now.select("key", "mark", "n_shingles", F.coalesce("component", "mark").alias("c")), "members")
-        parts = now.groupBy("key", "c").agg(F.count("*").alias("n"), F.max(F.struct("n_shingles", "mark", "c")).alias("largest"))
-        groups = parts.groupBy("key").agg(F.sum("n").alias("all"), F.max(F.struct("n", "c")).alias("top"), F.max("largest").alias("pivot"), F.count("*").alias("parts"))
-        few = (F.col("all") - F.col("top.n") <= FEW).alias("few")
-        groups = saved(groups.where("parts > 1").select("key", few, F.col("top.c").alias("top"), F.col("pivot.mark").alias("pivot"), F.col("pivot.c").alias("cp")), "groups")
-        late = now.join(groups.where("few"), "key").where("c <> top").select("key", F.col("mark").alias("x"), F.col("c").alias("cx"))
-        large = now.join(groups.where("not few"), "key")
-        pairs = now.join(late, "key").where("c <> cx").select("x", F.col("mark").alias("y"))
-        pairs = pairs.union(large.where("c <> cp").select("mark", "pivot"))
-        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        pairs = saved(_possible(pairs, known, like), "pairs")
-        around = saved(large.select("pivot", "mark").distinct(), "members")
-        if sets is None:
-            open_ = pairs.select(F.explode(F.array("a", "b")).alias("mark")).union(around.select("mark")).distinct()
-            wanted = saved(known.join(open_, "mark", "left_semi").select("mark", F.col("rep").alias("id")), "wanted")
-            texts = docs.join(broadcast_if_small(wanted), "id").select("mark", "text")
-            sets = saved(texts.mapInArrow(_emit_sets(like.words), "mark long, shingles array<long>").dropDuplicates(["mark"]), "shingles")
-        new = saved(_links(pairs, sets, like), "links")
-        links = new if links is None else links.union(new)
-        components = connected_components(links)
-        members = saved(_regroup(around, components, sets, like), "members")
-    return components
-
-
-def _regroup(around: DataFrame, components: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
-    """Smaller groups for the members of large ones.
-
-    All were compared with the largest set of their group, the pivot. Take how
-    each differs from it: two members that are linked with each other, but not
-    both with the pivot, differ from it by some of the same shingles. In an
-    order that puts shingles outside the pivot first, they share one of the
-    first D + 1. So members are joined on those and no link is lost. Groups that
-    have become one component are done.
+    parts = members.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("n_shingles", "mark"))["mark"].alias("pivot"))
+    groups = saved(parts.select("key", (F.col("n") <= FEW).alias("few"), "pivot"), "groups")
+    grouped = members.join(groups, "key").select("key", "mark", "few", "pivot")
+    small = grouped.where("few").select("key", "mark")
+    pairs = small.withColumnRenamed("mark", "a").join(small.withColumnRenamed("mark", "b"), "key").where("a < b").select("a", "b")
+    star = grouped.where("not few and mark <> pivot").select(F.least("mark", "pivot").alias("a"), F.greatest("mark", "pivot").alias("b"))
+    pairs = saved(_possible(pairs.union(star).distinct(), known, like), "pairs")
+    large = saved(grouped.where("not few").select("key", "mark"), "members")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("mark")).union(large.select("mark")).distinct()
+    wanted = saved(known.join(needed, "mark", "left_semi").select("mark", F.col("rep").alias("id")), "wanted")
+    texts = docs.join(broadcast_if_small(wanted), "id").select("mark", "text")
+    sets = saved(texts.mapInArrow(_emit_sets(like.words), "mark long, shingles array<long>").dropDuplicates(["mark"]), "shingles")
+    links = saved(_links(pairs, sets, like), "links")
+    components = connected_components(links)
+    if large.isEmpty():
+        return components
+    rest = saved(_compare_tiles(large, components, known, like), "pairs")
+    return connected_components(links.union(saved(_links(rest, sets, like), "links")))
+
+
+def _compare_tiles(large: DataFrame, components: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
+    """Possible pairs ``(a, b)`` between the components of each large group.
+
+    Those outside a group's largest component are held against all its members
+    by their whole sketches. A group is cut into tiles of about ``TILE``
+    members, one task call sees two tiles at most, and only the pairs that the
+    sketches do not rule out leave it.
     """
-    named = around.join(components, F.col("mark") == F.col("node"), "left").select("pivot", "mark", F.coalesce("component", "mark").alias("c"))
-    split = named.groupBy("pivot").agg(F.min("c").alias("first"), F.max("c").alias("last")).where("first <> last").select("pivot")
-    p = sets.select(F.col("mark").alias("pivot"), F.col("shingles").alias("sp"))
-    both = around.join(split, "pivot").join(sets, "mark").join(p, "pivot")
-    most = F.floor((like.den - like.num) * (F.size("shingles") + F.size("sp")) / (like.den + like.num)).cast("int")
-    differ = F.concat(F.array_sort(F.array_except("shingles", "sp")), F.array_sort(F.array_except("sp", "shingles")))
-    element = F.explode(F.slice(differ, 1, most + 1))
-    rows = both.select("pivot", "mark", F.size("shingles").cast("long").alias("n_shingles"), element.alias("e"))
-    return rows.select(F.xxhash64("pivot", "e").alias("key"), "mark", "n_shingles").distinct()
+    named = large.join(components, F.col("mark") == F.col("node"), "left").select("key", "mark", F.coalesce("component", "mark").alias("c"))
+    named = saved(named, "members")
+    parts = named.groupBy("key", "c").agg(F.count("*").alias("n"))
+    groups = parts.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "c"))["c"].alias("top"), F.count("*").alias("parts"))
+    groups = groups.where("parts > 1").select("key", "top", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
+    rows = named.join(groups, "key").join(known, "mark").withColumn("tile", F.pmod(F.xxhash64("mark"), F.col("tiles")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    columns = ["mark", "c", "n_shingles", "band", "own", "lower"]
+    asks = rows.where("c <> top").select("key", F.col("tile").alias("i"), every.alias("j"), F.lit(True).alias("asks"), *columns)
+    told = rows.select("key", every.alias("i"), F.col("tile").alias("j"), F.lit(False).alias("asks"), *columns)
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        found = [np.zeros((0, 2), np.int64)]
+        left, right = group[group["asks"]], group[~group["asks"]]
+        for band, some in left.groupby("band"):
+            for other, name, against in ((band - 1, "lower", "own"), (band, "own", "own"), (band + 1, "own", "lower")):
+                near = right[right["band"] == other]
+                if not len(near):
+                    continue
+                a, b = np.stack(some[name].to_list()), np.stack(near[against].to_list())
+                n_b, c_b, m_b = (near[c].to_numpy() for c in ("n_shingles", "c", "mark"))
+                for sketch, n, c, mark in zip(a, some["n_shingles"], some["c"], some["mark"]):
+                    differ = np.bitwise_count(b ^ sketch).sum(1, dtype=np.int64)
+                    ok = (c_b != c) & ((like.den + like.num) * differ <= (like.den - like.num) * (n + n_b))
+                    ok &= like.den * np.minimum(n, n_b) >= like.num * np.maximum(n, n_b)
+                    found.append(np.stack([np.minimum(m_b[ok], mark), np.maximum(m_b[ok], mark)], 1))
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+    return asks.union(told).groupBy("key", "i", "j").applyInPandas(compare, "a long, b long").distinct()
 
 
 def near_copies(docs: DataFrame, like: Likeness = Likeness(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
