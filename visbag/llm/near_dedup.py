@@ -224,7 +224,9 @@ def _components(docs: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
     """``(node, component)`` of the distinct sets that have links."""
     spark = docs.sparkSession
     frequent = _frequent_shingles(docs, known.count(), like)
-    rows = docs.where("id is not null").select("text").mapInArrow(_emit_blocks(like, frequent), "key long, mark long").repartition("key").distinct()
+    rows = docs.where("id is not null").select("text").mapInArrow(_emit_blocks(like, frequent), "key long, mark long")
+    # Filtered first, so that both uses below have the same exchange and share it.
+    rows = rows.where("key is not null and mark is not null").repartition("key").distinct()
     # Near copies share most of their blocks; one block stands for all that
     # exactly the same documents share.
     same = rows.groupBy("key").agg(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("mark", F.lit(s))).alias(f"x{s}") for s in (1, 2)])
