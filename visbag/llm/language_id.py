@@ -31,6 +31,8 @@ _LETTER[128:] = np.arange(128, 256)
 def codewords(n: int) -> np.ndarray:
     """One row of +1 and -1 per language: all distinct splits for up to 6
     languages, otherwise the most spread of a few fixed random codes."""
+    if n < 2:
+        return np.zeros((n, 0))
     if n <= 6:
         bits = [[1 if i == 0 or (b >> (i - 1)) & 1 else -1 for i in range(n)] for b in range(2 ** max(n - 1, 0) - 1)]
         return np.array(bits, float).reshape(-1, n).T

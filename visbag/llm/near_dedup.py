@@ -279,7 +279,8 @@ def _compare_tiles(large: DataFrame, components: DataFrame, known: DataFrame, li
                 near = right[right["band"] == other]
                 if not len(near):
                     continue
-                a, b = np.stack(some[name].to_list()), np.stack(near[against].to_list())
+                # Unsigned, as the bits of a negative number would be those of its absolute value.
+                a, b = (np.stack(x.to_list()).view(np.uint64) for x in (some[name], near[against]))
                 n_b, c_b, m_b = (near[c].to_numpy() for c in ("n_shingles", "c", "mark"))
                 for sketch, n, c, mark in zip(a, some["n_shingles"], some["c"], some["mark"]):
                     differ = np.bitwise_count(b ^ sketch).sum(1, dtype=np.int64)
