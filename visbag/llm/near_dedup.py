@@ -29,7 +29,7 @@ BLOCK_BITS = 1024
 # frequent, and how many blocks for each shingle in which linked sets may differ.
 TIERS = [(False, 1), (False, 3), (True, 1), (True, 3), (True, 4), (True, 5)]
 # Shingles are frequent by this many of about SAMPLE documents.
-SAMPLE, FREQUENT = 20_000, 8
+SAMPLE, FREQUENT = 20_000, 3
 # Up to this many documents that share a block are compared in pairs at once. In
 # a larger group all are first compared with one of them, which links most near
 # copies, and only those left outside are compared with the others.
