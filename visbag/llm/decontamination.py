@@ -25,6 +25,8 @@ from visbag.session import ship_package
 _PLAIN = LOWER.copy()
 _PLAIN[[*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = 0x20
 
+BATCH = 1024  # windows projected at a time, so that their vectors stay in the cache
+
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(document, word hash)``, case and punctuation ignored."""
@@ -66,7 +68,7 @@ class PassageIndex:
         total = np.r_[0, np.cumsum(mass)]
         known = np.r_[0, np.cumsum(np.where(term < len(self.vocabulary), mass, 0))]
         first = np.searchsorted(doc, np.arange(len(offsets)))
-        basis = np.vstack([self.basis * self.weight[:-1, None], np.zeros((1, self.basis.shape[1]))])
+        basis = np.vstack([self.basis * self.weight[:-1, None], np.zeros((1, self.basis.shape[1]))]).astype(np.float32)
         lengths = np.array([len(p) for p in self.passages])
         hits: dict[tuple[int, int], list[tuple[float, int, int]]] = {}
         size = int(lengths.min())
@@ -81,14 +83,15 @@ class PassageIndex:
             some = (known[end] - known[start] >= self.rules.cosine**2 * weight) & (weight > 0)
             start, end, weight = start[some], end[some], weight[some]
             near = np.flatnonzero((lengths >= size * 0.7) & (lengths <= size * 1.5))
-            for at in range(0, len(start), 4096):
-                s, e = start[at : at + 4096], end[at : at + 4096]
+            for at in range(0, len(start), BATCH):
+                s, e = start[at : at + BATCH], end[at : at + BATCH]
                 index = s[:, None] + np.arange(size)
                 terms = np.where(index < e[:, None], term[np.minimum(index, len(term) - 1)], len(self.vocabulary))
-                vector = np.zeros((len(s), basis.shape[1]))
-                for j in range(size):
-                    vector += basis[terms[:, j]]
-                cosine = vector @ self.latent[near].T / np.sqrt(weight[at : at + 4096, None])
+                vector = np.zeros((len(s), basis.shape[1]), np.float32)
+                word = np.empty_like(vector)
+                for column in np.ascontiguousarray(terms.T):
+                    vector += np.take(basis, column, 0, out=word, mode="clip")
+                cosine = vector @ self.latent[near].T.astype(np.float32) / np.sqrt(weight[at : at + BATCH, None])
                 for i, p in zip(*np.nonzero(cosine >= self.rules.cosine)):
                     hits.setdefault((int(doc[s[i]]), int(near[p])), []).append((-float(cosine[i, p]), int(s[i]), int(e[i])))
             if size >= lengths.max():
@@ -107,7 +110,7 @@ class PassageIndex:
     def _verified(self, passage: np.ndarray, window: np.ndarray) -> float:
         """Share of the passage in the common subsequence, 0 if not a copy."""
         answer = passage[-max(len(passage) // 5, 1) :]
-        if np.isin(answer, window).mean() < self.rules.answer:
+        if (answer[:, None] == window).any(1).mean() < self.rules.answer:
             return 0.0
         longest = np.zeros(len(window) + 1, int)
         for t in passage:
