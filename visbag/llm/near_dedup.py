@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visbag.llm.bytewise import mix, shingle_sets, text_blocks
@@ -35,6 +35,9 @@ SAMPLE, FREQUENT = 20_000, 3
 # copies, and only those left outside are compared with the others.
 FEW = 16
 TILE = 512
+# A parity sketch of 256 bits for every set, small enough to travel with each
+# shared block. It rules out most pairs of sets of up to some 500 shingles.
+SHORT = ["s0", "s1", "s2", "s3"]
 
 
 @dataclass(frozen=True)
@@ -120,6 +123,14 @@ def whole_sketches(doc: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, sche
     return words, np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
 
+def short_sketches(doc: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
+    """The 64-bit words of ``SHORT`` (columns) for each of ``n`` sets."""
+    width = 64 * len(SHORT)
+    bit = mix(shingle.astype(np.uint64), 56) % np.uint64(width)
+    odd = np.bincount(doc * width + bit.astype(np.int64), minlength=n * width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64).reshape(n, len(SHORT))
+
+
 def _lists(counts: np.ndarray, values: np.ndarray) -> pa.Array:
     ends = np.r_[0, np.cumsum(counts)].astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int64()))
@@ -136,7 +147,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def _describe(like: Likeness) -> Callable[[Batches], Batches]:
-    """id and text to one row per document: set size, name and whole sketches."""
+    """id and text to one row per document: set size, name and sketches."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
@@ -148,8 +159,9 @@ def _describe(like: Likeness) -> Callable[[Batches], Batches]:
                 band = np.searchsorted(edges, sizes, "right") - 1
                 sketches = [_lists(*whole_sketches(doc, shingle, sizes, band - lower, edges)) for lower in (0, 1)]
                 columns = [pa.array(sizes, pa.int64()), pa.array(_marks(doc, shingle, sizes)), pa.array(band, pa.int64()), *sketches]
+                columns += [pa.array(word) for word in short_sketches(doc, shingle, n).T]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, n), *columns], names=["id", "n_shingles", "mark", "band", "own", "lower"]
+                    [batch.column(0).slice(row, n), *columns], names=["id", "n_shingles", "mark", "band", "own", "lower", *SHORT]
                 )
 
     return run
@@ -195,6 +207,14 @@ def _emit_sets(words: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def _near(a: str, b: str, like: Likeness) -> Column:
+    """Whether the sizes and short sketches of two structs allow a link."""
+    n_a, n_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    differ = sum(F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SHORT)
+    alike = (like.den + like.num) * differ <= (like.den - like.num) * (n_a + n_b)
+    return alike & (like.den * F.least(n_a, n_b) >= like.num * F.greatest(n_a, n_b))
+
+
 def _possible(pairs: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
     """Pairs that their sizes and whole sketches do not rule out: sketches
     differ in at most as many bits as the sets do in shingles."""
@@ -231,15 +251,18 @@ def _components(docs: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
     # exactly the same documents share.
     same = rows.groupBy("key").agg(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("mark", F.lit(s))).alias(f"x{s}") for s in (1, 2)])
     one = same.where("n > 1").groupBy("n", "x1", "x2").agg(F.min("key").alias("key")).select("key")
-    members = saved(rows.join(one, "key").join(known.select("mark", "n_shingles"), "mark"), "members")
-    parts = members.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("n_shingles", "mark"))["mark"].alias("pivot"))
+    member = F.struct("n_shingles", "mark", *SHORT)
+    members = saved(rows.join(one, "key").join(known.select("mark", "n_shingles", *SHORT), "mark"), "members")
+    parts = members.groupBy("key").agg(F.count("*").alias("n"), F.max(member).alias("pivot"))
     groups = saved(parts.select("key", (F.col("n") <= FEW).alias("few"), "pivot"), "groups")
-    grouped = members.join(groups, "key").select("key", "mark", "few", "pivot")
-    small = grouped.where("few").select("key", "mark")
-    pairs = small.withColumnRenamed("mark", "a").join(small.withColumnRenamed("mark", "b"), "key").where("a < b").select("a", "b")
-    star = grouped.where("not few and mark <> pivot").select(F.least("mark", "pivot").alias("a"), F.greatest("mark", "pivot").alias("b"))
-    pairs = saved(_possible(pairs.union(star).distinct(), known, like), "pairs")
-    large = saved(grouped.where("not few").select("key", "mark"), "members")
+    grouped = members.join(groups, "key").select("key", member.alias("a"), "few", "pivot")
+    small = grouped.where("few").select("key", "a")
+    pairs = small.join(small.withColumnRenamed("a", "b"), "key").where("a.mark < b.mark").where(_near("a", "b", like))
+    star = grouped.where("not few and a.mark <> pivot.mark").where(_near("a", "pivot", like))
+    star = star.select(F.least("a.mark", "pivot.mark").alias("a"), F.greatest("a.mark", "pivot.mark").alias("b"))
+    pairs = pairs.select(F.col("a.mark").alias("a"), F.col("b.mark").alias("b")).union(star).distinct()
+    pairs = saved(_possible(pairs, known, like), "pairs")
+    large = saved(grouped.where("not few").select("key", "a.mark"), "members")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("mark")).union(large.select("mark")).distinct()
     wanted = saved(known.join(needed, "mark", "left_semi").select("mark", F.col("rep").alias("id")), "wanted")
     texts = docs.join(broadcast_if_small(wanted), "id").select("mark", "text")
@@ -303,7 +326,7 @@ def near_copies(docs: DataFrame, like: Likeness = Likeness(), id_col: str = "doc
     """
     ship_package(docs.sparkSession)
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    schema = "id long, n_shingles long, mark long, band long, own array<long>, lower array<long>"
+    schema = "id long, n_shingles long, mark long, band long, own array<long>, lower array<long>, " + ", ".join(f"{s} long" for s in SHORT)
     described = saved(named.mapInArrow(_describe(like), schema), "sketches")
     linkable = described.where("n_shingles > 0 and id is not null")
     reps = linkable.groupBy("mark").agg(F.min("id").alias("rep"))
