@@ -14,11 +14,24 @@ from visbag.session import new_work_dir
 from visbag.sources.tables import read_table
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` once to the shared work folder and read it back.
+
+    The shuffle files of the write go as soon as it ends. Otherwise they stay
+    until the driver collects garbage, and the steps of a long job add up.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def rank_in_groups(df: DataFrame, groups: list[str], order: list[str], name: str = "rank") -> DataFrame:
