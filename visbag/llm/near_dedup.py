@@ -3,9 +3,9 @@
 Every shingle flips one bit of a document's sketch, so two sketches differ in
 at most as many bits as their shingle sets do. Sets of known sizes that are
 similar enough differ in at most D shingles: with more than D blocks in the
-sketch, one block is equal in both. Documents are joined on equal blocks and
-the pairs are verified, first on compact whole sketches and then on their
-shingle sets, so no link is lost.
+sketch, one block is equal in both. Documents are joined on equal blocks, D + 1
+of each, and the pairs are verified, first on compact whole sketches and then on
+their shingle sets, so no link is lost.
 """
 
 from __future__ import annotations
@@ -24,11 +24,10 @@ from visbag.llm.tables import connected_components, saved
 from visbag.operators.joins import broadcast_if_small
 from visbag.session import ship_package
 
-BLOCK_BITS = 1024
-# Sketches in the order of trying: with all shingles or only those that are not
-# frequent, and how many blocks for each shingle in which linked sets may differ.
-TIERS = [(False, 1), (False, 3), (True, 1), (True, 3), (True, 4), (True, 5)]
-# Shingles are frequent by this many of about SAMPLE documents.
+# Blocks of a sketch for each shingle of the largest set in its band, in the
+# order of trying.
+TIERS = [1, 4, 16, 64]
+# Blocks are frequent by this many of about SAMPLE documents.
 SAMPLE, FREQUENT = 20_000, 3
 # Up to this many documents that share a block are compared in pairs at once. In
 # a larger group all are first compared with one of them, which links most near
@@ -55,63 +54,82 @@ class Likeness:
             edges.append(max(edges[-1] + 1, edges[-1] * self.den // self.num + 1))
         return np.array(edges)
 
-    def most_different(self, smaller: np.ndarray) -> np.ndarray:
-        """Most shingles in which linked sets differ, by the smaller one's size."""
-        return (self.den - self.num) * (smaller + smaller * self.den // self.num) // (self.den + self.num)
-
-
-_ZOBRIST = mix(np.arange(1, BLOCK_BITS + 1, dtype=np.uint64), 77)
+    def most_different(self, n: np.ndarray, partner: np.ndarray) -> np.ndarray:
+        """Most shingles in which linked sets of these sizes differ."""
+        return (self.den - self.num) * (n + partner) // (self.den + self.num)
 
 
 def sketch_blocks(
-    doc: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, like: Likeness, frequent: np.ndarray
+    doc: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, like: Likeness, common: tuple[np.ndarray, np.ndarray] | None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``(document, key)`` of the sketch blocks of shingle sets.
-
-    A set is sketched for its own band and for the one below, where it may be
-    the larger partner. Blocks without a set bit say nothing and are left out,
-    so a sketch serves when more than D of its blocks have one: some such block
-    is then equal in any linked set. ``frequent`` shingles (sorted) are left out
-    at first, as blocks made of them alone join documents with nothing else in
-    common. A set whose sketch does not serve gets the next one of ``TIERS``
-    too, as does any partner that it could only meet there.
+    """``(document, key)`` of the sketch blocks by which shingle sets meet.
+
+    A sketch has about as many blocks as its set has shingles. A block is named
+    by the XOR of its shingles, so it is equal in two sets unless they differ in
+    one of its shingles. Linked sets differ in at most D shingles and so in at
+    most D blocks. With all blocks in one order, the first that two such sets
+    share is then among the first D + 1 of either, and only those are returned.
+    The order begins with blocks that few documents have: ``common`` holds the
+    keys (sorted) and ranks of the others. If it is None, all blocks of the
+    first sketch are returned, for counting them.
+
+    Sketches are made for bands of sizes. A set is sketched for its own band
+    and, near the lower edge, for the one below, where it is the larger partner.
+    Empty blocks are left out, so a sketch serves a set with more than D others.
+    A set that it does not serve gets the next one of ``TIERS`` too, as does any
+    partner that it could only meet there.
     """
-    edges = like.band_edges(int(sizes.max(initial=1)))
+    step = max(4, like.den // like.num + 1)
+    edges = step ** np.arange(2 + int(np.log(max(sizes.max(initial=1), 1)) / np.log(step)) + 1)
     band = np.searchsorted(edges, sizes, "right") - 1
-    rare = np.ones(len(doc), bool)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, shingle), len(frequent) - 1)
-        rare = frequent[at] != shingle
     found_doc, found_key = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for lower in (0, 1):
-        scheme = band - lower
-        differ = np.where((scheme >= 0) & (sizes > 0), like.most_different(edges[np.clip(scheme, 0, None) + 1] - 1), 0)
-        open_ = differ > 0
-        for tier, (whole, times) in enumerate(TIERS):
-            blocks = np.where(open_, times * differ + 3 + differ // 20, 0)
-            use = open_[doc] if whole else open_[doc] & rare
+        scheme = np.clip(band - lower, 0, None)
+        top = edges[scheme + 1]  # sets of this scheme's own band are smaller
+        partner = np.minimum(sizes, top - 1) if lower else sizes * like.den // like.num
+        differ = like.most_different(sizes, partner)
+        open_ = (differ > 0) & (band >= lower) & (like.den * partner >= like.num * sizes)
+        for tier, times in enumerate(TIERS):
+            use = open_[doc]
+            if not use.any():
+                break
             d, h = doc[use], mix(shingle[use].astype(np.uint64), 10 + tier)
+            blocks = np.where(open_, np.maximum(top, 16) * times, 0)
             first = np.cumsum(blocks) - blocks
             at = first[d] + ((h >> np.uint64(20)) % blocks[d].astype(np.uint64)).astype(np.int64)
-            bits = np.sort(at * BLOCK_BITS + (h & np.uint64(BLOCK_BITS - 1)).astype(np.int64))
-            if len(bits):
-                at = bits // BLOCK_BITS
-                opens = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-                value = np.bitwise_xor.reduceat(_ZOBRIST[bits % BLOCK_BITS], opens)
-                at, value = at[opens][value != 0], value[value != 0]
-                owner = np.searchsorted(first + blocks, at, "right")
-                place = (at - first[owner]).astype(np.uint64)
+            order = np.argsort(at)
+            at = at[order]
+            opens = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+            value, owner = np.bitwise_xor.reduceat(h[order], opens), d[order][opens]
+            key = mix(value ^ mix((at[opens] - first[owner]).astype(np.uint64) + (scheme[owner].astype(np.uint64) << np.uint64(40)), tier))
+            if common is not None:
+                order = np.argsort((owner.astype(np.uint64) << np.uint64(54)) | (_ranks(key, *common) << np.uint64(48)) | (key >> np.uint64(16)))
+                owner, key = owner[order], key[order]
+            counts = np.bincount(owner, minlength=len(sizes))
+            if common is None:
                 found_doc.append(owner)
-                found_key.append(mix(value ^ mix(place + (scheme[owner].astype(np.uint64) << np.uint64(32)), tier)))
-                open_ = open_ & (np.bincount(owner, minlength=len(sizes)) <= differ)
-            if not open_.any():
+                found_key.append(key)
                 break
-        late = np.flatnonzero(open_)  # none of the sketches served: these meet by their band
-        found_doc.append(late)
-        found_key.append(mix(scheme[late].astype(np.uint64), 99))
+            place = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+            early = place <= differ[owner]
+            found_doc.append(owner[early])
+            found_key.append(key[early])
+            open_ = open_ & (counts <= differ)
+        if common is not None:
+            late = np.flatnonzero(open_)  # none of the sketches served: these meet by their band
+            found_doc.append(late)
+            found_key.append(mix(scheme[late].astype(np.uint64), 99))
     return np.concatenate(found_doc), np.concatenate(found_key).view(np.int64)
 
 
+def _ranks(key: np.ndarray, common: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The rank of each key, 0 for those that are not ``common`` (sorted)."""
+    if not len(common):
+        return np.zeros(len(key), np.uint64)
+    at = np.minimum(np.searchsorted(common, key), len(common) - 1)
+    return np.where(common[at] == key, rank[at], 0).astype(np.uint64)
+
+
 def whole_sketches(doc: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, scheme: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(words per document, words)``: one parity bit sketch per set, two bits
     to a shingle of the largest set that its scheme compares."""
@@ -167,17 +185,23 @@ def _describe(like: Likeness) -> Callable[[Batches], Batches]:
     return run
 
 
-def _frequent_shingles(docs: DataFrame, rows: int, like: Likeness) -> np.ndarray:
-    """Shingles of many documents, from a sample of about ``SAMPLE`` of them, so
-    the list stays within a few MB. Which ones it has decides only how fast the
-    join is, not what it finds."""
+Common = tuple[np.ndarray, np.ndarray]
+
+
+def _common_blocks(docs: DataFrame, rows: int, like: Likeness) -> Common:
+    """Keys of blocks that many documents have, sorted, and how many (as a power
+    of two), from a sample of about ``SAMPLE`` documents, so the list stays
+    within some MB. Which ones it has decides only how fast the join is, not
+    what it finds."""
     some = docs.where(F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1 << 20)) < SAMPLE * (1 << 20) // max(rows, SAMPLE))
-    sets = some.select(F.lit(0).cast("long").alias("mark"), "text").mapInArrow(_emit_sets(like.words), "mark long, shingles array<long>")
-    counts = sets.select(F.explode("shingles").alias("s")).groupBy("s").count().where(F.col("count") >= FREQUENT)
-    return np.sort(np.array([r[0] for r in counts.select("s").collect()], np.int64))
+    blocks = some.select("text").mapInArrow(_emit_blocks(like, None), "key long, mark long")
+    counts = blocks.groupBy("key").count().where(F.col("count") >= FREQUENT).select("key", F.log2("count").cast("long").alias("rank")).toArrow()
+    key, rank = (counts[c].to_numpy() for c in ("key", "rank"))
+    order = np.argsort(key.view(np.uint64))
+    return key.view(np.uint64)[order], rank[order].astype(np.uint8)
 
 
-def _emit_blocks(like: Likeness, frequent: np.ndarray) -> Callable[[Batches], Batches]:
+def _emit_blocks(like: Likeness, common: Common | None) -> Callable[[Batches], Batches]:
     """text to one row per sketch block: its key and the name of the set."""
 
     def run(batches: Batches) -> Batches:
@@ -185,7 +209,7 @@ def _emit_blocks(like: Likeness, frequent: np.ndarray) -> Callable[[Batches], Ba
             for _, data, offsets in text_blocks(batch.column(0)):
                 doc, shingle = shingle_sets(data, offsets, like.words)
                 sizes = np.bincount(doc, minlength=len(offsets) - 1)
-                owner, key = sketch_blocks(doc, shingle, sizes, like, frequent)
+                owner, key = sketch_blocks(doc, shingle, sizes, like, common)
                 mark = _marks(doc, shingle, sizes)[owner]
                 yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(mark, pa.int64())], names=["key", "mark"])
 
@@ -242,9 +266,8 @@ def _links(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
 
 def _components(docs: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
     """``(node, component)`` of the distinct sets that have links."""
-    spark = docs.sparkSession
-    frequent = _frequent_shingles(docs, known.count(), like)
-    rows = docs.where("id is not null").select("text").mapInArrow(_emit_blocks(like, frequent), "key long, mark long")
+    common = _common_blocks(docs, known.count(), like)
+    rows = docs.where("id is not null").select("text").mapInArrow(_emit_blocks(like, common), "key long, mark long")
     # Filtered first, so that both uses below have the same exchange and share it.
     rows = rows.where("key is not null and mark is not null").repartition("key").distinct()
     # Near copies share most of their blocks; one block stands for all that
