@@ -255,13 +255,18 @@ def _possible(pairs: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
     )
 
 
-def _links(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
-    """The pairs ``(a, b)`` whose shingle sets are similar enough."""
+def _links(pairs: DataFrame, docs: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
+    """The pairs ``(a, b)`` whose shingle sets are similar enough. Sets are made
+    anew from the texts, and only for the documents in ``pairs``."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
+    wanted = saved(known.join(needed, "mark", "left_semi").select("mark", F.col("rep").alias("id")), "wanted")
+    texts = docs.join(broadcast_if_small(wanted), "id").select("mark", "text")
+    sets = saved(texts.mapInArrow(_emit_sets(like.words), "mark long, shingles array<long>").dropDuplicates(["mark"]), "shingles")
     a = sets.select(F.col("mark").alias("a"), F.col("shingles").alias("sa"))
     b = sets.select(F.col("mark").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
     linked = like.den * both >= like.num * (F.size("sa") + F.size("sb") - both)
-    return pairs.join(a, "a").join(b, "b").where(linked).select("a", "b")
+    return saved(pairs.join(a, "a").join(b, "b").where(linked).select("a", "b"), "links")
 
 
 def _components(docs: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
@@ -286,25 +291,46 @@ def _components(docs: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
     pairs = pairs.select(F.col("a.mark").alias("a"), F.col("b.mark").alias("b")).union(star).distinct()
     pairs = saved(_possible(pairs, known, like), "pairs")
     large = saved(grouped.where("not few").select("key", "a.mark"), "members")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("mark")).union(large.select("mark")).distinct()
-    wanted = saved(known.join(needed, "mark", "left_semi").select("mark", F.col("rep").alias("id")), "wanted")
-    texts = docs.join(broadcast_if_small(wanted), "id").select("mark", "text")
-    sets = saved(texts.mapInArrow(_emit_sets(like.words), "mark long, shingles array<long>").dropDuplicates(["mark"]), "shingles")
-    links = saved(_links(pairs, sets, like), "links")
+    links = _links(pairs, docs, known, like)
     components = connected_components(links)
     if large.isEmpty():
         return components
-    rest = saved(_compare_tiles(large, components, known, like), "pairs")
-    return connected_components(links.union(saved(_links(rest, sets, like), "links")))
-
-
-def _compare_tiles(large: DataFrame, components: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
+    # The closest pairs first: they join most of a large group, so that few
+    # members are left to be compared in all pairs.
+    for closest in (True, False):
+        rest = saved(_compare_tiles(large, components, known, like, closest), "pairs")
+        if rest.isEmpty():
+            break
+        links = links.union(_links(rest, docs, known, like))
+        components = connected_components(links)
+    return components
+
+
+def _spanning(pairs: np.ndarray, names: np.ndarray, differ: np.ndarray) -> np.ndarray:
+    """Of ``pairs``, the closest ones that join the components in ``names`` as
+    far as all of them do."""
+    parent: dict[int, int] = {}
+    kept = []
+    order = np.argsort(differ, kind="stable")
+    for i, (x, y) in zip(order.tolist(), names[order].tolist()):
+        while (up := parent.get(x, x)) != x:
+            parent[x] = x = parent.get(up, up)
+        while (up := parent.get(y, y)) != y:
+            parent[y] = y = parent.get(up, up)
+        if x != y:
+            parent[x] = y
+            kept.append(i)
+    return pairs[kept]
+
+
+def _compare_tiles(large: DataFrame, components: DataFrame, known: DataFrame, like: Likeness, closest: bool) -> DataFrame:
     """Possible pairs ``(a, b)`` between the components of each large group.
 
     Those outside a group's largest component are held against all its members
     by their whole sketches. A group is cut into tiles of about ``TILE``
     members, one task call sees two tiles at most, and only the pairs that the
-    sketches do not rule out leave it.
+    sketches do not rule out leave it; with ``closest``, only as many as it takes
+    to join the components.
     """
     named = large.join(components, F.col("mark") == F.col("node"), "left").select("key", "mark", F.coalesce("component", "mark").alias("c"))
     named = saved(named, "members")
@@ -318,7 +344,7 @@ def _compare_tiles(large: DataFrame, components: DataFrame, known: DataFrame, li
     told = rows.select("key", every.alias("i"), F.col("tile").alias("j"), F.lit(False).alias("asks"), *columns)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        found = [np.zeros((0, 2), np.int64)]
+        found, names, apart = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)], [np.zeros(0, np.int64)]
         left, right = group[group["asks"]], group[~group["asks"]]
         for band, some in left.groupby("band"):
             for other, name, against in ((band - 1, "lower", "own"), (band, "own", "own"), (band + 1, "own", "lower")):
@@ -333,7 +359,12 @@ def _compare_tiles(large: DataFrame, components: DataFrame, known: DataFrame, li
                     ok = (c_b != c) & ((like.den + like.num) * differ <= (like.den - like.num) * (n + n_b))
                     ok &= like.den * np.minimum(n, n_b) >= like.num * np.maximum(n, n_b)
                     found.append(np.stack([np.minimum(m_b[ok], mark), np.maximum(m_b[ok], mark)], 1))
-        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+                    names.append(np.stack([c_b[ok], np.full(ok.sum(), c)], 1))
+                    apart.append(differ[ok])
+        pairs = np.concatenate(found)
+        if closest:
+            pairs = _spanning(pairs, np.concatenate(names), np.concatenate(apart))
+        return pd.DataFrame(np.unique(pairs, axis=0), columns=["a", "b"])
 
     return asks.union(told).groupBy("key", "i", "j").applyInPandas(compare, "a long, b long").distinct()
 
