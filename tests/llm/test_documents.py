@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from visbag.llm import exact_dedup, mixing, near_dedup, repeats, sharding
@@ -81,6 +82,34 @@ def brute_components(rows, k, num, den):
     return {i: (len(s), root(i)) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("like", [near_dedup.Likeness(4, 85, 100), near_dedup.Likeness(5, 80, 100), near_dedup.Likeness(5, 50, 100)])
+def test_linked_sets_share_a_sketch_block(like):
+    rng = np.random.default_rng(1)
+    for trial in range(150):
+        n = int(np.exp(rng.uniform(0, 7)))
+        pool = rng.permutation(np.unique(rng.integers(1, 1 << 54, 3 * n + 20)))
+        most = int(n * like.den / like.num)
+        gone = int(rng.integers(0, n * (like.den - like.num) // like.den + 1))
+        new = int(rng.integers(0, max(most - n, 0) + 1))
+        while like.den * (n - gone) < like.num * (n + new):  # as different as linked sets can be
+            new, gone = (new - 1, gone) if new else (0, gone - 1)
+        if gone + new == 0:
+            continue
+        sets = [np.sort(pool[:n]), np.sort(pool[gone : n + new])]
+        doc, shingle, sizes = np.repeat([0, 1], [len(s) for s in sets]), np.concatenate(sets), np.array([len(s) for s in sets])
+        every = np.unique(near_dedup.sketch_blocks(doc, shingle, sizes, like, None)[1].view(np.uint64))
+        common = every[:: 1 + trial % 4]
+        owner, key = near_dedup.sketch_blocks(doc, shingle, sizes, like, (common, np.full(len(common), 5, np.uint8)))
+        assert len(np.intersect1d(key[owner == 0], key[owner == 1])), (n, gone, new)
+
+
+def test_closest_pairs_span_the_components():
+    pairs = np.array([[1, 2], [2, 3], [1, 3], [4, 5]])
+    kept = near_dedup._spanning(pairs, pairs, np.array([5, 1, 2, 9]))
+    assert sorted(map(tuple, kept.tolist())) == [(1, 3), (2, 3), (4, 5)]
+    assert len(near_dedup._spanning(pairs[:0], pairs[:0], np.zeros(0, int))) == 0
+
+
 @pytest.mark.parametrize("few", [2, 16])
 def test_near_copies_match_all_pairs(docs, monkeypatch, few):
     monkeypatch.setattr(near_dedup, "FEW", few)
