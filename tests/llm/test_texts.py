@@ -70,6 +70,13 @@ def test_leaks_are_found_reworded_and_topics_left_alone(spark):
     assert decontamination.find_leaks(table.limit(0), benchmark).isEmpty()
 
 
+def test_every_copy_is_found_in_a_large_benchmark(spark):
+    items = [(i, text(["aa", "bb", "cc"][i % 3], 5000 + i, 20 + i % 30)) for i in range(600)]
+    docs = [(i, f"{text('aa', 7000 + i, 30)} {item} {text('bb', 8000 + i, 30)}") for i, item in items]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([*items, (600, items[0][1])], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i in range(600)} | {(0, 600)}
+
+
 # The formats stated plainly, with every position tried.
 FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",

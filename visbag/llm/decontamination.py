@@ -1,10 +1,12 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-Benchmark passages are TF-IDF vectors over their own words; a randomised SVD
-gives a small space that keeps what tells them apart. Windows of every document
-are projected into it and compared by cosine. Candidates must then share a long
-common subsequence of words with the passage and contain its answer, which
-finds paraphrases and leaves documents on the same topic alone.
+Benchmark passages are TF-IDF vectors over their own words. Passages of like
+length form groups, and the SVD of each group gives it a latent space with a
+dimension for every passage, so that a copy scores the same however many other
+passages there are. Windows of every document are projected into these spaces
+and compared by cosine. Candidates must then share a long common subsequence of
+words with the passage and contain its answer, which finds paraphrases and
+leaves documents on the same topic alone.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from visbag.session import ship_package
 _PLAIN = LOWER.copy()
 _PLAIN[[*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = 0x20
 
-BATCH = 1024  # windows projected at a time, so that their vectors stay in the cache
+BATCH = 2048  # words projected at a time, so that their vectors stay in the cache
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,21 +42,34 @@ class Rules:
     """What counts as a copy of a benchmark passage."""
 
     longest: int = 64  # words of a passage; longer items are cut into several
-    dimensions: int = 128
+    dimensions: int = 128  # of a latent space, and most passages that share one
     cosine: float = 0.5
     common: float = 0.6  # share of the passage's words in the common subsequence
     answer: float = 0.5  # share of the last fifth of its words that must occur
 
 
+@dataclass(frozen=True)
+class LatentSpace:
+    """The space that the vectors of a few passages span.
+
+    The basis is made where it is used: it takes far more room than the
+    passages, and a large benchmark has many spaces.
+    """
+
+    first: int  # position of its first passage
+    terms: np.ndarray  # sorted terms of its passages
+    turn: np.ndarray  # passage x dimension: the basis as sums of passage vectors
+    latent: np.ndarray  # passage x dimension, unit length
+
+
 @dataclass(frozen=True)
 class PassageIndex:
     rules: Rules
     items: np.ndarray  # item of each passage
-    passages: list[np.ndarray]  # term of each word
+    passages: list[np.ndarray]  # term of each word, by length
     vocabulary: np.ndarray  # sorted word hashes
     weight: np.ndarray  # per term, and last for all other words
-    basis: np.ndarray  # term x dimension
-    latent: np.ndarray  # passage x dimension, unit length
+    spaces: list[LatentSpace]
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, float]]:
         """``(document, item position, share in common)`` of the copies found."""
@@ -65,38 +80,39 @@ class PassageIndex:
             return []
         term = lookup(self.vocabulary, word)
         mass = self.weight[term] ** 2
-        total = np.r_[0, np.cumsum(mass)]
-        known = np.r_[0, np.cumsum(np.where(term < len(self.vocabulary), mass, 0))]
         first = np.searchsorted(doc, np.arange(len(offsets)))
-        basis = np.vstack([self.basis * self.weight[:-1, None], np.zeros((1, self.basis.shape[1]))]).astype(np.float32)
         lengths = np.array([len(p) for p in self.passages])
+        start, end, size = _windows(doc, first, int(lengths.min()), int(lengths.max()))
+        total = np.r_[0, np.cumsum(mass)]
+        weight = total[end] - total[start]
         hits: dict[tuple[int, int], list[tuple[float, int, int]]] = {}
-        size = int(lengths.min())
-        while True:
-            step = max(size // 4, 1)
-            start = np.arange(0, len(doc), step)
-            # Windows start anew in each document; the last one ends with it.
-            start = np.unique(np.r_[start, first[:-1][first[:-1] < first[1:]], np.maximum(first[1:] - size, first[:-1])[first[:-1] < first[1:]]])
-            end = np.minimum(start + size, first[doc[start] + 1])
-            weight = total[end] - total[start]
+        for space in self.spaces:
+            length = lengths[space.first : space.first + len(space.latent)]
+            place = np.full(len(self.vocabulary) + 1, len(space.terms))
+            place[space.terms] = np.arange(len(space.terms))
+            local = place[term]
+            known = np.r_[0, np.cumsum(np.where(local < len(space.terms), mass, 0))]
             # No cosine can exceed the share of the window's weight in known words.
             some = (known[end] - known[start] >= self.rules.cosine**2 * weight) & (weight > 0)
-            start, end, weight = start[some], end[some], weight[some]
-            near = np.flatnonzero((lengths >= size * 0.7) & (lengths <= size * 1.5))
-            for at in range(0, len(start), BATCH):
-                s, e = start[at : at + BATCH], end[at : at + BATCH]
-                index = s[:, None] + np.arange(size)
-                terms = np.where(index < e[:, None], term[np.minimum(index, len(term) - 1)], len(self.vocabulary))
-                vector = np.zeros((len(s), basis.shape[1]), np.float32)
-                word = np.empty_like(vector)
-                for column in np.ascontiguousarray(terms.T):
-                    vector += np.take(basis, column, 0, out=word, mode="clip")
-                cosine = vector @ self.latent[near].T.astype(np.float32) / np.sqrt(weight[at : at + BATCH, None])
-                for i, p in zip(*np.nonzero(cosine >= self.rules.cosine)):
-                    hits.setdefault((int(doc[s[i]]), int(near[p])), []).append((-float(cosine[i, p]), int(s[i]), int(e[i])))
-            if size >= lengths.max():
-                break
-            size = min(int(size * 1.4) + 1, int(lengths.max()))
+            some = np.flatnonzero(some & (length[-1] >= size * 0.7) & (length[0] <= size * 1.5))
+            if not len(some):
+                continue
+            vectors = _vectors(self.passages[space.first : space.first + len(length)], self.weight, space.terms)
+            basis = np.vstack([vectors.T @ space.turn * self.weight[space.terms, None], np.zeros((1, space.turn.shape[1]))])
+            cuts = np.searchsorted(start[some], np.arange(0, len(doc) + BATCH, BATCH))
+            for at, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if a == b:
+                    continue
+                s, e, n = start[some[a:b]], end[some[a:b]], size[some[a:b]]
+                # A window's vector is the difference of two running sums.
+                sums = np.zeros((e.max() - at * BATCH + 1, basis.shape[1]))
+                np.cumsum(basis[local[at * BATCH : e.max()]], 0, out=sums[1:])
+                vector = (sums[e - at * BATCH] - sums[s - at * BATCH]) / np.sqrt(weight[some[a:b], None])
+                cosine = vector @ space.latent.T
+                i, p = np.nonzero(cosine >= self.rules.cosine)
+                fits = (length[p] >= n[i] * 0.7) & (length[p] <= n[i] * 1.5)
+                for i, p in zip(i[fits], p[fits]):
+                    hits.setdefault((int(doc[s[i]]), space.first + int(p)), []).append((-float(cosine[i, p]), int(s[i]), int(e[i])))
         found: dict[tuple[int, int], float] = {}
         for (d, p), windows in hits.items():
             for _, s, e in sorted(windows):
@@ -120,6 +136,32 @@ class PassageIndex:
         return float(share) if share >= self.rules.common else 0.0
 
 
+def _windows(doc: np.ndarray, first: np.ndarray, size: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(start, end, size)`` by start of overlapping windows of several sizes."""
+    opens, closes = first[:-1][first[:-1] < first[1:]], first[1:][first[:-1] < first[1:]]
+    starts, sizes = [], []
+    while True:
+        # Windows start anew in each document; the last one ends with it.
+        start = np.unique(np.r_[np.arange(0, len(doc), max(size // 4, 1)), opens, np.maximum(closes - size, opens)])
+        starts.append(start)
+        sizes.append(np.full(len(start), size))
+        if size >= largest:
+            break
+        size = min(int(size * 1.4) + 1, largest)
+    start, size = np.concatenate(starts), np.concatenate(sizes)
+    order = np.argsort(start, kind="stable")
+    start, size = start[order], size[order]
+    return start, np.minimum(start + size, first[doc[start] + 1]), size
+
+
+def _vectors(passages: list[np.ndarray], weight: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Passage x term: the TF-IDF vectors, scaled like those of windows."""
+    vectors = np.zeros((len(passages), len(terms)))
+    for vector, p in zip(vectors, passages):
+        np.add.at(vector, np.searchsorted(terms, p), weight[p] / np.sqrt((weight[p] ** 2).sum()))
+    return vectors
+
+
 def lookup(vocabulary: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Position of each word in the sorted vocabulary, its length if absent."""
     at = np.searchsorted(vocabulary, word)
@@ -146,14 +188,16 @@ def build_index(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules(), l
             for part in np.array_split(mine, -(-len(mine) // rules.longest)):
                 owner.append(row + int(d))
                 passages.append(part)
+    order = sorted(range(len(passages)), key=lambda p: len(passages[p]))
+    owner, passages = [owner[p] for p in order], [passages[p] for p in order]
     vocabulary = np.unique(np.concatenate(passages)) if passages else np.zeros(0, np.uint64)
     n_docs, seen = _document_frequencies(docs, vocabulary)
     # Words outside the benchmark count as fairly rare, as most are.
     weight = np.log((n_docs + 1) / (np.r_[seen, n_docs / 100] + 1)) + 0.01
     terms = [lookup(vocabulary, p) for p in passages]
-    basis = _svd_basis(docs.sparkSession, terms, weight, min(rules.dimensions, len(terms))) if terms else np.zeros((0, 0))
-    latent = np.array([(basis[t] * weight[t, None]).sum(0) / np.sqrt((weight[t] ** 2).sum()) for t in terms])
-    return PassageIndex(rules, np.array(owner, int), terms, vocabulary, weight, basis, latent)
+    groups = np.array_split(np.arange(len(terms)), -(-len(terms) // rules.dimensions)) if terms else []
+    spaces = [_latent_space(terms, weight, int(g[0]), int(g[-1]) + 1) for g in groups]
+    return PassageIndex(rules, np.array(owner, int), terms, vocabulary, weight, spaces)
 
 
 def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
@@ -180,37 +224,16 @@ def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int,
     return int(seen[-1]), seen[:-1]
 
 
-def _svd_basis(spark, passages: list[np.ndarray], weight: np.ndarray, k: int, rounds: int = 3) -> np.ndarray:
-    """Leading right singular vectors of the passages' TF-IDF matrix.
-
-    Randomised subspace iteration: tasks multiply their share of the rows with
-    the current basis and send back sums per term, and the driver, which holds
-    one row per benchmark word, makes the basis orthogonal again.
-    """
-    rows = spark.createDataFrame([(t.tolist(),) for t in passages], "terms array<long>")
-    rows = rows.repartition(max(1, min(len(passages) // 1000, spark.sparkContext.defaultParallelism)))
-    terms = len(weight) - 1
-    basis = np.linalg.qr(np.random.default_rng(7).standard_normal((terms, k)))[0]
-    for _ in range(rounds):
-
-        def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total: dict[int, np.ndarray] = {}
-            for batch in batches:
-                for row in batch.column(0).to_pylist():
-                    t = np.array(row)
-                    w = weight[t] / np.sqrt((weight[t] ** 2).sum())
-                    image = w @ basis[t]
-                    for i, x in zip(t.tolist(), w):
-                        total[i] = total.get(i, 0) + x * image
-            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array([v.tolist() for v in total.values()], pa.list_(pa.float64()))], names=["term", "v"])
-
-        parts = rows.mapInArrow(multiply, "term long, v array<double>")
-        image = np.zeros((terms, k))
-        summed = parts.groupBy("term").agg(*[F.sum(F.get("v", F.lit(j))).alias(f"v{j}") for j in range(k)]) if rows.rdd.getNumPartitions() > 1 else parts
-        for r in summed.toLocalIterator():
-            image[r[0]] = r[1:] if len(r) > 2 or k == 1 and not isinstance(r[1], list) else r[1]
-        basis = np.linalg.qr(image)[0]
-    return basis
+def _latent_space(passages: list[np.ndarray], weight: np.ndarray, first: int, last: int) -> LatentSpace:
+    """Singular vectors of the TF-IDF matrix of passages ``first`` to ``last``,
+    from the products of its rows. Only dimensions without weight are left out,
+    which repeated passages have."""
+    terms = np.unique(np.concatenate(passages[first:last]))
+    vectors = _vectors(passages[first:last], weight, terms)
+    square, left = np.linalg.eigh(vectors @ vectors.T)
+    use = square > 1e-9 * square[-1]
+    scale = np.sqrt(square[use])
+    return LatentSpace(first, terms, left[:, use] / scale, left[:, use] * scale)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
