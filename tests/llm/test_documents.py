@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from visbag.llm import exact_dedup, mixing, near_dedup, repeats, sharding
+from visbag.llm import bytewise, exact_dedup, mixing, near_dedup, repeats, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, shard string"
 
@@ -124,6 +124,19 @@ def test_near_copies_match_all_pairs(docs, monkeypatch, few):
             assert (r["n_shingles"], r["component_id"]) == want[r["doc_id"]]
 
 
+@pytest.mark.parametrize("k", [4, 5])
+@pytest.mark.parametrize("n", [1, 2, 3, 4, 5])
+def test_a_short_text_alone_has_one_shingle(n, k):
+    data = np.frombuffer(" ".join(words(n, n)).encode(), np.uint8)
+    doc, shingle = bytewise.shingle_sets(data, np.array([0, len(data)]), k)
+    assert doc.tolist() == [0] * max(n - k + 1, 1) and len(shingle) == len(doc)
+
+
+def test_near_copies_of_a_table_with_one_short_text(spark):
+    got = near_dedup.near_copies(spark.createDataFrame([(7, "two words")], "doc_id long, text string"), near_dedup.Likeness(4, 85, 100))
+    assert [(r["doc_id"], r["n_shingles"], r["component_id"]) for r in got.collect()] == [(7, 1, 7)]
+
+
 def test_repeated_strings_match_a_window_count(docs):
     width = 40
     data = [(r[1] or "").encode() for r in build()]

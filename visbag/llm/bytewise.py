@@ -96,8 +96,9 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndar
     whole, sums = np.ones(n, bool), np.zeros(n, np.uint64)
     for t in range(k):
         same = np.zeros(n, bool)
-        same[: n - t] = doc[t:] == doc[: n - t]
-        sums[: n - t] += np.where(same[: n - t], word[t:] * powers(BASE, k + 1)[t + 1], np.uint64(0))
+        last = max(n - t, 0)
+        same[:last] = doc[t:] == doc[:last]
+        sums[:last] += np.where(same[:last], word[t:] * powers(BASE, k + 1)[t + 1], np.uint64(0))
         whole = same
     counts = np.bincount(doc, minlength=len(offsets) - 1)
     opens = np.r_[True, doc[1:] != doc[:-1]]
