@@ -10,6 +10,7 @@ import re
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from visbag.llm import decontamination, language_id, private_data, quality, warc
 from visbag.llm.tables import connected_components, rank_in_groups
@@ -111,6 +112,27 @@ def test_strict_spans_match_a_plain_scan(spark):
     assert private_data.find_private_data(docs.limit(0)).isEmpty()
 
 
+def test_threshold_rests_on_all_candidates_set_aside(spark, monkeypatch):
+    rng = random.Random(9)
+
+    def number(n: int) -> str:
+        """Digits with a right check digit, less often so the longer they are."""
+        d = [rng.randrange(10) for _ in range(n - 1)]
+        check = -sum(x if i % 2 else 2 * x - 9 * (x > 4) for i, x in enumerate(d[::-1])) % 10
+        return "".join(map(str, [*d, (check + (rng.random() < (n - 14) / 30)) % 10]))
+
+    docs = [(i, " and ".join(number(rng.randint(14, 19)) for _ in range(10))) for i in range(400)]
+    calls, fit = [], private_data.fit_scorer
+    monkeypatch.setattr(private_data, "fit_scorer", lambda rows, **options: calls.append((rows, fit(rows, **options))) or calls[-1][1])
+    private_data.find_private_data(spark.createDataFrame(docs, "doc_id long, text string"), sample=400)
+    rows, (trees, weights, threshold) = calls[0]
+    score = F.round(private_data._score(trees, weights, lambda i: F.get("x", F.lit(i))), 2)
+    aside = private_data.labelled_candidates(rows).where("h % 5 = 0").select(score, "label").collect()
+    assert len(aside) > 600
+    share = {s: [label for other, label in aside if other >= s] for s, _ in aside}
+    assert threshold == min(s for s, labels in share.items() if sum(labels) >= 0.95 * len(labels))
+
+
 def test_archives_round_trip(spark, scratch):
     long_page = "<p>" + "é" * 900
     pages = [(1, "http://a/1", long_page), (2, None, long_page), (3, "http://a/\r\n3", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "a\r\n\r\nb" * 300)]

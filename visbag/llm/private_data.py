@@ -105,21 +105,28 @@ def _features(span: Column) -> list[Column]:
     return [f.cast("double") for f in features]
 
 
+def labelled_candidates(rows: DataFrame) -> DataFrame:
+    """``(x, label, h)``: features of the candidates that the checks confirmed
+    (1) or refuted (0), and a hash that picks samples."""
+    seen = rows.select(F.explode("loose").alias("s"), "base", "refuted")
+    same = lambda other: F.exists(other, lambda b: (b["rank"] == F.col("s.rank")) & (b["start"] < F.col("s.end")) & (b["end"] > F.col("s.start")))
+    seen = seen.withColumn("label", F.when(same(F.col("base")), 1.0).when(same(F.col("refuted")), 0.0)).where("label is not null")
+    return seen.select(F.array(*_features(F.col("s"))).alias("x"), "label", F.pmod(F.xxhash64("s.hit", "s.start"), F.lit(1 << 20)).alias("h"))
+
+
 def fit_scorer(rows: DataFrame, precision: float = 0.95, sample: int = 20_000):
     """``(trees, weights, threshold)`` learnt from the candidates of ``rows``,
     or None where the checks confirmed or refuted nothing.
 
-    About ``sample`` candidates at most are used, picked by a hash; a fifth of
-    them sets the threshold: the lowest score from which at least ``precision``
-    of the candidates are confirmed ones.
+    A fifth of all candidates, picked by a hash, sets the threshold: the lowest
+    score from which at least ``precision`` of them are confirmed ones. The
+    trees learn from the others, or from a sample of them where there are more
+    than about ``sample`` candidates.
     """
-    seen = rows.select(F.explode("loose").alias("s"), "base", "refuted")
-    same = lambda other: F.exists(other, lambda b: (b["rank"] == F.col("s.rank")) & (b["start"] < F.col("s.end")) & (b["end"] > F.col("s.start")))
-    seen = seen.withColumn("label", F.when(same(F.col("base")), 1.0).when(same(F.col("refuted")), 0.0)).where("label is not null")
-    seen = saved(seen.select(F.array(*_features(F.col("s"))).alias("x"), "label", F.pmod(F.xxhash64("s.hit", "s.start"), F.lit(1 << 20)).alias("h")), "candidates")
+    seen = saved(labelled_candidates(rows), "candidates")
     n = max(seen.count(), 1)
-    seen = seen.where(F.col("h") < sample * (1 << 20) // max(n, sample))
     train, aside = seen.where("h % 5 > 0"), seen.where("h % 5 = 0")
+    train = train.where(F.col("h") < sample * (1 << 20) // max(n, sample))
     if train.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=12, maxDepth=4, seed=3).fit(train.orderBy("h", "x").coalesce(1).select(array_to_vector("x").alias("features"), "label"))
