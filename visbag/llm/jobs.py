@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visbag.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, private_data, quality, repeats, sharding, warc
+from visbag.llm import (
+    byte_pairs,
+    decontamination,
+    exact_dedup,
+    language_id,
+    mixing,
+    near_dedup,
+    private_data,
+    quality,
+    repeats,
+    resampling,
+    sharding,
+    spelling,
+    warc,
+)
 from visbag.llm.tables import saved, table
 from visbag.session import new_work_dir
 
@@ -97,3 +113,26 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without repeated strings of 200 bytes."""
     return repeats.remove_repeats(table(spark, tables_dir, "documents")).drop("kept")
+
+
+def target_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark in single words, and the tenth
+    of the documents drawn by it."""
+    docs, target = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
+    return resampling.resample(docs, target, resampling.Features(longest=1, buckets=10_000), percent=10, least_words=20, seed=2024)
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of the documents, rare ones with their likely correct forms."""
+    return spelling.group_variants(spelling.count_words(table(spark, tables_dir, "documents")))
+
+
+def token_ids(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with digests of their ids and of the
+    bytes that these decode to. ``vocabulary`` is a rank file, by default the
+    one for many languages in the folder that ``TOKENIZER_DIR`` names."""
+    ranks = byte_pairs.read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_pairs.encode_texts(table(spark, tables_dir, "documents"), ranks)
+    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
+    rows = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), "ids")
+    return byte_pairs.decode_ids(rows, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
