@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from helpers import bmp_bytes, png_bytes
+from helpers import bmp_bytes, jpeg_bytes, png_bytes
 from visbag.operators.labels import suggest_class, with_label
 from visbag.plans import landing_jobs
 from visbag.sources import images as I
@@ -149,3 +149,22 @@ def test_palette_png_decodes_to_colour(spark):
     assert got["pixels"] == pytest.approx([grey0, grey1, grey1, grey0], abs=1e-6)
     meta = I.decode_images(_files(spark, [("file:/l/b/ant/p.png", png)])).first()
     assert meta["n_channels"] == 3
+
+
+def test_photos_decode_like_other_images(spark):
+    rgb = np.zeros((6, 9, 3), np.uint8) + np.array([200, 100, 50], np.uint8)
+    photo, grey = jpeg_bytes(spark, rgb), 0.299 * 200 + 0.587 * 100 + 0.114 * 50
+    items = [
+        ("file:/l/b/ant/a b.JPG", photo),
+        ("file:/l/b/ant/a b.JPG", photo),
+        ("file:/l/b/ant/copy", photo),
+        ("file:/l/b/ant/cut.jpg", photo[: len(photo) // 2]),
+        ("file:/l/b/ant/junk.jpg", b"\xff\xd8\xffjunk\xff\xd9"),
+        ("file:/l/b/ant/c.png", png_bytes(rgb)),
+    ]
+    files = _files(spark, items)
+    got = {r["path"].rsplit("/", 1)[1]: tuple(r)[1:] for r in I.decode_images(files).collect()}
+    assert got == {n: (True, 9, 6, 3) for n in ("a b.JPG", "copy", "c.png")} | {n: (False, None, None, None) for n in ("cut.jpg", "junk.jpg")}
+    pixels = I.grey_pixels(files).collect()
+    assert sorted(r["path"].rsplit("/", 1)[1] for r in pixels) == ["a b.JPG", "c.png", "copy"]
+    assert all(len(r["pixels"]) == 54 and abs(r["pixels"][7] * 255 - grey) < 3 for r in pixels)

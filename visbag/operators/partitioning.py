@@ -12,6 +12,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A large input already arrives in many scan splits and is returned
     unchanged, so no shuffle is added; a small table stored as one Parquet
     row group would otherwise run its NumPy work in a single task.
+
+    ``df`` must be a table as read, perhaps filtered or projected. To count the
+    partitions that a shuffle leaves, Spark would run all steps before it.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:

@@ -22,7 +22,7 @@ from visbag.operators.nearest import assign_nearest_multi
 from visbag.operators.split import assign_split
 from visbag.session import new_work_dir
 from visbag.sources.lines import labeled_text, output_part, write_lines
-from visbag.sources.tables import read_table
+from visbag.sources.tables import read_table, spread_table
 
 VOCABULARY_SIZE = 200
 
@@ -35,9 +35,14 @@ def _keypoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "keypoints")
 
 
+def _descriptors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keypoints, for steps that search words for every row."""
+    return spread_table(spark, tables_dir, "keypoints")
+
+
 def _words(spark: SparkSession, tables_dir: str, keep=("image_id", "keypoint_id")) -> DataFrame:
     ids, cents = _codebook(spark, tables_dir)
-    return H.assign_words(_keypoints(spark, tables_dir), ids, cents, keep)
+    return H.assign_words(_descriptors(spark, tables_dir), ids, cents, keep)
 
 
 def _per_image_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +74,7 @@ def approx_assign_visual_words(spark: SparkSession, tables_dir: str, rank: int =
     nearest of the shortlist is kept (with its exact distance)."""
     ids, cents = _codebook(spark, tables_dir)
     basis = H.codebook_basis(cents, rank)
-    words = H.assign_words(_keypoints(spark, tables_dir), ids, cents, shortlist=shortlist, basis=basis)
+    words = H.assign_words(_descriptors(spark, tables_dir), ids, cents, shortlist=shortlist, basis=basis)
     return H.distinct_words(words)
 
 
@@ -309,8 +314,11 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 
 def distinct_descriptors(keypoints: DataFrame) -> DataFrame:
-    """Descriptors of the distinct keypoints."""
-    return keypoints.dropDuplicates(["image_id", "keypoint_id"]).select("descriptor")
+    """Descriptors of the distinct keypoints, dealt over all shuffle partitions:
+    with a set number of them, the fit needs no second shuffle to spread."""
+    tasks = int(keypoints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = ["image_id", "keypoint_id"]
+    return keypoints.select(*key, "descriptor").repartition(tasks, *key).dropDuplicates(key).select("descriptor")
 
 
 def sample_images(keypoints: DataFrame, one_in: int = 10, seed: str = "0") -> DataFrame:
@@ -336,7 +344,7 @@ def featurize_archive_sampled_vocabulary(spark: SparkSession, tables_dir: str, o
     """Word-count histograms of all archived images with a vocabulary fitted
     on a one-in-ten image sample; vocabulary and histograms are written as tables."""
     out = out_dir or new_work_dir(spark, "featurize_archive_sampled_vocabulary")
-    kp = _keypoints(spark, tables_dir)
+    kp = _descriptors(spark, tables_dir)
     vocab = fit_vocab(distinct_descriptors(sample_images(kp)), k=VOCABULARY_SIZE)
     vocab.to_frame(spark).write.mode("overwrite").parquet(f"{out}/vocabulary")
     ids = np.arange(len(vocab.centroids), dtype=np.int32)
@@ -390,7 +398,7 @@ def vocabulary_size_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     once for the four histogram builds. Histograms of archived images of
     known classes are split 60/40 by a hash of the image id.
     """
-    kp = _keypoints(spark, tables_dir)
+    kp = _descriptors(spark, tables_dir)
     sample = distinct_descriptors(sample_images(kp))
     vocabs = [fit_vocab(sample, k=k) for k in VOCABULARY_SIZES]
     out = new_work_dir(spark, "vocabulary_size_sweep")

@@ -20,7 +20,7 @@ from visbag.operators.labels import suggest_class, with_label
 from visbag.session import new_work_dir
 from visbag.sources import images as I
 from visbag.sources.lines import labeled_text, output_part, write_lines
-from visbag.sources.tables import read_table
+from visbag.sources.tables import read_table, spread_table
 
 LATE_SECONDS = 86_400
 
@@ -29,6 +29,10 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "image_files")
 
 
+def _contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_table(spark, tables_dir, "image_files")
+
+
 def _paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _files(spark, tables_dir).select("path").distinct()
 
@@ -92,7 +96,7 @@ def duplicate_image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct paths with their size, format and decode result."""
-    files = _files(spark, tables_dir).withColumn("format", I.file_format(F.col("content"), F.col("length")))
+    files = _contents(spark, tables_dir).withColumn("format", I.file_format(F.col("content"), F.col("length")))
     decoded = I.decode_images(files, ["path", "length", "format"])
     return decoded.dropDuplicates(["path"])
 
@@ -121,7 +125,7 @@ def image_format_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def to_grayscale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One grey band of floats in [0, 1] for every decodable landed image."""
-    return I.grey_pixels(_files(spark, tables_dir))
+    return I.grey_pixels(_contents(spark, tables_dir))
 
 
 def landing_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,8 +189,7 @@ def ingest_files(files: DataFrame, classes: DataFrame, out_dir: str) -> DataFram
     staged_path = f"{out_dir}/_staged/{uuid.uuid4().hex}"
     ingest_status(fresh, classes).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    # One row per path with its bytes: repeated listing rows carry identical bytes.
-    payload = fresh.select("path", "content").dropDuplicates(["path"])
+    payload = I.one_row_per_path(fresh.select("path", "content"))
     staged.where(F.col("status") == "ok").join(payload, "path").write.mode("append").parquet(f"{out_dir}/images")
     staged.where(F.col("status") != "ok").write.mode("append").parquet(f"{out_dir}/quarantine")
     return staged
@@ -220,7 +223,7 @@ def ingest_image_files(spark: SparkSession, tables_dir: str, out_dir: str | None
     quarantine for hidden, empty and undecodable files; report every
     distinct path with its folder, label, status and size."""
     out = out_dir or new_work_dir(spark, "ingest_image_files")
-    ingest_files(_files(spark, tables_dir), read_table(spark, tables_dir, "class_names"), out)
+    ingest_files(_contents(spark, tables_dir), read_table(spark, tables_dir, "class_names"), out)
     return landed_table(spark, out)
 
 
@@ -285,7 +288,7 @@ FROM d GROUP BY batch
 def extract_keypoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scale-invariant keypoints with 128-value descriptors of every
     decodable landed image (one row per keypoint, keyed by path)."""
-    return K.extract_keypoints(I.grey_pixels(_files(spark, tables_dir)))
+    return K.extract_keypoints(I.grey_pixels(_contents(spark, tables_dir)))
 
 
 def featurize_images(
@@ -305,7 +308,7 @@ def featurize_images(
     """
     out = out_dir or new_work_dir(spark, "featurize_images")
     # One decode and extraction pass; images without keypoints keep a row.
-    K.extract_keypoints(I.grey_pixels(_files(spark, tables_dir)), keep_empty=True).write.mode("overwrite").parquet(
+    K.extract_keypoints(I.grey_pixels(_contents(spark, tables_dir)), keep_empty=True).write.mode("overwrite").parquet(
         f"{out}/keypoints"
     )
     extracted = spark.read.parquet(f"{out}/keypoints")

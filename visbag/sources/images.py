@@ -5,10 +5,10 @@ schema of Spark's ``binaryFile`` source. ``scan_image_folder`` produces that
 table from a folder tree; the other operators take such a table, so they
 work the same on a fresh listing and on a stored landing table.
 
-Decoding runs in ``mapInArrow`` tasks over small Arrow batches (an image's
-bytes never leave its task) and emits only metadata, or grey pixels when
-asked. Repeated listing rows are removed on the narrow metadata afterwards,
-so raw bytes are not shuffled for de-duplication.
+PNG and BMP are decoded in ``mapInArrow`` tasks over small Arrow batches (an
+image's bytes never leave its task), JPEG by Spark's image source. Only metadata
+comes out, or grey pixels when asked. Repeated listing rows are removed on narrow
+columns, so neither bytes nor pixels are shuffled for it.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visbag.functions.paths import file_name_of, folder_of
-from visbag.operators.partitioning import spread
+from visbag.operators.joins import broadcast_if_small
 from visbag.session import ship_package
 from visbag.sources import codec
+from visbag.sources.photos import decode_photos, is_photo
 
 
 def scan_image_folder(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
@@ -36,15 +37,13 @@ def scan_image_folder(spark: SparkSession, root: str, glob: str | None = None) -
     return reader.load(root)
 
 
-def read_image_folder(spark: SparkSession, root: str, drop_invalid: bool = False) -> DataFrame:
-    """Spark's image source over a folder tree: ``image`` structs with
-    origin, size, channels and BGR bytes."""
-    return (
-        spark.read.format("image")
-        .option("recursiveFileLookup", "true")
-        .option("dropInvalid", str(drop_invalid).lower())
-        .load(root)
-    )
+def one_row_per_path(files: DataFrame) -> DataFrame:
+    """``files`` without repeated rows of a path. Only rows whose path repeats
+    are shuffled, not all bytes."""
+    repeated = files.groupBy("path").count().where("count > 1").select("path")
+    repeated = broadcast_if_small(repeated)
+    again = files.join(repeated, "path", "left_semi").dropDuplicates(["path"])
+    return files.join(repeated, "path", "left_anti").unionByName(again)
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
@@ -82,6 +81,9 @@ def decode_images(files: DataFrame, keep: list[str] | None = None, with_pixels:
     ``with_pixels``, ``pixels``: the grey band as ``array<float>``, row by
     row from the top. Sizes and pixels are null for undecodable rows.
 
+    Photos among the rows are written as files for Spark's image source, when
+    this is called; that reads ``content`` once more.
+
     Each Arrow batch holds ``spark.sql.execution.arrow.maxRecordsPerBatch``
     files' bytes; keep it small (``visbag.session`` uses 1024) when files
     are large."""
@@ -123,7 +125,10 @@ def decode_images(files: DataFrame, keep: list[str] | None = None, with_pixels:
 
     ship_package(files.sparkSession)
     cols = list(dict.fromkeys(keep + ["content"]))
-    return spread(files.select(*cols)).mapInArrow(run, schema)
+    photos = decode_photos(files.where(is_photo(F.col("content"))), keep, with_pixels)
+    if photos is None:
+        return files.select(*cols).mapInArrow(run, schema)
+    return files.where(~is_photo(F.col("content"))).select(*cols).mapInArrow(run, schema).unionByName(photos)
 
 
 def file_format(content: F.Column, length: F.Column) -> F.Column:
@@ -145,5 +150,5 @@ def with_path_parts(df: DataFrame, path: str = "path") -> DataFrame:
 
 def grey_pixels(files: DataFrame) -> DataFrame:
     """``(path, width, height, pixels)`` of every decodable distinct path."""
-    decoded = decode_images(files, ["path"], with_pixels=True).where("decodable")
-    return decoded.dropDuplicates(["path"]).select("path", "width", "height", "pixels")
+    decoded = decode_images(one_row_per_path(files), ["path"], with_pixels=True)
+    return decoded.where("decodable").select("path", "width", "height", "pixels")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visbag.operators.partitioning import spread
+
 LABELED_TRAIN_PREFIX = "histograms/train-"
 LABELED_HOLDOUT_PREFIX = "histograms/holdout-"
 VECTOR_TRAIN_PREFIX = "vectors/train-"
@@ -17,6 +19,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table`` for steps that work hard on each row: a small table
+    stored as a single piece is spread over the cluster."""
+    return spread(read_table(spark, folder, name))
+
+
 def lines_with_prefix(lines: DataFrame, prefix: str) -> DataFrame:
     """Lines of the files whose name starts with ``prefix`` (pushed down as a
     ``StringStartsWith`` filter)."""
