@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from visbag.llm import decontamination, language_id, private_data, quality, warc
-from visbag.llm.tables import connected_components, rank_in_groups
+from visbag.operators.components import connected_components
+from visbag.operators.ranking import rank_in_groups
 
 SYLLABLES = {"aa": "ka lo mi tu re", "bb": "sch ung ver ein ich", "cc": "que oui eau tre ion"}
 

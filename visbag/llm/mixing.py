@@ -16,8 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visbag.llm.tables import rank_in_groups, saved
 from visbag.operators.joins import broadcast_if_small
+from visbag.operators.ranking import rank_in_groups
+from visbag.sources.stored import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 

@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visbag.llm.bytewise import mix, shingle_sets, text_blocks
-from visbag.llm.tables import connected_components, saved
+from visbag.operators.components import connected_components
 from visbag.operators.joins import broadcast_if_small
 from visbag.session import ship_package
+from visbag.sources.stored import saved
 
 # Blocks of a sketch for each shingle of the largest set in its band, in the
 # order of trying.

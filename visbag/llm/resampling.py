@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visbag.llm.tables import rank_in_groups, saved
+from visbag.operators.ranking import rank_in_groups
 from visbag.session import ship_package
+from visbag.sources.stored import saved
 
 # ASCII letters and digits and all bytes of other letters stay; the rest is blank.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
