@@ -30,6 +30,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visbag.functions.vectors import array_sum, squared_distance
+from visbag.operators.components import connected_components
+from visbag.operators.joins import broadcast_if_small
+from visbag.operators.ranking import rank_in_groups
+from visbag.sources.stored import saved
 
 # Rows per cell above which a cell is split into salted sub-keys.
 HOT_CELL_ROWS = 200_000
@@ -47,10 +51,14 @@ def _norm(features: str) -> F.Column:
 
 def fit_pc_basis(rows: DataFrame, features: str, dim: int, components: int = BOUND_COMPONENTS):
     """Spark ML ``PCA`` on an array column of width ``dim`` (the fit
-    aggregates a dim x dim Gramian); returns the fitted model."""
+    aggregates a dim x dim Gramian); returns the fitted model, None without
+    rows."""
     from pyspark.ml.feature import PCA
     from pyspark.ml.functions import array_to_vector
 
+    if rows.isEmpty():
+        return None
+
     k = max(1, min(components, dim))
     return PCA(k=k, inputCol="_v", outputCol="_pcv").fit(rows.select(array_to_vector(F.col(features)).alias("_v")))
 
@@ -63,6 +71,8 @@ def project_pc(model, rows: DataFrame, features: str, out: str = "_pc") -> DataF
     cheap lower bound before the full distance is computed."""
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
+    if model is None:
+        return rows.withColumn(out, F.array().cast("array<double>"))
     vecs = rows.withColumn("_v", array_to_vector(F.col(features)))
     return model.transform(vecs).withColumn(out, vector_to_array("_pcv")).drop("_v", "_pcv")
 
@@ -172,6 +182,28 @@ def pairs_within(rows: DataFrame, max_distance: float, id_cols: list[str], featu
     return pairs_between(rows, rows, max_distance, id_cols, features, dim)
 
 
+def near_copy_groups(rows: DataFrame, max_distance: float, id_cols: list[str], features: str = "features", dim: int = 200) -> DataFrame:
+    """The id columns of every row, those of the first row of its group as
+    ``group_<id>``, and ``n_group``, the group's number of rows.
+
+    Rows within ``max_distance`` are in one group, and so are all that a chain of
+    such rows connects. Equal rows are joined first and searched once, so a
+    vector repeated a million times makes no pairs.
+    """
+    kind = F.sha2(F.array_join(F.col(features).cast("array<string>"), " "), 256).alias("_kind")
+    ranked = rank_in_groups(rows.select(*id_cols, features), [], id_cols, "_id").select("*", kind)
+    ranked = saved(ranked, "ranked")
+    kinds = saved(ranked.groupBy("_kind").agg(F.min("_id").alias("_first"), F.min_by(features, "_id").alias(features)), "kinds")
+    pairs = pairs_within(kinds, max_distance, ["_first"], features, dim).where("left__first < right__first")
+    groups = connected_components(pairs, "left__first", "right__first")
+    groups = kinds.join(groups, F.col("_first") == F.col("node"), "left").select("_kind", F.coalesce("component", "_first").alias("_group"))
+    members = saved(ranked.select(*id_cols, "_id", "_kind").join(broadcast_if_small(groups), "_kind"), "members")
+    heads = members.groupBy("_group").agg(F.count("*").alias("n_group"), *[F.min_by(c, "_id").alias(f"group_{c}") for c in id_cols])
+    several = broadcast_if_small(heads.where("n_group > 1"))
+    own = [F.coalesce(f"group_{c}", c).alias(f"group_{c}") for c in id_cols]
+    return members.join(several, "_group", "left").select(*id_cols, *own, F.coalesce("n_group", F.lit(1)).cast("long").alias("n_group"))
+
+
 def approx_pairs_within(
     rows: DataFrame,
     max_distance: float,
@@ -189,6 +221,8 @@ def approx_pairs_within(
 
     r = float(max_distance)
     m = min(BOUND_COMPONENTS, dim)
+    if rows.isEmpty():
+        return pairs_within(rows, r, id_cols, features, dim)
     projected = with_pc_projection(rows.select(*id_cols, features), features, dim, m)
     vecs = projected.select(*id_cols, features, "_pc", array_to_vector(features).alias("_v"))
     lsh = BucketedRandomProjectionLSH(

@@ -260,13 +260,17 @@ def validate_keypoints(spark: SparkSession, tables_dir: str, out_dir: str | None
 # Labelled histograms of the archive
 
 
-def archive_features(spark: SparkSession, tables_dir: str, hist: DataFrame | None = None) -> DataFrame:
+def archive_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(image_id, label, file_name, features)`` of every archived image."""
-    images = read_table(spark, tables_dir, "archive_images")
-    classes = read_table(spark, tables_dir, "class_names")
-    hist = word_histograms(spark, tables_dir) if hist is None else hist
-    dense = H.dense_histograms(hist, VOCABULARY_SIZE)
-    joined = images.select("image_id", "path", "class_folder").join(dense, "image_id")
+    images, classes = (read_table(spark, tables_dir, name) for name in ("archive_images", "class_names"))
+    return labelled_features(images, _words(spark, tables_dir), classes)
+
+
+def labelled_features(images: DataFrame, words: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(image_id, label, file_name, features)`` of every image of ``images``
+    from the ``words`` of its keypoints."""
+    hist = H.histograms_for_images(images, H.image_histograms(words))
+    joined = images.select("image_id", "path", "class_folder").join(H.dense_histograms(hist, VOCABULARY_SIZE), "image_id")
     return with_label(joined, "class_folder", classes).select(
         "image_id", "label", file_name_of(F.col("path")).alias("file_name"), "features"
     )

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from visbag.operators import similarity as S
 from visbag.plans.text_jobs import READ_VECTORS_SQL as _VECTORS
 from visbag.plans.text_jobs import vector_rows
+from visbag.session import new_work_dir
+from visbag.sources.lines import vector_text, write_lines
+from visbag.sources.stored import saved
 from visbag.sources.tables import VECTOR_TEST_PREFIX, VECTOR_TRAIN_PREFIX, lines_with_prefix
 
 MAX_DISTANCE = 10.0
@@ -55,6 +58,18 @@ def similar_images_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def drop_near_copies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Groups of near-copy histograms (chains of distances up to 10) with the one
+    that stays, the first of each; those are written as vector text lines."""
+    rows = vector_rows(spark, tables_dir)
+    groups = S.near_copy_groups(rows, MAX_DISTANCE, ID)
+    first = (F.col("file") == F.col("group_file")) & (F.col("line_no") == F.col("group_line_no"))
+    result = saved(groups.select(*ID, "group_file", F.col("group_line_no").alias("group_line"), "n_group", first.alias("kept")), "groups")
+    kept = rows.join(result.where("kept").select(*ID), ID)
+    write_lines(vector_text(kept), f"{out_dir or new_work_dir(spark, 'drop_near_copies')}/lines")
+    return result
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): brute force over all pairs.
 PAIRWISE_DISTANCES_SQL = f"""
@@ -78,3 +93,13 @@ d AS (
 )
 SELECT file, line_no, CAST(rank AS INTEGER) AS rank, neighbor_file, neighbor_line, distance FROM r WHERE rank <= 5
 """
+
+DROP_NEAR_COPIES_SQL = f"""
+WITH RECURSIVE v AS ({_VECTORS}),
+k AS (SELECT *, row_number() OVER (ORDER BY file, line_no) AS id FROM v),
+near AS (SELECT a.id AS a, b.id AS b FROM k a JOIN k b ON list_distance(a.features, b.features) <= 10),
+reach AS (SELECT a, b FROM near UNION SELECT r.a, n.b FROM reach r JOIN near n ON r.b = n.a),
+g AS (SELECT a AS id, min(b) AS first, count(*) AS n_group FROM reach GROUP BY a)
+SELECT k.file, k.line_no, f.file AS group_file, f.line_no AS group_line, g.n_group, g.first = k.id AS kept
+FROM k JOIN g USING (id) JOIN k f ON f.id = g.first
+"""
