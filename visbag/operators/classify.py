@@ -107,6 +107,18 @@ class NaiveBayesModel:
             data, "label double, n_rows bigint, log_prior double, log_theta array<double>"
         )
 
+    def save(self, path: str) -> None:
+        """Write the model, one row per class, to ``path``."""
+        frame = self.to_frame(SparkSession.getActiveSession()).withColumn("smoothing", F.lit(self.smoothing))
+        frame.coalesce(1).write.mode("overwrite").parquet(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "NaiveBayesModel":
+        """Read a model written by ``save``."""
+        rows = spark.read.parquet(path).orderBy("label").collect()
+        table = [np.array([r[c] for r in rows]) for c in ("label", "n_rows", "log_prior", "log_theta")]
+        return NaiveBayesModel(*table, rows[0]["smoothing"] if rows else DEFAULT_SMOOTHING)
+
     def predict(self, rows: DataFrame, keep: list[str], features: str = "features") -> DataFrame:
         """Add ``prediction`` (a label value) to each row."""
         return predict_naive_bayes_models(rows, [self], keep, features=features)

@@ -112,7 +112,8 @@ def assign_nearest(
     """Add the nearest centroid's id and the exact distance to it.
 
     ``keep`` columns pass through unchanged. Rows whose vector is null or of
-    the wrong length get null id and distance. With ``shortlist`` and
+    the wrong length, and all rows if there are no centroids, get null id and
+    distance. With ``shortlist`` and
     ``basis`` the search is approximate (see ``shortlist_rows``).
     """
     centroids = np.ascontiguousarray(centroids, dtype=np.float64)
@@ -138,7 +139,8 @@ def assign_nearest(
             out_id = np.zeros(n, dtype=np.int32)
             out_dist = np.zeros(n, dtype=np.float64)
             x, valid = list_column_to_matrix(batch.column(vector_col), dim)
-            for s in range(0, n, _CHUNK_ROWS):
+            valid &= len(centroids) > 0
+            for s in range(0, n if len(centroids) else 0, _CHUNK_ROWS):
                 e = min(n, s + _CHUNK_ROWS)
                 if approx:
                     idx, dist = shortlist_rows(x[s:e], centroids, basis, c_proj, shortlist)

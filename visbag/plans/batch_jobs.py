@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from visbag.plans.landing_jobs import ingest_status
 from visbag.session import new_work_dir
 from visbag.sources.images import one_row_per_path
 from visbag.sources.photos import read_image_folder, write_files
-from visbag.sources.stored import saved
+from visbag.sources.stored import read_log, saved
 from visbag.sources.tables import read_table, spread_table
 
 STATUSES = ["ok", "hidden", "empty", "undecodable"]
@@ -27,18 +26,15 @@ FILES = (
 
 def manifest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The batches that are complete below ``out_dir``, with their file counts."""
-    try:
-        return spark.read.schema(MANIFEST).parquet(f"{out_dir}/manifest")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], MANIFEST)
+    found = read_log(spark, f"{out_dir}/manifest", MANIFEST)
+    return spark.createDataFrame([], MANIFEST) if found is None else found
 
 
 def landed_files(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """Table 'images' or 'quarantine' below ``out_dir``, complete batches only."""
     done = broadcast_if_small(manifest(spark, out_dir).select(F.col("batch").alias("_b"), F.col("attempt").alias("_a")))
-    rows = spark.read.schema(FILES).parquet(f"{out_dir}/files/table={table}")
+    rows = read_log(spark, f"{out_dir}/files/table={table}", FILES)
+    rows = spark.createDataFrame([], FILES) if rows is None else rows
     return rows.join(done, F.col("batch").eqNullSafe(F.col("_b")) & (F.col("attempt") == F.col("_a"))).drop("_a", "_b", "attempt")
 
 

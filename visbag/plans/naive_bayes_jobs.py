@@ -241,7 +241,7 @@ GROUP BY s.split
 """
 
 
-def _nb_sql(train: str, test: str, smoothing: float = 115.0) -> str:
+def naive_bayes_sql(train: str, test: str, smoothing: float = 115.0) -> str:
     """Scores of every test row for every class, from the naive Bayes formulas."""
     lam = repr(float(smoothing))
     return f"""
@@ -264,7 +264,7 @@ pred AS (SELECT file, line_no, label, c AS prediction FROM ranked WHERE rn = 1)
 
 _SPLIT_TRAIN = f"SELECT r.* FROM ({_ROWS}) r JOIN ({TRAIN_TEST_SPLIT_SQL}) s USING (file, line_no) WHERE s.split = 'train'"
 _SPLIT_TEST = f"SELECT r.* FROM ({_ROWS}) r JOIN ({TRAIN_TEST_SPLIT_SQL}) s USING (file, line_no) WHERE s.split = 'test'"
-_PRED = _nb_sql(_SPLIT_TRAIN, _SPLIT_TEST)
+_PRED = naive_bayes_sql(_SPLIT_TRAIN, _SPLIT_TEST)
 
 FIT_NAIVE_BAYES_SQL = _PRED + """
 SELECT p.label, p.n AS n_rows, p.lp AS log_prior, list(t.lt ORDER BY t.j) AS log_theta
@@ -347,7 +347,7 @@ FROM pred
 _ALL_TRAIN = f"SELECT * FROM ({_ROWS}) WHERE starts_with(file, 'histograms/train-')"
 _HOLDOUT = f"SELECT * FROM ({_ROWS}) WHERE starts_with(file, 'histograms/holdout-')"
 
-HOLDOUT_REPORT_SQL = _nb_sql(_ALL_TRAIN, _HOLDOUT) + """
+HOLDOUT_REPORT_SQL = naive_bayes_sql(_ALL_TRAIN, _HOLDOUT) + """
 SELECT (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n_test,
        count(*) FILTER (WHERE prediction = label) AS n_correct,
        CASE WHEN (SELECT count(*) FROM test) = 0 THEN NULL
@@ -355,15 +355,15 @@ SELECT (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n
 FROM pred
 """
 
-HOLDOUT_PREDICTIONS_SQL = _nb_sql(_ALL_TRAIN, _HOLDOUT) + "SELECT file, line_no, label, prediction FROM pred"
+HOLDOUT_PREDICTIONS_SQL = naive_bayes_sql(_ALL_TRAIN, _HOLDOUT) + "SELECT file, line_no, label, prediction FROM pred"
 
-CLASSIFY_UNLABELED_VECTORS_SQL = _nb_sql(
+CLASSIFY_UNLABELED_VECTORS_SQL = naive_bayes_sql(
     _ALL_TRAIN,
     f"SELECT file, line_no, NULL::DOUBLE AS label, features FROM ({_VECTORS})",
 ) + "SELECT file, line_no, prediction FROM pred"
 
 CROSS_VALIDATED_NAIVE_BAYES_SQL = "\nUNION ALL\n".join(
-    "(" + _nb_sql(
+    "(" + naive_bayes_sql(
         f"SELECT * FROM ({_ALL_TRAIN}) WHERE {_h(chr(39) + 'fold:' + chr(39) + ' || ' + _KEY)} % 5 <> {f}",
         f"SELECT * FROM ({_ALL_TRAIN}) WHERE {_h(chr(39) + 'fold:' + chr(39) + ' || ' + _KEY)} % 5 = {f}",
     )
@@ -377,7 +377,7 @@ SELECT {f} AS fold, (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FR
 )
 
 NAIVE_BAYES_SMOOTHING_SWEEP_SQL = "\nUNION ALL\n".join(
-    "(" + _nb_sql(_SPLIT_TRAIN, _SPLIT_TEST, lam)
+    "(" + naive_bayes_sql(_SPLIT_TRAIN, _SPLIT_TEST, lam)
     + f"""
 SELECT {lam!r}::DOUBLE AS smoothing, (SELECT count(*) FROM test) AS n_test,
        (SELECT count(*) FROM pred WHERE prediction = label) AS n_correct,

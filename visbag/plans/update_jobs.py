@@ -13,7 +13,8 @@ from visbag.operators import histograms as H
 from visbag.operators.classify import fit_naive_bayes
 from visbag.operators.labels import with_label
 from visbag.operators.matching import nearest_in_image
-from visbag.plans.archive_jobs import FEATURIZE_ARCHIVE_IMAGES_SQL, archive_features, labelled_features
+from visbag.plans.archive_jobs import ASSIGN_VISUAL_WORDS_SQL, FEATURIZE_ARCHIVE_IMAGES_SQL, archive_features, labelled_features
+from visbag.plans.naive_bayes_jobs import naive_bayes_sql
 from visbag.session import new_work_dir
 from visbag.sources.stored import KeyedTable, saved
 from visbag.sources.tables import read_table, spread_table
@@ -114,11 +115,16 @@ def vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
+
+
+def _of_landed(sql: str) -> str:
+    """A statement on the archive's keypoints as one on the landed ones."""
+    sql = sql.replace("any_value(class_folder) AS class_folder\n  FROM keypoints", "NULL AS class_folder\n  FROM landed_keypoints")
+    return sql.replace("archive_images", "landed_images")
+
+
 _ARCHIVE = FEATURIZE_ARCHIVE_IMAGES_SQL
-_LANDED = (
-    _ARCHIVE.replace("any_value(class_folder) AS class_folder\n  FROM keypoints", "NULL AS class_folder\n  FROM landed_keypoints")
-    .replace("archive_images", "landed_images")
-)
+_LANDED = _of_landed(_ARCHIVE)
 
 UPDATE_ARCHIVE_HISTOGRAMS_SQL = f"""
 SELECT image_id, 'archive' AS origin, label, file_name, features FROM ({_ARCHIVE})
@@ -141,3 +147,29 @@ SELECT image_id, (SELECT count(*) FROM a WHERE a.image_id = i.image_id) AS n_old
        m.shift AS mean_shift, m.distance AS mean_descriptor_distance
 FROM archive_images i JOIN landed_images USING (image_id) LEFT JOIN means m USING (image_id)
 """
+
+VOCABULARY_DRIFT_SQL = f"""
+WITH a AS ({ASSIGN_VISUAL_WORDS_SQL}), b AS ({_of_landed(ASSIGN_VISUAL_WORDS_SQL)}),
+images AS (SELECT image_id, class_folder, true AS old FROM archive_images
+           UNION ALL SELECT image_id, class_folder, false FROM landed_images WHERE image_id NOT IN (SELECT image_id FROM archive_images)),
+k AS (SELECT coalesce(c.position, -1) AS label, i.old, w.word_id, w.distance
+      FROM (SELECT *, true AS old FROM a UNION ALL SELECT *, false FROM b) w
+      JOIN images i USING (image_id, old) LEFT JOIN class_names c ON c.class_name = i.class_folder),
+t AS (SELECT label, count(*) FILTER (WHERE old) AS n_old, count(*) FILTER (WHERE NOT old) AS n_new,
+             avg(distance) FILTER (WHERE old) AS d_old, avg(distance) FILTER (WHERE NOT old) AS d_new FROM k GROUP BY label),
+w AS (SELECT label, word_id, count(*) FILTER (WHERE old) AS o, count(*) FILTER (WHERE NOT old) AS n FROM k GROUP BY ALL)
+SELECT label, t.n_old, t.n_new, any_value(t.d_old) AS mean_distance_old, any_value(t.d_new) AS mean_distance_new,
+       CASE WHEN t.n_old > 0 AND t.n_new > 0 THEN sum(abs(w.o / t.n_old - w.n / t.n_new)) / 2 END AS usage_shift
+FROM w JOIN t USING (label) GROUP BY label, t.n_old, t.n_new
+"""
+
+CLASSIFY_LANDED_IMAGES_SQL = (
+    naive_bayes_sql(
+        f"SELECT label::DOUBLE AS label, features FROM ({_ARCHIVE}) WHERE label <> -1",
+        f"SELECT image_id AS file, 0 AS line_no, label, features FROM ({_LANDED})",
+    )
+    + """
+SELECT p.file AS image_id, p.label AS folder_label, p.prediction::INTEGER AS prediction, c.class_name AS predicted_class
+FROM pred p LEFT JOIN class_names c ON c.position = p.prediction
+"""
+)

@@ -35,6 +35,31 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def publish(spark: SparkSession, folder: str, root: str) -> None:
+    """Make ``folder``, complete by now, what ``published(spark, root)`` names.
+    The entry is one file, so readers go from one version to the next at once."""
+    last = read_log(spark, f"{root}/published", "version long, folder string")
+    version = 1 if last is None else last.agg(F.max("version")).first()[0] + 1
+    entry = spark.createDataFrame([(version, folder)], "version long, folder string")
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/published")
+
+
+def published(spark: SparkSession, root: str) -> str | None:
+    """The folder published last, None if there is none."""
+    log = read_log(spark, f"{root}/published", "version long, folder string")
+    return None if log is None else log.agg(F.max_by("folder", "version")).first()[0]
+
+
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A table that jobs append to, None before the first time."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows with unique ``key`` below ``root``, in ``buckets`` by a hash of it.
@@ -52,12 +77,7 @@ class KeyedTable:
     buckets: int = 64
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("version long, bucket int, folder string").parquet(f"{self.root}/log")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        return read_log(self.spark, f"{self.root}/log", "version long, bucket int, folder string")
 
     def exists(self) -> bool:
         return self._log() is not None
