@@ -153,6 +153,16 @@ def test_repeated_strings_match_a_window_count(docs):
     assert Counter((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got) == want
 
 
+def test_pieces_of_a_long_text_hold_every_window_once(monkeypatch):
+    monkeypatch.setattr(repeats, "PIECE", 300)
+    data = np.frombuffer(" ".join(words(8, 700)).encode(), np.uint8)
+    starts = []
+    for start, piece, ends in repeats._pieces(data, np.array([0, len(data)]), 40):
+        _, first, last, _, _ = repeats.anchored_runs(piece, ends, 40)
+        starts += [start + i for a, b in zip(first, last) for i in range(a, b + 1)]
+    assert sorted(starts) == list(range(len(data) - 40 + 1))
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     got = sharding.shard_documents(docs, 4).collect()
     assert sorted(str(r["text"]) for r in got) == sorted(str(r[1]) for r in build())

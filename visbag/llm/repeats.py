@@ -23,7 +23,8 @@ from visbag.operators.joins import broadcast_if_small
 from visbag.session import ship_package
 from visbag.sources.stored import saved
 
-PLACE = np.uint64((1 << 28) - 1)  # low bits that hold a position; longer texts are refused
+PLACE = np.uint64((1 << 28) - 1)  # low bits that hold a position
+PIECE = 1 << 24  # bytes of a long text that are searched for anchors at once
 
 
 def _prefix_sums(data: np.ndarray) -> np.ndarray:
@@ -42,8 +43,6 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np
     none = tuple(np.zeros(0, np.int64) for _ in range(5))
     if len(data) < width:
         return none
-    if len(data) > PLACE:
-        raise ValueError("a text is longer than 256 MB")
     gram = max(width // 4, 1)
     sums = _prefix_sums(data)
     at = np.arange(len(data) - gram + 1)
@@ -69,13 +68,25 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np
     return doc, first - offsets[doc], last - offsets[doc], _hashes(sums, anchor, anchor + gram, 2).view(np.int64), run.view(np.int64)
 
 
+def _pieces(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Texts as they are, or a long one in pieces that share no window. A run cut
+    in two still counts: its windows are compared with those of whole runs."""
+    if len(data) <= PIECE:
+        yield 0, data, offsets
+        return
+    for start in range(0, len(data) - width + 1, PIECE - width + 1):
+        piece = data[start : start + PIECE]
+        yield start, piece, np.array([0, len(piece)])
+
+
 def _find_runs(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_blocks(batch.column(1)):
-                doc, first, last, anchor, run_ = anchored_runs(data, offsets, width)
-                columns = [batch.column(0).take(pa.array(doc + row)), *[pa.array(x, pa.int64()) for x in (first, last - first, anchor, run_)]]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "first", "more", "anchor", "run"])
+                for start, piece, ends in _pieces(data, offsets, width):
+                    doc, first, last, anchor, run_ = anchored_runs(piece, ends, width)
+                    columns = [batch.column(0).take(pa.array(doc + row)), *[pa.array(x, pa.int64()) for x in (first + start, last - first, anchor, run_)]]
+                    yield pa.RecordBatch.from_arrays(columns, names=["key", "first", "more", "anchor", "run"])
 
     return run
 
@@ -133,11 +144,10 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     named = docs.select(F.xxhash64("doc_id", text).alias("key"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     runs = saved(named.select("key", "text").mapInArrow(_find_runs(width), "key long, first long, more long, anchor long, run long"), "runs")
-    kinds = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "more", "anchor")).alias("at"))
-    kinds = saved(kinds.select("run", "n", "at.*"), "runs")
-    mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    some = kinds.join(mixed, "anchor").groupBy("key").agg(F.collect_list(F.struct("run", "n", "first", "more")).alias("runs"))
-    some = saved(some, "runs")
+    # Anchors that stand in different runs, and one place of each such run.
+    mixed = runs.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b")).where("a <> b").select("anchor")
+    kinds = runs.join(mixed, "anchor", "left_semi").groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "more")).alias("at"))
+    some = saved(kinds.groupBy("at.key").agg(F.collect_list(F.struct("run", "n", "at.first", "at.more")).alias("runs")), "runs")
     held = named.join(broadcast_if_small(some.select("key")), "key", "left_semi").dropDuplicates(["key"])
     windows = saved(held.join(some, "key").select("text", "runs").mapInArrow(_expand_windows(width), "run long, step long, window long, n long"), "windows")
     again = windows.groupBy("window").agg(F.sum("n").alias("all")).where("all > 1").select("window")
@@ -146,8 +156,9 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
     opens = F.filter("s", lambda x, i: (i == 0) | (F.get("s", i - 1) != x - 1))
     closes = F.filter("s", lambda x, i: (i == F.size("s") - 1) | (F.get("s", i + 1) != x + 1))
     partly = steps.select("run", F.explode(F.arrays_zip(opens.alias("a"), closes.alias("b"))).alias("r")).select("run", "r.a", "r.b")
-    wholly = kinds.where("n > 1").select("run", F.lit(0).cast("long").alias("a"), F.col("more").alias("b"))
-    found = runs.join(wholly.union(partly), "run").select("key", F.struct((F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b")).alias("b")).alias("r"))
+    alike = runs.groupBy("run").agg(F.count("*").alias("n"), F.first("more").alias("b")).where("n > 1")
+    repeated = saved(alike.select("run", F.lit(0).cast("long").alias("a"), "b").union(partly), "repeated")
+    found = runs.join(repeated, "run").select("key", F.struct((F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b")).alias("b")).alias("r"))
     ranges = saved(found.groupBy("key").agg(F.collect_set("r").alias("ranges")), "ranges")
     keys = broadcast_if_small(ranges.select("key"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
