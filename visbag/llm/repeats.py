@@ -150,7 +150,7 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
     some = saved(kinds.groupBy("at.key").agg(F.collect_list(F.struct("run", "n", "at.first", "at.more")).alias("runs")), "runs")
     held = named.join(broadcast_if_small(some.select("key")), "key", "left_semi").dropDuplicates(["key"])
     windows = saved(held.join(some, "key").select("text", "runs").mapInArrow(_expand_windows(width), "run long, step long, window long, n long"), "windows")
-    again = windows.groupBy("window").agg(F.sum("n").alias("all")).where("all > 1").select("window")
+    again = saved(windows.groupBy("window").agg(F.sum("n").alias("all")).where("all > 1").select("window"), "again")
     # Repeated windows of a run that is itself unique, as ranges of steps.
     steps = windows.where("n = 1").join(again, "window").groupBy("run").agg(F.array_sort(F.collect_list("step")).alias("s"))
     opens = F.filter("s", lambda x, i: (i == 0) | (F.get("s", i - 1) != x - 1))
