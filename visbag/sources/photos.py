@@ -11,7 +11,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,12 +18,7 @@ from pyspark.sql import types as T
 from visbag.operators.joins import broadcast_if_small
 from visbag.session import new_work_dir, ship_package
 from visbag.sources import codec
-from visbag.sources.stored import saved
-
-
-def open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path in it."""
-    return fs.FileSystem.from_uri("/" + path[5:].lstrip("/") if path.startswith("file:") else path)
+from visbag.sources.stored import open_store, saved
 
 
 def is_photo(content: Column) -> Column:

@@ -7,8 +7,11 @@ replace row by row, and that readers only ever see complete.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,20 +22,42 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
-
-    The shuffle files of the write go as soon as it ends. Otherwise they stay
-    until the driver collects garbage, and the steps of a long job add up.
-    """
+    """Write ``df`` once to the shared work folder and read it back."""
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    _write(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _write(df: DataFrame, path: str) -> None:
+    """The shuffle files of the write go as soon as it ends. Otherwise they stay
+    until the driver collects garbage, and the steps of a long job add up."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+        conf.set(SHUFFLE_CLEANUP, before)
+
+
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    return fs.FileSystem.from_uri("/" + path[5:].lstrip("/") if path.startswith("file:") else path)
+
+
+@contextmanager
+def saved_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``saved``, but the files that it wrote go when the block ends. Whatever is
+    made of the table must be written by then."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    _write(df, path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        store, at = open_store(path)
+        store.delete_dir(at)
 
 
 def publish(spark: SparkSession, folder: str, root: str) -> None:
