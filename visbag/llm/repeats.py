@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from visbag.llm.bytewise import BASE, BASE_INVERSE, mix, powers, text_blocks
 from visbag.operators.joins import broadcast_if_small
 from visbag.session import ship_package
-from visbag.sources.stored import saved
+from visbag.sources.stored import saved, saved_for_now
 
 PLACE = np.uint64((1 << 28) - 1)  # low bits that hold a position
 PIECE = 1 << 24  # bytes of a long text that are searched for anchors at once
@@ -143,23 +143,28 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
     ship_package(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     named = docs.select(F.xxhash64("doc_id", text).alias("key"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    runs = saved(named.select("key", "text").mapInArrow(_find_runs(width), "key long, first long, more long, anchor long, run long"), "runs")
-    # Anchors that stand in different runs, and one place of each such run.
-    mixed = runs.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b")).where("a <> b").select("anchor")
-    kinds = runs.join(mixed, "anchor", "left_semi").groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "more")).alias("at"))
-    some = saved(kinds.groupBy("at.key").agg(F.collect_list(F.struct("run", "n", "at.first", "at.more")).alias("runs")), "runs")
+    runs = named.select("key", "text").mapInArrow(_find_runs(width), "key long, first long, more long, anchor long, run long")
+    with saved_for_now(runs, "runs") as found:
+        # Anchors that stand in different runs, and one place of each such run.
+        mixed = found.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b")).where("a <> b").select("anchor")
+        kinds = found.join(mixed, "anchor", "left_semi").groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "more")).alias("at"))
+        some = saved(kinds.groupBy("at.key").agg(F.collect_list(F.struct("run", "n", "at.first", "at.more")).alias("runs")), "runs")
+        alike = found.groupBy("run").agg(F.count("*").alias("n"), F.first("more").alias("b")).where("n > 1")
+        alike = saved(alike.select("run", F.lit(0).cast("long").alias("a"), "b"), "alike")
     held = named.join(broadcast_if_small(some.select("key")), "key", "left_semi").dropDuplicates(["key"])
-    windows = saved(held.join(some, "key").select("text", "runs").mapInArrow(_expand_windows(width), "run long, step long, window long, n long"), "windows")
-    again = saved(windows.groupBy("window").agg(F.sum("n").alias("all")).where("all > 1").select("window"), "again")
-    # Repeated windows of a run that is itself unique, as ranges of steps.
-    steps = windows.where("n = 1").join(again, "window").groupBy("run").agg(F.array_sort(F.collect_list("step")).alias("s"))
-    opens = F.filter("s", lambda x, i: (i == 0) | (F.get("s", i - 1) != x - 1))
-    closes = F.filter("s", lambda x, i: (i == F.size("s") - 1) | (F.get("s", i + 1) != x + 1))
-    partly = steps.select("run", F.explode(F.arrays_zip(opens.alias("a"), closes.alias("b"))).alias("r")).select("run", "r.a", "r.b")
-    alike = runs.groupBy("run").agg(F.count("*").alias("n"), F.first("more").alias("b")).where("n > 1")
-    repeated = saved(alike.select("run", F.lit(0).cast("long").alias("a"), "b").union(partly), "repeated")
-    found = runs.join(repeated, "run").select("key", F.struct((F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b")).alias("b")).alias("r"))
-    ranges = saved(found.groupBy("key").agg(F.collect_set("r").alias("ranges")), "ranges")
+    expanded = held.join(some, "key").select("text", "runs").mapInArrow(_expand_windows(width), "run long, step long, window long, n long")
+    with saved_for_now(expanded, "windows") as windows:
+        again = saved(windows.groupBy("window").agg(F.sum("n").alias("all")).where("all > 1").select("window"), "again")
+        # Repeated windows of a run that is itself unique, as ranges of steps.
+        steps = windows.where("n = 1").join(again, "window").groupBy("run").agg(F.array_sort(F.collect_list("step")).alias("s"))
+        opens = F.filter("s", lambda x, i: (i == 0) | (F.get("s", i - 1) != x - 1))
+        closes = F.filter("s", lambda x, i: (i == F.size("s") - 1) | (F.get("s", i + 1) != x + 1))
+        partly = steps.select("run", F.explode(F.arrays_zip(opens.alias("a"), closes.alias("b"))).alias("r")).select("run", "r.a", "r.b")
+        partly = saved(partly, "partly")
+    # All runs are found anew here: that takes less than keeping them on disk.
+    place = F.struct((F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b")).alias("b")).alias("r")
+    ranges = runs.select("key", "first", "run").join(alike.union(partly), "run").groupBy("key").agg(F.collect_set(place).alias("ranges"))
+    ranges = saved(ranges, "ranges")
     keys = broadcast_if_small(ranges.select("key"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     cut = named.join(keys, "key", "left_semi").join(ranges, "key").select("doc_id", "text", "ranges")
