@@ -12,7 +12,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from visbag.llm import decontamination, language_id, private_data, quality, warc
+from visbag.llm import decontamination, language_id, private_data, quality, sharding, warc
 from visbag.operators.components import connected_components
 from visbag.operators.ranking import rank_in_groups
 
@@ -172,3 +172,17 @@ def test_ranks_and_components(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, 60), (60, 55), (7, 7)]
     found = dict(tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {**{i: 1 for i in range(1, 31)}, 50: 50, 55: 50, 60: 50}
+
+
+def test_columns_named_like_helpers_stay_as_they_are(spark):
+    names = ["_key", "_part", "_slot", "_text", "_known", "__KEY"]
+    rows = [(i, text(["aa", "bb"][i % 2], i, 30), ["aa", "bb"][i % 2], *[f"{n}{i}" for n in names]) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names])
+    benchmark = spark.createDataFrame([(0, rows[3][1])], "item_id long, text string")
+    model = language_id.fit_language_model(docs)
+    for result, kept in [
+        (sharding.shard_documents(docs, 2), rows),
+        (decontamination.drop_leaks(docs, benchmark), rows[:3] + rows[4:]),
+        (language_id.identify_languages(docs, model), rows),
+    ]:
+        assert sorted(map(tuple, result.select(docs.columns).collect())) == kept

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visbag.functions.names import unused_name
 from visbag.llm.bytewise import LOWER, find_words, hash_words, text_blocks
 from visbag.session import ship_package
 
@@ -264,7 +265,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) ->
     """``docs`` without the documents that contain a benchmark item; all
     columns are kept, and the rows never leave their task."""
     index = build_index(docs, benchmark, rules)
-    packed = docs.select(*docs.columns, F.col("text").alias("_text"))
+    packed = docs.select(*docs.columns, F.col("text").alias(unused_name(docs, "_text")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

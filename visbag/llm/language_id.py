@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visbag.functions.names import unused_name
 from visbag.llm.bytewise import LOWER, text_blocks
 from visbag.session import ship_package
 
@@ -129,7 +130,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, sure: float = 0.6)
     added = ("lang_pred", "lang_score", "lang_ambiguous")
     keep = [c for c in docs.columns if c not in added]
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    packed = docs.select(*keep, F.when(known, F.col("text")).alias("_known"))
+    packed = docs.select(*keep, F.when(known, F.col("text")).alias(unused_name(docs, "_known")))
     schema = T.StructType(
         [*packed.schema.fields[:-1], T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())]
     )

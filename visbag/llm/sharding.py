@@ -12,6 +12,7 @@ from bisect import bisect_left
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visbag.functions.names import unused_name
 from visbag.sources.stored import saved
 
 STEP = 2  # hex digits that one counting pass resolves: 256 candidate boundaries per interval
@@ -126,17 +127,18 @@ def shard_rows(
         first.append(at)
         at += counts.get(p, 0)
     keep = [c for c in rows.columns if c not in ("shard", "slot")]
+    by, part, slot = (unused_name(rows, name) for name in ("_key", "_part", "_slot"))
     moved = (
-        rows.withColumn("_key", key)
-        .withColumn("_part", range_of(F.col("_key"), cuts))
-        .repartitionById(parts, F.col("_part").cast("int"))
-        .sortWithinPartitions("_key")
+        rows.withColumn(by, key)
+        .withColumn(part, range_of(F.col(by), cuts))
+        .repartitionById(parts, F.col(part).cast("int"))
+        .sortWithinPartitions(by)
     )
     within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return moved.withColumn("_slot", within).select(
+    return moved.withColumn(slot, within).select(
         *keep,
-        F.floor(F.col("_part") / tasks).cast("int").alias("shard"),
-        (F.get(F.array(*[F.lit(n).cast("long") for n in first]), F.col("_part")) + F.col("_slot")).alias("slot"),
+        F.floor(F.col(part) / tasks).cast("int").alias("shard"),
+        (F.get(F.array(*[F.lit(n).cast("long") for n in first]), F.col(part)) + F.col(slot)).alias("slot"),
     )
 
 
