@@ -14,7 +14,7 @@ from helpers import jpeg_bytes, png_bytes, row_set
 from visbag.operators import matching
 from visbag.operators import similarity as S
 from visbag.operators.clustering import fit_vocabulary
-from visbag.plans import archive_jobs, batch_jobs, cluster_jobs, landing_jobs, review_jobs, similarity_jobs, update_jobs
+from visbag.plans import archive_jobs, batch_jobs, cluster_jobs, landing_jobs, renewal_jobs, review_jobs, similarity_jobs, update_jobs
 from visbag.sources.stored import KeyedTable, publish, published
 from visbag.sources.tables import read_table
 
@@ -67,6 +67,47 @@ def test_large_images_are_compared_in_tiles(spark, sf0001, monkeypatch):
     assert row_set(update_jobs.compare_extractions(spark, sf0001).collect()) == whole
 
 
+def test_a_large_image_bank_is_searched_in_blocks(spark, sf0001, monkeypatch):
+    whole = row_set(renewal_jobs.recognise_landed_images(spark, sf0001).collect())
+    monkeypatch.setattr(matching, "TILE_ROWS", 700)
+    monkeypatch.setattr(matching, "BANK_ROWS", 900)
+    assert row_set(renewal_jobs.recognise_landed_images(spark, sf0001).collect()) == whole
+
+
+def test_keypoints_between_two_images_do_not_vote(spark):
+    schema = "image_id long, keypoint_id long, descriptor array<int>"
+    point = lambda *x: [*x, *[0] * (128 - len(x))]
+    bank = spark.createDataFrame([(1, 0, point(0)), (1, 1, point(1)), (2, 0, point(100))], schema)
+    new = spark.createDataFrame([(7, i, point(x)) for i, x in enumerate([10, 10, 50, 99, 56])] * 2, schema)
+    assert set(map(tuple, matching.image_votes(new, bank).collect())) == {(7, 1, 2), (7, 2, 1)}
+    assert matching.image_votes(new, bank.where("image_id = 1")).collect() == []
+    assert matching.image_votes(new.limit(0), bank).collect() == matching.image_votes(new, bank.limit(0)).collect() == []
+
+
+def test_codebook_and_histograms_are_published_together(spark, sf0001, scratch):
+    rows = renewal_jobs.refit_codebook(spark, sf0001, scratch).collect()
+    assert sum(r.cost_new for r in rows) <= sum(r.cost_old for r in rows)
+    assert all(sum(r.features) == r.n_keypoints for r in rows)
+    folder = published(spark, scratch)
+    book = np.array([r.centroid for r in spark.read.parquet(f"{folder}/codebook").orderBy("word_id").collect()])
+    assert row_set(spark.read.parquet(f"{folder}/histograms").collect()) == row_set(rows)
+    landed = {r.image_id for r in read_table(spark, sf0001, "landed_images").collect()}
+    some = max((r for r in rows if r.image_id in landed), key=lambda r: r.n_keypoints)
+    own = read_table(spark, sf0001, "landed_keypoints").where(F.col("image_id") == some.image_id).dropDuplicates(["keypoint_id"]).collect()
+    distance = ((np.array([r.descriptor for r in own], float)[:, None] - book) ** 2).sum(axis=2)
+    assert np.bincount(distance.argmin(axis=1), minlength=200).tolist() == some.features
+    assert np.isclose(distance.min(axis=1).sum(), some.cost_new)
+
+
+def test_lines_are_renumbered_once(spark, sf0001, scratch):
+    first = row_set(renewal_jobs.extend_class_dictionary(spark, sf0001, scratch).collect())
+    assert row_set(renewal_jobs.extend_class_dictionary(spark, sf0001, scratch).collect()) == first
+    folder = published(spark, scratch)
+    assert spark.read.parquet(f"{folder}/dictionary").where(F.col("class_name").isin(*renewal_jobs.ADOPTED)).count() == 1
+    labels = sorted(float(r.value.split(",")[0]) for r in spark.read.text(f"{folder}/lines").collect())
+    assert labels == sorted(r[3] for r in first)
+
+
 def test_batches_land_once_and_again_after_a_stop(spark, sf0001, scratch):
     files, classes = read_table(spark, sf0001, "image_files"), read_table(spark, sf0001, "class_names")
     some = sorted({r.path.split("/landing/")[1].split("/")[0] for r in files.select("path").collect()})

@@ -202,6 +202,44 @@ def fit_naive_bayes(train: DataFrame, smoothing: float = DEFAULT_SMOOTHING, dim:
     return NaiveBayesModel.from_statistics(*stats, smoothing)
 
 
+def contradicted_labels(rows: DataFrame, smoothing: float = DEFAULT_SMOOTHING, dim: int = 200) -> DataFrame:
+    """``(features, label, prediction, margin)`` of the labelled histograms that
+    naive Bayes names otherwise when it hasn't seen them.
+
+    Each histogram's model leaves out all rows with the same features. It is
+    made from the sums over all rows less what these copies add, so one pass
+    scores everything. ``margin`` is by how much the prediction's score exceeds
+    the label's; a label that only the copies have can't be judged and gives no
+    row, as do models without rows.
+    """
+    ship_package(rows.sparkSession)
+    labels, counts, sums = class_statistics(rows, dim).get(None) or (np.zeros(0), np.zeros(0, np.int64), np.zeros((0, dim)))
+    check_broadcast_size(sums, "naive Bayes model")
+    lam = float(smoothing)
+
+    def scores(x: np.ndarray, n: np.ndarray, s: np.ndarray) -> np.ndarray:
+        with np.errstate(divide="ignore"):
+            prior = np.where(n > 0, np.log(n + lam), -np.inf)
+        return x @ (np.log(s + lam) - np.log(s.sum(axis=1, keepdims=True) + dim * lam)).T + prior
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, _ = list_column_to_matrix(batch.column(0), dim)
+            every, found = scores(x, counts, sums), []
+            for i, copies in enumerate(batch.column(1).to_pylist()):
+                at = np.searchsorted(labels, [c["label"] for c in copies])
+                n = np.array([c["n"] for c in copies])
+                every[i, at] = scores(x[i], counts[at] - n, sums[at] - n[:, None] * x[i])
+                best = every[i].argmax()
+                found += [(i, labels[j], labels[best], every[i, best] - every[i, j]) for j in at if j != best and every[i, j] > -np.inf]
+            row, *columns = zip(*found) if found else [()] * 4
+            arrays = [batch.column(0).take(pa.array(row, pa.int64())), *[pa.array(c, pa.float64()) for c in columns]]
+            yield pa.RecordBatch.from_arrays(arrays, names=["features", "label", "prediction", "margin"])
+
+    copies = rows.groupBy("features", "label").agg(F.count("*").alias("n")).groupBy("features").agg(F.collect_list(F.struct("label", "n")).alias("copies"))
+    return copies.mapInArrow(run, "features array<double>, label double, prediction double, margin double")
+
+
 # ---------------------------------------------------------------------------
 # Logistic regression
 

@@ -14,6 +14,7 @@ from visbag.operators.classify import (
     LogisticModel,
     NaiveBayesModel,
     class_statistics,
+    contradicted_labels,
     fit_logistic,
     fit_naive_bayes,
     predict_naive_bayes_models,
@@ -22,7 +23,7 @@ from visbag.operators.labels import with_label
 from visbag.operators.metrics import accuracy
 from visbag.plans.archive_jobs import archive_features
 from visbag.plans.naive_bayes_jobs import HOLDOUT_PREDICTIONS_SQL, holdout_predictions
-from visbag.plans.text_jobs import labeled_rows
+from visbag.plans.text_jobs import READ_LABELED_VECTORS_SQL, labeled_rows
 from visbag.plans.update_jobs import landed_features
 from visbag.session import new_work_dir
 from visbag.sources.stored import publish, published, saved
@@ -74,6 +75,18 @@ def holdout_confusion_by_folder(spark: SparkSession, tables_dir: str) -> DataFra
     return labelled.select("folder", "folder_label", "label", "prediction", "n")
 
 
+def find_label_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled lines that naive Bayes, trained without the line and its copies,
+    names otherwise. ``folder_label`` is the label of the folder where the image
+    landed: a hint for the reviewer that the model doesn't use."""
+    rows = labeled_rows(spark, tables_dir).where("label <> -1").select("file", "line_no", "label", "features")
+    wrong = rows.join(contradicted_labels(rows), ["features", "label"])
+    sources = read_table(spark, tables_dir, "line_sources").dropDuplicates(["file", "line_no"])
+    found = wrong.join(sources.select("file", "line_no", folder_of(F.col("path")).alias("folder")), ["file", "line_no"], "left")
+    labelled = with_label(found, "folder", read_table(spark, tables_dir, "class_names"), "folder_label")
+    return labelled.select("file", "line_no", "label", "prediction", "margin", "folder_label")
+
+
 def monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each month, how well naive Bayes trained on the images of all earlier
     months names the classes of this month's.
@@ -122,3 +135,22 @@ SELECT s.folder, coalesce(any_value(c.position), -1) AS folder_label, p.label, p
 FROM ({HOLDOUT_PREDICTIONS_SQL}) p LEFT JOIN s USING (file, line_no) LEFT JOIN class_names c ON c.class_name = s.folder
 GROUP BY s.folder, p.label, p.prediction
 """
+
+# Every histogram is scored by sums over all rows that differ from it.
+FIND_LABEL_ERRORS_SQL = f"""
+WITH r AS (SELECT *, dense_rank() OVER (ORDER BY features) AS g FROM ({READ_LABELED_VECTORS_SQL}) WHERE label <> -1),
+d AS (SELECT g, any_value(features) AS features FROM r GROUP BY g),
+x AS (SELECT g, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM d),
+v AS (SELECT g, label, generate_subscripts(features, 1) AS j, unnest(features) AS v FROM r),
+n AS (SELECT d.g, r.label AS c, count(*) AS n FROM d JOIN r ON r.g <> d.g GROUP BY ALL),
+s AS (SELECT x.g, v.label AS c, x.j, any_value(x.x) AS x, sum(v.v) AS s FROM x JOIN v ON v.j = x.j AND v.g <> x.g GROUP BY ALL),
+t AS (SELECT g, c, sum(s) AS t FROM s GROUP BY ALL),
+sc AS (SELECT g, c, ln(any_value(n) + 115) + sum(x * (ln(s + 115) - ln(t + 200 * 115))) AS score
+       FROM s JOIN t USING (g, c) JOIN n USING (g, c) GROUP BY g, c),
+best AS (SELECT g, c AS prediction, score AS top FROM sc QUALIFY row_number() OVER (PARTITION BY g ORDER BY score DESC, c) = 1),
+f AS (SELECT file, line_no, string_split(any_value(path), '/')[-2] AS folder FROM line_sources GROUP BY file, line_no)
+SELECT r.file, r.line_no, r.label, b.prediction, b.top - sc.score AS margin, coalesce(c.position, -1) AS folder_label
+FROM r JOIN best b USING (g) JOIN sc ON sc.g = r.g AND sc.c = r.label
+LEFT JOIN f USING (file, line_no) LEFT JOIN class_names c ON c.class_name = f.folder
+WHERE b.prediction <> r.label
+"""
