@@ -1,12 +1,13 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-Benchmark passages are TF-IDF vectors over their own words. Passages of like
-length form groups, and the SVD of each group gives it a latent space with a
-dimension for every passage, so that a copy scores the same however many other
-passages there are. Windows of every document are projected into these spaces
-and compared by cosine. Candidates must then share a long common subsequence of
-words with the passage and contain its answer, which finds paraphrases and
-leaves documents on the same topic alone.
+Benchmark passages are TF-IDF vectors over their own words. A distributed
+randomised SVD finds the directions in which they vary most; these span a latent
+space that has far fewer dimensions than there are passages. A few random
+directions stand for what the SVD leaves out, so that no passage lacks a place.
+Windows of every document are projected and compared with the passages by
+cosine. Candidates must then share a long common subsequence of words with the
+passage and contain its answer, which finds paraphrases and leaves documents on
+the same topic alone.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,26 +46,13 @@ class Rules:
     """What counts as a copy of a benchmark passage."""
 
     longest: int = 64  # words of a passage; longer items are cut into several
-    dimensions: int = 128  # of a latent space, and most passages that share one
-    cosine: float = 0.5
+    dimensions: int = 128  # of the latent space
+    others: int = 64  # random directions for what the latent space leaves out
+    cosine: float = 0.5  # of a candidate; its square is the least share of benchmark words
     common: float = 0.6  # share of the passage's words in the common subsequence
     answer: float = 0.5  # share of the last fifth of its words that must occur
 
 
-@dataclass(frozen=True)
-class LatentSpace:
-    """The space that the vectors of a few passages span.
-
-    The basis is made where it is used: it takes far more room than the
-    passages, and a large benchmark has many spaces.
-    """
-
-    first: int  # position of its first passage
-    terms: np.ndarray  # sorted terms of its passages
-    turn: np.ndarray  # passage x dimension: the basis as sums of passage vectors
-    latent: np.ndarray  # passage x dimension, unit length
-
-
 @dataclass(frozen=True)
 class PassageIndex:
     rules: Rules
@@ -70,7 +60,8 @@ class PassageIndex:
     passages: list[np.ndarray]  # term of each word, by length
     vocabulary: np.ndarray  # sorted word hashes
     weight: np.ndarray  # per term, and last for all other words
-    spaces: list[LatentSpace]
+    basis: np.ndarray  # term x dimension: what a word adds to a vector; last for all other words
+    latent: np.ndarray  # passage x dimension, unit length
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, float]]:
         """``(document, item position, share in common)`` of the copies found."""
@@ -85,35 +76,23 @@ class PassageIndex:
         lengths = np.array([len(p) for p in self.passages])
         start, end, size = _windows(doc, first, int(lengths.min()), int(lengths.max()))
         total = np.r_[0, np.cumsum(mass)]
-        weight = total[end] - total[start]
+        known = np.r_[0, np.cumsum(np.where(term < len(self.vocabulary), mass, 0))]
+        some = known[end] - known[start] >= self.rules.cosine**2 * (total[end] - total[start])
+        start, end, size = start[some], end[some], size[some]
         hits: dict[tuple[int, int], list[tuple[float, int, int]]] = {}
-        for space in self.spaces:
-            length = lengths[space.first : space.first + len(space.latent)]
-            place = np.full(len(self.vocabulary) + 1, len(space.terms))
-            place[space.terms] = np.arange(len(space.terms))
-            local = place[term]
-            known = np.r_[0, np.cumsum(np.where(local < len(space.terms), mass, 0))]
-            # No cosine can exceed the share of the window's weight in known words.
-            some = (known[end] - known[start] >= self.rules.cosine**2 * weight) & (weight > 0)
-            some = np.flatnonzero(some & (length[-1] >= size * 0.7) & (length[0] <= size * 1.5))
-            if not len(some):
+        cuts = np.searchsorted(start, np.arange(0, len(doc) + BATCH, BATCH))
+        for at, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if a == b:
                 continue
-            vectors = _vectors(self.passages[space.first : space.first + len(length)], self.weight, space.terms)
-            basis = np.vstack([vectors.T @ space.turn * self.weight[space.terms, None], np.zeros((1, space.turn.shape[1]))])
-            cuts = np.searchsorted(start[some], np.arange(0, len(doc) + BATCH, BATCH))
-            for at, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                if a == b:
-                    continue
-                s, e, n = start[some[a:b]], end[some[a:b]], size[some[a:b]]
-                # A window's vector is the difference of two running sums.
-                sums = np.zeros((e.max() - at * BATCH + 1, basis.shape[1]))
-                np.cumsum(basis[local[at * BATCH : e.max()]], 0, out=sums[1:])
-                vector = (sums[e - at * BATCH] - sums[s - at * BATCH]) / np.sqrt(weight[some[a:b], None])
-                cosine = vector @ space.latent.T
-                i, p = np.nonzero(cosine >= self.rules.cosine)
-                fits = (length[p] >= n[i] * 0.7) & (length[p] <= n[i] * 1.5)
-                for i, p in zip(i[fits], p[fits]):
-                    hits.setdefault((int(doc[s[i]]), space.first + int(p)), []).append((-float(cosine[i, p]), int(s[i]), int(e[i])))
+            # A window's vector is the difference of two running sums.
+            words = term[at * BATCH : end[a:b].max()]
+            sums = np.zeros((len(words) + 1, self.basis.shape[1]))
+            np.cumsum(self.basis[words], 0, out=sums[1:])
+            cosine = _unit(sums[end[a:b] - at * BATCH] - sums[start[a:b] - at * BATCH]) @ self.latent.T
+            i, p = np.nonzero(cosine >= self.rules.cosine)
+            fits = (lengths[p] >= size[a + i] * 0.7) & (lengths[p] <= size[a + i] * 1.5)
+            for i, p in zip(i[fits], p[fits]):
+                hits.setdefault((int(doc[start[a + i]]), int(p)), []).append((-float(cosine[i, p]), int(start[a + i]), int(end[a + i])))
         found: dict[tuple[int, int], float] = {}
         for (d, p), windows in hits.items():
             for _, s, e in sorted(windows):
@@ -155,12 +134,9 @@ def _windows(doc: np.ndarray, first: np.ndarray, size: int, largest: int) -> tup
     return start, np.minimum(start + size, first[doc[start] + 1]), size
 
 
-def _vectors(passages: list[np.ndarray], weight: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """Passage x term: the TF-IDF vectors, scaled like those of windows."""
-    vectors = np.zeros((len(passages), len(terms)))
-    for vector, p in zip(vectors, passages):
-        np.add.at(vector, np.searchsorted(terms, p), weight[p] / np.sqrt((weight[p] ** 2).sum()))
-    return vectors
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1; those without length stay."""
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
 def lookup(vocabulary: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -196,9 +172,9 @@ def build_index(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules(), l
     # Words outside the benchmark count as fairly rare, as most are.
     weight = np.log((n_docs + 1) / (np.r_[seen, n_docs / 100] + 1)) + 0.01
     terms = [lookup(vocabulary, p) for p in passages]
-    groups = np.array_split(np.arange(len(terms)), -(-len(terms) // rules.dimensions)) if terms else []
-    spaces = [_latent_space(terms, weight, int(g[0]), int(g[-1]) + 1) for g in groups]
-    return PassageIndex(rules, np.array(owner, int), terms, vocabulary, weight, spaces)
+    basis = _latent_basis(docs.sparkSession, terms, weight[:-1], rules) * weight[:, None]
+    latent = _unit(np.array([basis[t].sum(0) for t in terms]).reshape(len(terms), basis.shape[1]))
+    return PassageIndex(rules, np.array(owner, int), terms, vocabulary, weight, basis.astype(np.float32), latent)
 
 
 def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
@@ -225,16 +201,47 @@ def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int,
     return int(seen[-1]), seen[:-1]
 
 
-def _latent_space(passages: list[np.ndarray], weight: np.ndarray, first: int, last: int) -> LatentSpace:
-    """Singular vectors of the TF-IDF matrix of passages ``first`` to ``last``,
-    from the products of its rows. Only dimensions without weight are left out,
-    which repeated passages have."""
-    terms = np.unique(np.concatenate(passages[first:last]))
-    vectors = _vectors(passages[first:last], weight, terms)
-    square, left = np.linalg.eigh(vectors @ vectors.T)
-    use = square > 1e-9 * square[-1]
-    scale = np.sqrt(square[use])
-    return LatentSpace(first, terms, left[:, use] / scale, left[:, use] * scale)
+def _latent_basis(spark: SparkSession, passages: list[np.ndarray], weight: np.ndarray, rules: Rules) -> np.ndarray:
+    """Term x direction, with a last row of zeros for words outside the
+    benchmark: the first singular vectors of the TF-IDF matrix, and random
+    directions at right angles to them, which count half as much."""
+    rng, n = np.random.default_rng(1), len(weight)
+    vectors = np.zeros((n, 0))
+    if passages:
+        rows = pa.table({"terms": pa.array(passages, pa.list_(pa.int64()))})
+        matrix = spark.createDataFrame(rows).repartition(min(spark.sparkContext.defaultParallelism, -(-len(passages) // 100)))
+        vectors = np.linalg.qr(rng.normal(size=(n, min(rules.dimensions, len(passages), n))))[0]
+        for _ in range(2):  # power rounds, which part large singular values from small ones
+            vectors = np.linalg.qr(_gram_product(matrix, weight, vectors))[0]
+        square, turn = np.linalg.eigh(vectors.T @ _gram_product(matrix, weight, vectors))
+        vectors = vectors @ turn[:, square > 1e-9 * square[-1]]
+    others = rng.normal(size=(n, rules.others)) / np.sqrt(rules.others)
+    others -= vectors @ (vectors.T @ others)
+    return np.vstack([np.hstack([vectors, others / 2]), np.zeros((1, vectors.shape[1] + rules.others))])
+
+
+def _gram_product(matrix: DataFrame, weight: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """``A' A vectors`` for the TF-IDF matrix A, whose rows are the passages in
+    ``matrix`` scaled to unit length. Each batch adds up the terms it has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(0)
+            size = lists.value_lengths().to_numpy()
+            passage, term = np.repeat(np.arange(len(size)), size), lists.flatten().to_numpy()
+            own, place = np.unique(term, return_inverse=True)
+            rows = np.zeros((len(size), vectors.shape[1]))
+            np.add.at(rows, passage, vectors[term] * weight[term, None])
+            rows /= np.bincount(passage, weight[term] ** 2, len(size))[:, None]
+            sums = np.zeros((len(own), vectors.shape[1]))
+            np.add.at(sums, place, rows[passage] * weight[term, None])
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(list(sums))], names=["term", "sums"])
+
+    parts = matrix.mapInArrow(run, "term long, sums array<double>").select("term", array_to_vector("sums").alias("sums"))
+    out = np.zeros_like(vectors)
+    for term, sums in parts.groupBy("term").agg(Summarizer.sum(F.col("sums"))).collect():
+        out[term] = sums.toArray()
+    return out
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
