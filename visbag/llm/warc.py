@@ -8,6 +8,8 @@ reads only those ranges, in parallel.
 
 from __future__ import annotations
 
+import datetime
+import hashlib
 import json
 import struct
 import uuid
@@ -24,7 +26,7 @@ from visbag.session import ship_package
 from visbag.sources.stored import saved
 
 DATA, INDEX = "archive/data.warc", "indexes/index.cdxj"
-RANGE = 32 << 20  # bytes of one package that a reading task covers
+RANGE = 8 << 20  # bytes of one package that are read in one go
 ID = "urn:page:"
 
 
@@ -72,13 +74,13 @@ def zip_members(file: BinaryIO, size: int) -> dict[str, tuple[int, int]]:
     return members
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None) -> bytes:
-    """One WARC record. A revisit has the HTTP headers of the full payload but
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None, date: str) -> bytes:
+    """One WARC record, made at ``date``. A revisit has the HTTP headers of the full payload but
     not the payload itself."""
     kind = "response" if refers_to is None else "revisit"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{ID}{'' if page_id is None else page_id}>", f"WARC-Payload-Digest: sha1:{digest}"]
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Date: {date}", f"WARC-Record-ID: <{ID}{'' if page_id is None else page_id}>", f"WARC-Payload-Digest: sha1:{digest}"]
     if url is not None:
         lines.append("WARC-Target-URI: " + url.replace("\r", "%0D").replace("\n", "%0A"))
     if refers_to is not None:
@@ -88,15 +90,19 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, si
 
 
 def parse_record(data: bytes) -> dict:
-    """The fields and the payload of one record."""
+    """The fields and the payload of one record. Digest and size of a payload
+    are those of its bytes; if the record names others, it is damaged."""
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
+    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if fields["WARC-Type"] == "response" and (digest, size) != (hashlib.sha1(payload).hexdigest(), len(payload)):
+        raise ValueError(f"the payload of record {fields['WARC-Record-ID']} is not what was archived")
     number = lambda name: int(v) if (v := fields.get(name, "").strip("<>").removeprefix(ID)) else None
     return {
         "page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
-        "refers_to": number("WARC-Refers-To"), "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+        "refers_to": number("WARC-Refers-To"), "payload_digest": digest,
         "payload_bytes": size, "payload": payload,
     }
 
@@ -114,12 +120,13 @@ def with_revisits(pages: DataFrame, least: int = 1000) -> DataFrame:
 
 def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages`` (from ``with_revisits``) as one package per task and
-    return ``(path, records)``.
+return ``(path, records, bytes)``.
 
     Every attempt writes a file of its own, and only the files of attempts that
     succeeded are returned, so a repeated task does no harm.
     """
     ship_package(pages.sparkSession)
+    date = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, at = open_store(folder)
@@ -130,22 +137,25 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
                 offset = 0
                 for batch in batches:
                     for row in batch.to_pylist():
-                        block = record(row["page_id"], row["url"], row["html"].encode(), row["digest"], row["size"], row["refers_to"])
+                        block = record(row["page_id"], row["url"], row["html"].encode(), row["digest"], row["size"], row["refers_to"], date)
                         index.append(json.dumps({"url": row["url"], "offset": offset, "length": len(block)}))
                         offset += len(block)
                         data.write(block)
             package.writestr(INDEX, "\n".join(index))
-        yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([len(index)], pa.int64())], names=["path", "records"])
+        yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([len(index)], pa.int64()), pa.array([offset], pa.int64())], names=["path", "records", "bytes"])
 
     rows = pages.select("page_id", "url", "html", "digest", "size", "refers_to")
-    return saved(rows.mapInArrow(run, "path string, records long"), "packages")
+    return saved(rows.mapInArrow(run, "path string, records long, bytes long"), "packages")
 
 
 def read_packages(packages: DataFrame) -> DataFrame:
-    """Every record of the packages in ``path``: ``page_id``, ``url``,
+    """Every record of ``packages`` (``path``, ``bytes``): ``page_id``, ``url``,
     ``record_type``, ``refers_to``, ``payload_digest``, ``payload_bytes`` (of
-    the full payload) and ``payload`` (empty for revisits)."""
+    the full payload) and ``payload`` (empty for revisits). Many tasks read a
+    package together. A damaged record is an error."""
     ship_package(packages.sparkSession)
+    least = packages.sparkSession.sparkContext.defaultParallelism
+    tasks = max(least, (packages.agg(F.sum("bytes")).first()[0] or 0) // (4 * RANGE))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,13 +184,13 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 file.seek(row["at"])
                 found.append(parse_record(file.read(row["length"])))
                 held += row["length"]
-                if held > RANGE // 4:
+                if held > RANGE:
                     yield pa.RecordBatch.from_pylist(found, arrow)
                     found, held = [], 0
             yield pa.RecordBatch.from_pylist(found, arrow)
 
-    index = packages.select("path").repartition(packages.sparkSession.sparkContext.defaultParallelism).mapInArrow(locate, "path string, at long, length long")
-    ranges = index.repartition("path", F.floor(F.col("at") / RANGE)).sortWithinPartitions("path", "at")
+    index = packages.select("path").repartition(least).mapInArrow(locate, "path string, at long, length long")
+    ranges = index.repartition(tasks, "path", F.floor(F.col("at") / RANGE)).sortWithinPartitions("path", "at")
     return ranges.mapInArrow(fetch, schema)
 
 
