@@ -33,6 +33,20 @@ def test_languages_of_unseen_texts(spark):
     assert all(r["lang_pred"] == r["want"] and 0 <= r["lang_score"] <= 1 for r in got)
 
 
+def test_texts_in_other_languages_are_foreign(spark):
+    rows = [(i, text(lang, i, 60), lang) for i, lang in enumerate(["aa", "bb"] * 30)]
+    model = language_id.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = [(i, text(lang, 1000 + i, n), lang == "cc") for i, (lang, n) in enumerate([(lang, n) for lang in ("aa", "bb", "cc") for n in (60, 200, 500)])]
+    new += [(100 + n, text("aa", n, n), False) for n in range(1, 6)] + [(200, "", True), (201, None, True), (202, "12", True)]
+    table = spark.createDataFrame(new, "doc_id long, text string, want boolean")
+    got = language_id.identify_languages(table, model)
+    assert got.where("(lang_likeness < 0.45) <> want").collect() == []
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language_id.drop_foreign(labelled.unionByName(table.drop("want"), allowMissingColumns=True))
+    assert {r["doc_id"] + (r["lang"] is None) * 1000 for r in kept.collect()} == {r[0] for r in rows} | {1000 + r[0] for r in new if not r[2]}
+    assert language_id.drop_foreign(labelled.limit(0)).isEmpty()
+
+
 def test_languages_without_any_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     model = language_id.fit_language_model(docs)
@@ -79,6 +93,22 @@ def test_every_copy_is_found_in_a_large_benchmark(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i in range(600)} | {(0, 600)}
 
 
+def test_reworded_items_are_found_in_a_large_benchmark(spark):
+    rng = random.Random(3)
+    items = [(i, text("aa", 100 + i, 40)) for i in range(400)]
+    docs = []
+    for i, item in items:
+        words = item.split()
+        for j in rng.sample(range(40), 8):  # a fifth of the words: replaced, or moved by one
+            words[j : j + 2] = words[j : j + 2][::-1] if j % 2 else [text("aa", 10_000 + 40 * i + j, 1), *words[j + 1 : j + 2]]
+        docs.append((i, f"{text('aa', 7000 + i, 60)} {' '.join(words)} {text('aa', 9000 + i, 60)}"))
+    docs += [(1000 + i, text("aa", 20_000 + i, 160)) for i in range(200)]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    pairs = {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    assert len(pairs & {(i, i) for i, _ in items}) >= 0.9 * len(items)
+    assert not any(d >= 1000 for d, _ in pairs)
+
+
 # The formats stated plainly, with every position tried.
 FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -149,6 +179,21 @@ def test_archives_round_trip(spark, scratch):
     assert warc.archive_pages(spark, docs.limit(0), scratch + "/none").isEmpty()
 
 
+def test_archives_are_read_by_several_tasks_and_verified(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE", 20_000)
+    docs = spark.range(300).selectExpr("id AS page_id", "'u' AS url", "repeat(char(65 + id % 26), 1000 + id) AS html").coalesce(1)
+    packages = warc.write_packages(warc.with_revisits(docs), scratch)
+    assert warc.read_packages(packages).groupBy(F.spark_partition_id()).count().count() > 3
+    path = packages.first()["path"]
+    with open(path.removeprefix("file:"), "r+b") as file:
+        data = file.read()
+        assert b"WARC-Date: 2" in data
+        file.seek(data.index(b"AAAAAA"))
+        file.write(b"B")
+    with pytest.raises(Exception, match="not what was archived"):
+        warc.read_packages(packages).collect()
+
+
 def test_zip_directory_with_wide_sizes_and_a_comment():
     file = io.BytesIO()
     with zipfile.ZipFile(file, "w") as package:

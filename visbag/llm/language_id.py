@@ -72,14 +72,21 @@ class LanguageModel:
     code: np.ndarray  # language x bit
     weights: np.ndarray  # gram x bit: log odds of the bit being 1
 
-    def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the language of each text and its share of belief."""
+    typical: np.ndarray  # per language: what a trigram of it says for its codeword, on average
+
+    def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the language of each text, its share of belief, and how much
+        its trigrams say for that language, beside what is typical there. The
+        last allows for chance in short texts."""
         n = len(offsets) - 1
         doc, gram = _grams(data, offsets)
         margin = np.stack([np.bincount(doc, self.weights[gram, b], n) for b in range(self.weights.shape[1])], 1) if self.weights.shape[1] else np.zeros((n, 0))
         loss = np.logaddexp(0, -margin[:, None, :] * self.code[None]).sum(2)
         belief = np.exp(loss.min(1, keepdims=True) - loss)
-        return loss.argmin(1), (belief / belief.sum(1, keepdims=True)).max(1)
+        best, grams = loss.argmin(1), np.maximum(np.bincount(doc, minlength=n), 1)
+        said = (margin * self.code[best]).sum(1) / grams
+        likeness = said / np.maximum(self.typical[best], 1e-9) + 1 / np.sqrt(grams) if self.code.size else np.ones(n)
+        return best, (belief / belief.sum(1, keepdims=True)).max(1), likeness
 
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
@@ -115,45 +122,64 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     code = codewords(len(languages))
     ones, zeros = (code > 0).astype(float), (code < 0).astype(float)
     weights = np.log((ones / ones.sum(0)).T @ share) - np.log((zeros / zeros.sum(0)).T @ share) if code.size else np.zeros((0, GRAMS))
-    return LanguageModel(languages, code, np.ascontiguousarray(weights.T))
+    return LanguageModel(languages, code, np.ascontiguousarray(weights.T), (share @ weights.T * code).sum(1))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, sure: float = 0.6) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``lang_score`` (0 to 1) and
-    ``lang_ambiguous`` (a score below ``sure``).
+    """``docs`` with ``lang_pred``, ``lang_score`` (0 to 1),
+    ``lang_ambiguous`` (a score below ``sure``) and ``lang_likeness``: what the
+    text's trigrams say for the language found, where 1 is usual. Texts in a
+    language that the model hasn't learnt are far from every codeword and get low values.
 
-    Texts that are null or hold no letter are ``und`` with score 0, as is
+    Texts that are null or hold no letter are ``und`` with score and likeness 0, as is
     everything under a model without languages. Existing columns of these names
     are replaced; all others are kept.
     """
     ship_package(docs.sparkSession)
-    added = ("lang_pred", "lang_score", "lang_ambiguous")
+    added = ("lang_pred", "lang_score", "lang_likeness", "lang_ambiguous")
     keep = [c for c in docs.columns if c not in added]
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     packed = docs.select(*keep, F.when(known, F.col("text")).alias(unused_name(docs, "_known")))
     schema = T.StructType(
-        [*packed.schema.fields[:-1], T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())]
+        [*packed.schema.fields[:-1], T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType()), T.StructField("lang_likeness", T.DoubleType())]
     )
     names = np.array([*model.languages, UNKNOWN], object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = batch.column(batch.num_columns - 1)
-            best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
+            best, score, likeness = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
             for _, data, offsets in text_blocks(text) if model.languages else ():
-                b, s = model.predict(data, offsets)
+                b, s, like = model.predict(data, offsets)
+                likeness.append(like)
                 best.append(b)
                 score.append(s)
             missing = text.is_null().to_numpy(zero_copy_only=False) if model.languages else np.ones(len(text), bool)
             best = np.where(missing, len(names) - 1, np.concatenate(best) if model.languages else 0)
             score = np.where(missing, 0.0, np.concatenate(score) if model.languages else 0)
+            likeness = np.where(missing, 0.0, np.concatenate(likeness) if model.languages else 0)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(names[best], pa.string()), pa.array(score)], names=[f.name for f in schema.fields]
+                [*batch.columns[:-1], pa.array(names[best], pa.string()), pa.array(score), pa.array(likeness)], names=[f.name for f in schema.fields]
             )
 
     return packed.mapInArrow(run, schema).withColumn("lang_ambiguous", F.col("lang_score") < sure)
 
 
+def drop_foreign(docs: DataFrame, sure: float = 0.45) -> DataFrame:
+    """``docs`` (``text``, ``lang``) without the texts in a language that the
+    labelled ones don't teach, and without those that hold no letter.
+
+    A text goes if it is less like its language than every labelled text is, and
+    less than ``sure``; so the labelled ones stay. Without labels nothing stays.
+    Columns named like those that ``identify_languages`` adds are replaced.
+    """
+    named = identify_languages(docs, fit_language_model(docs))
+    labelled = named.where((F.col("lang_pred") != UNKNOWN) & F.col("lang").isNotNull())
+    least = labelled.agg(F.min("lang_likeness")).first()[0]
+    known = (F.col("lang_pred") != UNKNOWN) & (F.col("lang_likeness") >= min(sure, sure if least is None else least))
+    return named.where(known).select(*[named[c] for c in docs.columns])
+
+
 def held_out(folds: int, fold: int) -> Column:
     """Rows set aside from training: a CRC of the id picks the fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
