@@ -87,3 +87,11 @@ def test_pairs_between_two_tables(spark):
     want = {(i, j): d[i, j] for i in range(len(left)) for j in range(len(right)) if d[i, j] <= 6.0}
     assert set(pairs) == set(want) and len(want) > 0
     assert all(pairs[k] == pytest.approx(v) for k, v in want.items())
+
+
+def test_pairs_within_compares_tiles_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(S, "TILE_ROWS", (7, 11))
+    x = _data(seed=5)
+    got = S.pairs_within(_frame(spark, x), 6.0, ["file", "line_no"], dim=x.shape[1]).collect()
+    d = _dist(x, x)
+    assert sorted((r["left_line_no"], r["right_line_no"]) for r in got) == sorted(zip(*np.nonzero(d <= 6.0)))
