@@ -95,3 +95,12 @@ def test_pairs_within_compares_tiles_of_any_size(spark, monkeypatch):
     got = S.pairs_within(_frame(spark, x), 6.0, ["file", "line_no"], dim=x.shape[1]).collect()
     d = _dist(x, x)
     assert sorted((r["left_line_no"], r["right_line_no"]) for r in got) == sorted(zip(*np.nonzero(d <= 6.0)))
+
+
+def test_nearest_k_merges_tiles_and_many_equal_candidates(spark, monkeypatch):
+    monkeypatch.setattr(S, "TILE_ROWS", (7, 11))
+    x = _data(seed=6)
+    got = S.nearest_k(_frame(spark, x, "q"), _frame(spark, x, "c"), 5, ["file", "line_no"], dim=x.shape[1]).collect()
+    d = _dist(x, x)
+    want = {(q, rank + 1, c) for q in range(len(x)) for rank, c in enumerate(np.lexsort((np.arange(len(x)), d[q]))[:5])}
+    assert {(r["line_no"], r["rank"], r["neighbor_line_no"]) for r in got} == want
