@@ -104,3 +104,11 @@ def test_nearest_k_merges_tiles_and_many_equal_candidates(spark, monkeypatch):
     d = _dist(x, x)
     want = {(q, rank + 1, c) for q in range(len(x)) for rank, c in enumerate(np.lexsort((np.arange(len(x)), d[q]))[:5])}
     assert {(r["line_no"], r["rank"], r["neighbor_line_no"]) for r in got} == want
+
+
+def test_near_copy_groups_span_tiles(spark, monkeypatch):
+    monkeypatch.setattr(S, "TILE_ROWS", (7, 11))
+    x = np.zeros((60, 4))
+    x[:, 0] = np.arange(60) // 20 * 1000 + np.arange(60) % 20 * 5  # three chains
+    got = S.near_copy_groups(_frame(spark, x), 6.0, ["file", "line_no"], dim=4).collect()
+    assert {(r["line_no"], r["group_line_no"], r["n_group"]) for r in got} == {(i, i // 20 * 20, 20) for i in range(60)}
