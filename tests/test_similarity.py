@@ -112,3 +112,12 @@ def test_near_copy_groups_span_tiles(spark, monkeypatch):
     x[:, 0] = np.arange(60) // 20 * 1000 + np.arange(60) % 20 * 5  # three chains
     got = S.near_copy_groups(_frame(spark, x), 6.0, ["file", "line_no"], dim=4).collect()
     assert {(r["line_no"], r["group_line_no"], r["n_group"]) for r in got} == {(i, i // 20 * 20, 20) for i in range(60)}
+
+
+def test_approx_pairs_are_found_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(S, "TILE_ROWS", (7, 11))
+    x = _data(seed=7)
+    got = S.approx_pairs_within(_frame(spark, x), 6.0, ["file", "line_no"], dim=x.shape[1]).collect()
+    d = np.triu(_dist(x, x) <= 6.0, 1)
+    keys = [(r["left_line_no"], r["right_line_no"]) for r in got]
+    assert len(keys) == len(set(keys)) and all(d[k] for k in keys) and len(keys) >= 0.9 * d.sum()
