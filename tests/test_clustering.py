@@ -74,6 +74,17 @@ def test_vocabulary_laws(spark):
         assert np.abs(desc[nearest == w].mean(axis=0) - vocab.centroids[w]).max() <= 0.5
 
 
+def test_every_distinct_descriptor_can_be_a_word(spark):
+    distinct = np.random.default_rng(6).integers(0, 255, size=(30, 8))
+    rows = [([int(v) for v in d],) for d in np.concatenate([distinct, np.repeat(distinct[:1], 3000, axis=0)])]
+    df = spark.createDataFrame(rows, "descriptor array<smallint>")
+    vocab = C.fit_vocabulary(df, k=30)
+    assert sorted(vocab.sizes.tolist()) == [1] * 29 + [3001]
+    assert sorted(vocab.centroids.round(6).tolist()) == sorted(distinct.astype(float).tolist())
+    assert len(C.fit_vocabulary(df, k=40).sizes) == 30
+    assert len(C.fit_vocabulary(df.limit(0), k=40).sizes) == 0
+
+
 def test_pmml_round_trip(spark, scratch):
     df = spark.createDataFrame([(i, [float(i % 3) * 10, float(i)]) for i in range(30)], SCHEMA)
     model = C.fit_kmeans_model(df, k=3, seed=1)
