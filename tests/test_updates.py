@@ -84,6 +84,28 @@ def test_keypoints_between_two_images_do_not_vote(spark):
     assert matching.image_votes(new.limit(0), bank).collect() == matching.image_votes(new, bank.limit(0)).collect() == []
 
 
+def test_groups_of_like_keypoints_are_searched_without_copies(spark, monkeypatch):
+    monkeypatch.setattr(matching, "TILE_ROWS", 7)
+    monkeypatch.setattr(matching, "BANK_ROWS", 9)
+    rng = np.random.default_rng(4)
+    centres = rng.integers(20, 230, size=(12, 128))
+    points = [np.clip(centres[rng.integers(0, 12, n)] + rng.integers(-9, 10, size=(n, 128)), 0, 255) for n in (400, 90)]
+    points[1][:40] = np.clip(points[0][:40] + rng.integers(-2, 3, size=(40, 128)), 0, 255)
+    points[1][80:] = rng.integers(0, 255, size=(10, 128))  # like no stored one
+    images = [np.arange(len(x)) % 25 for x in points]
+    bank, new = (spark.createDataFrame([(int(i), n, x.tolist()) for n, (i, x) in enumerate(zip(*side))], "image_id long, keypoint_id long, descriptor array<int>") for side in zip(images, points))
+    distance = ((points[1][:, None] - points[0]) ** 2).sum(axis=2)
+    least = np.array([distance[:, images[0] == i].min(axis=1) for i in range(25)]).T
+    first, second = np.sort(least, axis=1)[:, :2].T
+    want = {}
+    for i in np.nonzero(25 * first < 16 * second)[0]:
+        pair = (int(images[1][i]), int(least[i].argmin()))
+        want[pair] = want.get(pair, 0) + 1
+    votes = matching.image_votes(new, bank)
+    assert {(r.image_id, r.match_id): r.n_votes for r in votes.collect()} == want and sum(want.values()) >= 40
+    assert "CartesianProduct" in votes._jdf.queryExecution().toString()
+
+
 def test_codebook_and_histograms_are_published_together(spark, sf0001, scratch):
     rows = renewal_jobs.refit_codebook(spark, sf0001, scratch).collect()
     assert sum(r.cost_new for r in rows) <= sum(r.cost_old for r in rows)
