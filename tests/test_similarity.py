@@ -114,6 +114,25 @@ def test_near_copy_groups_span_tiles(spark, monkeypatch):
     assert {(r["line_no"], r["group_line_no"], r["n_group"]) for r in got} == {(i, i // 20 * 20, 20) for i in range(60)}
 
 
+def test_near_copy_groups_compare_each_two_rows_once(spark, monkeypatch):
+    compared, within = spark.sparkContext.accumulator(0), S._within
+
+    def counted(r):
+        search = within(r)
+
+        def run(a, b):
+            compared.add(len(a) * len(b))
+            return search(a, b)
+
+        return run
+
+    monkeypatch.setattr(S, "_within", counted)
+    monkeypatch.setattr(S, "TILE_ROWS", (10, 10))
+    x = np.arange(60)[:, None] / [30, 60, 60, 60]  # one chain; all tiles are near each other
+    assert {r["n_group"] for r in S.near_copy_groups(_frame(spark, x), 6.0, ["file", "line_no"], dim=4).collect()} == {60}
+    assert compared.value == 6 * 7 / 2 * 100
+
+
 def test_approx_pairs_are_found_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(S, "TILE_ROWS", (7, 11))
     x = _data(seed=7)
