@@ -114,7 +114,8 @@ def test_near_copy_groups_span_tiles(spark, monkeypatch):
     assert {(r["line_no"], r["group_line_no"], r["n_group"]) for r in got} == {(i, i // 20 * 20, 20) for i in range(60)}
 
 
-def test_near_copy_groups_compare_each_two_rows_once(spark, monkeypatch):
+def _count_compared(spark, monkeypatch):
+    """Counts the pairs of rows that range searches compare."""
     compared, within = spark.sparkContext.accumulator(0), S._within
 
     def counted(r):
@@ -127,6 +128,11 @@ def test_near_copy_groups_compare_each_two_rows_once(spark, monkeypatch):
         return run
 
     monkeypatch.setattr(S, "_within", counted)
+    return compared
+
+
+def test_near_copy_groups_compare_each_two_rows_once(spark, monkeypatch):
+    compared = _count_compared(spark, monkeypatch)
     monkeypatch.setattr(S, "TILE_ROWS", (10, 10))
     x = np.arange(60)[:, None] / [30, 60, 60, 60]  # one chain; all tiles are near each other
     assert {r["n_group"] for r in S.near_copy_groups(_frame(spark, x), 6.0, ["file", "line_no"], dim=4).collect()} == {60}
@@ -140,3 +146,12 @@ def test_approx_pairs_are_found_across_tiles(spark, monkeypatch):
     d = np.triu(_dist(x, x) <= 6.0, 1)
     keys = [(r["left_line_no"], r["right_line_no"]) for r in got]
     assert len(keys) == len(set(keys)) and all(d[k] for k in keys) and len(keys) >= 0.9 * d.sum()
+
+
+def test_approx_pairs_compare_each_two_tiles_once(spark, monkeypatch):
+    compared = _count_compared(spark, monkeypatch)
+    monkeypatch.setattr(S, "TILE_ROWS", (10, 10))
+    x = np.ones((60, 4))  # all in one bucket of the one table
+    pairs = S.approx_pairs_within(_frame(spark, x), 6.0, ["file", "line_no"], dim=4, tables=1).collect()
+    assert {(r["left_line_no"], r["right_line_no"]) for r in pairs} == {(i, j) for j in range(60) for i in range(j)}
+    assert len(pairs) == 60 * 59 / 2 and compared.value == 6 * 7 / 2 * 100
