@@ -106,6 +106,13 @@ def test_nearest_k_merges_tiles_and_many_equal_candidates(spark, monkeypatch):
     assert {(r["line_no"], r["rank"], r["neighbor_line_no"]) for r in got} == want
 
 
+def test_reach_keeps_the_nearest_and_few_others():
+    gap = np.random.default_rng(8).random((50, 1000))
+    for n, k in [(1000, 5), (1000, 200), (130, 5), (3, 5)]:
+        kept = (gap[:, :n] <= S._reach(gap[:, :n], k)).sum(axis=1)
+        assert kept.min() >= min(k, n) and kept.mean() <= 2 * k
+
+
 def test_near_copy_groups_span_tiles(spark, monkeypatch):
     monkeypatch.setattr(S, "TILE_ROWS", (7, 11))
     x = np.zeros((60, 4))
