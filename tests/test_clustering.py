@@ -85,6 +85,16 @@ def test_every_distinct_descriptor_can_be_a_word(spark):
     assert len(C.fit_vocabulary(df.limit(0), k=40).sizes) == 0
 
 
+def test_far_vectors_are_only_sought_for_centres_without_rows(spark, monkeypatch):
+    sought, farthest = [], C._farthest
+    monkeypatch.setattr(C, "_farthest", lambda *of: sought.append(1) or farthest(*of))
+    df = spark.createDataFrame([([v, v],) for v in (0, 2, 100, 102)], "descriptor array<int>")
+    for start, times in [([[0, 0], [90, 90]], 0), ([[0, 0], [900, 900]], 1)]:
+        centres, sizes = C.refine_centroids(df, np.array(start, float), "descriptor", tolerance=0.0)
+        assert sorted(centres.tolist()) == [[1, 1], [101, 101]] and sizes.tolist() == [2, 2]
+        assert len(sought) == times
+
+
 def test_pmml_round_trip(spark, scratch):
     df = spark.createDataFrame([(i, [float(i % 3) * 10, float(i)]) for i in range(30)], SCHEMA)
     model = C.fit_kmeans_model(df, k=3, seed=1)
