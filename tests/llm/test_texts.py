@@ -9,6 +9,7 @@ import random
 import re
 import zipfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,14 @@ def test_leaks_are_found_reworded_and_topics_left_alone(spark):
     assert decontamination.find_leaks(table.limit(0), benchmark).isEmpty()
 
 
+def test_word_vectors_are_added_up_in_order():
+    vectors = np.vstack([np.random.default_rng(3).normal(size=(20, 5)), np.zeros((1, 5))])
+    for n in (1, 63, 64, 65, 300):
+        rows, at = np.arange(n) * 7 % 21, np.arange(n + 1)
+        sums = decontamination._running_sums(vectors, rows)[at % decontamination.STEP, at // decontamination.STEP]
+        assert np.allclose(sums, np.vstack([np.zeros((1, 5)), np.cumsum(vectors[rows], 0)]))
+
+
 def test_every_copy_is_found_in_a_large_benchmark(spark):
     items = [(i, text(["aa", "bb", "cc"][i % 3], 5000 + i, 20 + i % 30)) for i in range(600)]
     docs = [(i, f"{text('aa', 7000 + i, 30)} {item} {text('bb', 8000 + i, 30)}") for i, item in items]

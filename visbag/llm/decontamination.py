@@ -32,6 +32,7 @@ _PLAIN = LOWER.copy()
 _PLAIN[[*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = 0x20
 
 BATCH = 2048  # words projected at a time, so that their vectors stay in the cache
+STEP = 64  # of these, words whose vectors are added up in a row
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,25 +75,28 @@ class PassageIndex:
         mass = self.weight[term] ** 2
         first = np.searchsorted(doc, np.arange(len(offsets)))
         lengths = np.array([len(p) for p in self.passages])
-        start, end, size = _windows(doc, first, int(lengths.min()), int(lengths.max()))
         total = np.r_[0, np.cumsum(mass)]
         known = np.r_[0, np.cumsum(np.where(term < len(self.vocabulary), mass, 0))]
-        some = known[end] - known[start] >= self.rules.cosine**2 * (total[end] - total[start])
-        start, end, size = start[some], end[some], size[some]
+        groups = []
+        for size, start, end in _windows(doc, first, int(lengths.min()), int(lengths.max())):
+            some = known[end] - known[start] >= self.rules.cosine**2 * (total[end] - total[start])
+            start, end = start[some], end[some]
+            # Passages are sorted by length; those much shorter or longer than a window are no match.
+            low, high = np.searchsorted(lengths, size * 0.7), np.searchsorted(lengths, size * 1.5, "right")
+            groups.append((start, end, low, self.latent[low:high], np.searchsorted(start, np.arange(0, len(doc) + BATCH, BATCH))))
         hits: dict[tuple[int, int], list[tuple[float, int, int]]] = {}
-        cuts = np.searchsorted(start, np.arange(0, len(doc) + BATCH, BATCH))
-        for at, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if a == b:
+        for at in range(-(-len(doc) // BATCH)):
+            inside = [(start[c[at] : c[at + 1]], end[c[at] : c[at + 1]], low, latent) for start, end, low, latent, c in groups]
+            last = max(end.max(initial=0) for _, end, *_ in inside)
+            if not last:
                 continue
             # A window's vector is the difference of two running sums.
-            words = term[at * BATCH : end[a:b].max()]
-            sums = np.zeros((len(words) + 1, self.basis.shape[1]))
-            np.cumsum(self.basis[words], 0, out=sums[1:])
-            cosine = _unit(sums[end[a:b] - at * BATCH] - sums[start[a:b] - at * BATCH]) @ self.latent.T
-            i, p = np.nonzero(cosine >= self.rules.cosine)
-            fits = (lengths[p] >= size[a + i] * 0.7) & (lengths[p] <= size[a + i] * 1.5)
-            for i, p in zip(i[fits], p[fits]):
-                hits.setdefault((int(doc[start[a + i]]), int(p)), []).append((-float(cosine[i, p]), int(start[a + i]), int(end[a + i])))
+            sums = _running_sums(self.basis, term[at * BATCH : last])
+            for start, end, low, latent in inside:
+                a, b = start - at * BATCH, end - at * BATCH
+                cosine = _unit(sums[b % STEP, b // STEP] - sums[a % STEP, a // STEP]) @ latent.T
+                for i, p in zip(*np.nonzero(cosine >= self.rules.cosine)):
+                    hits.setdefault((int(doc[start[i]]), int(low + p)), []).append((-float(cosine[i, p]), int(start[i]), int(end[i])))
         found: dict[tuple[int, int], float] = {}
         for (d, p), windows in hits.items():
             for _, s, e in sorted(windows):
@@ -116,22 +120,29 @@ class PassageIndex:
         return float(share) if share >= self.rules.common else 0.0
 
 
-def _windows(doc: np.ndarray, first: np.ndarray, size: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(start, end, size)`` by start of overlapping windows of several sizes."""
+def _windows(doc: np.ndarray, first: np.ndarray, size: int, largest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(size, start, end)`` of overlapping windows, for each of several sizes."""
     opens, closes = first[:-1][first[:-1] < first[1:]], first[1:][first[:-1] < first[1:]]
-    starts, sizes = [], []
     while True:
         # Windows start anew in each document; the last one ends with it.
         start = np.unique(np.r_[np.arange(0, len(doc), max(size // 4, 1)), opens, np.maximum(closes - size, opens)])
-        starts.append(start)
-        sizes.append(np.full(len(start), size))
+        yield size, start, np.minimum(start + size, first[doc[start] + 1])
         if size >= largest:
             break
         size = min(int(size * 1.4) + 1, largest)
-    start, size = np.concatenate(starts), np.concatenate(sizes)
-    order = np.argsort(start, kind="stable")
-    start, size = start[order], size[order]
-    return start, np.minimum(start + size, first[doc[start] + 1]), size
+
+
+def _running_sums(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sums of the first n of ``vectors[rows]`` at ``[n % STEP, n // STEP]``; the last
+    of ``vectors`` is zero. Runs of ``STEP`` rows are added up side by side, as
+    ``np.cumsum`` is slow down columns."""
+    runs = np.full((len(rows) // STEP + 1, STEP), len(vectors) - 1)
+    runs.reshape(-1)[1 : len(rows) + 1] = rows
+    sums = vectors[runs.T].astype(np.float64)
+    for i in range(1, STEP):
+        sums[i] += sums[i - 1]
+    sums[:, 1:] += np.cumsum(sums[-1, :-1], 0)
+    return sums
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
